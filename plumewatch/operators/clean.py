@@ -2,13 +2,14 @@
 
 ``fill_trailing_mean`` is the heart of the silver layer.  A missing measure is
 replaced by the mean of the non-NULL raw values among the three rows just
-before it in its series.  Done naively that is one window partitioned by the
-series key, which sorts a whole series in one task; a series holding a third
-of all rows would not fit.  The default plan therefore partitions each series
-by time bucket as well, fills every row whose three predecessors lie in its own
-bucket, and carries the last three raw rows of earlier buckets across bucket
-edges through a small per-bucket table.  The result is exactly that of the
-single window, with no partition larger than one series-bucket.
+before it in its series.  That is one window partitioned by the series key,
+which sorts a whole series in one task: fine for ordinary series, but a series
+holding a third of all rows would not fit.  Series above a row threshold are
+therefore also partitioned by time bucket: rows whose three predecessors lie
+in their own bucket are filled inside it, and the last three raw values before
+each bucket arrive through a small table with one row per series-bucket.  The
+result is exactly that of the single window, with no partition larger than one
+series-bucket.
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ SERIES_ORDER = ["timestamp", "emission_id", "received_ts"]
 
 _NULL_KEY = -(2**63)
 
+# A series with more rows than this is filled in time buckets rather than in
+# one task.
+HOT_SERIES_ROWS = 2_000_000
+
 
 def conform(df: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
     """Project readings onto the typed silver columns.
@@ -46,11 +51,91 @@ def conform(df: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> Da
     return df.select(*cols, F.col("alert_status").cast("string").alias("alert_status"), *keep)
 
 
-def _mean_of(values: Column) -> Column:
-    """Mean of the non-NULL doubles of an array column; NULL when none, NaN propagates."""
-    present = F.filter(values, lambda x: x.isNotNull())
-    total = F.aggregate(present, F.lit(0.0), lambda acc, x: acc + x)
-    return F.when(F.size(present) > 0, total / F.size(present))
+def _mean_present(values: Sequence[Column]) -> Column:
+    """Mean of the non-NULL values among scalar columns; NULL when none, NaN propagates."""
+    if not values:
+        return F.lit(None).cast("double")
+    total = sum((F.coalesce(v, F.lit(0.0)) for v in values[1:]), F.coalesce(values[0], F.lit(0.0)))
+    count = sum((F.when(v.isNotNull(), 1).otherwise(0) for v in values[1:]),
+                F.when(values[0].isNotNull(), 1).otherwise(0))
+    return F.when(count > 0, total / count)
+
+
+def _series_keys(keys: Sequence[str]) -> dict[str, Column]:
+    # Non-NULL surrogates for the series keys (NULL keys form one series), so
+    # that joins on them are plain equi-joins on the window's partitioning.
+    out = {}
+    for k in keys:
+        out[f"_pw_n_{k}"] = F.col(k).isNull()
+        out[f"_pw_k_{k}"] = F.coalesce(F.col(k).cast("bigint"), F.lit(_NULL_KEY))
+    return out
+
+
+def _fill_plain(df: DataFrame, measures, keys, order, rows) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order]).rowsBetween(-rows, -1)
+    return df.withColumns({m: F.coalesce(F.col(m), F.avg(m).over(w)) for m in measures})
+
+
+def _fill_split(df: DataFrame, measures, keys, order, rows, split) -> DataFrame:
+    """Exact trailing-mean fill with series cut into ``split`` time buckets.
+
+    Rows whose ``rows`` predecessors lie in their own bucket are filled inside
+    the bucket.  The first ``rows`` rows of a bucket also need the last raw
+    values before the bucket: every bucket reports the values of its last
+    ``rows`` rows, and a window over buckets (one row per bucket) hands each
+    bucket the ``rows`` values that precede it.
+    """
+    cols = df.columns
+    sk = _series_keys(keys)
+    series = list(sk)
+    sk["_pw_b"] = F.coalesce(F.unix_micros(F.date_trunc(split, F.col(order[0]))), F.lit(_NULL_KEY))
+    part = [*series, "_pw_b"]
+    ordering = [F.col(c).asc_nulls_first() for c in order]
+    w_in = Window.partitionBy(*part).orderBy(*ordering)
+    d = df.withColumns(sk).withColumns({
+        "_pw_rn": F.row_number().over(w_in),
+        "_pw_cnt": F.count(F.lit(1)).over(Window.partitionBy(*part)),
+        **{f"_pw_in_{m}": F.avg(m).over(w_in.rowsBetween(-rows, -1)) for m in measures},
+        **{f"_pw_lag{j}_{m}": F.lag(m, j).over(w_in) for m in measures for j in range(1, rows)},
+    })
+
+    # Values of the last `rows` rows of every bucket (position 1 = last row).
+    pos = F.col("_pw_cnt") - F.col("_pw_rn") + 1
+    tails = d.where(pos <= rows).groupBy(*part).agg(
+        F.least(F.max("_pw_cnt"), F.lit(rows)).alias("_pw_n"),
+        *[F.max(F.when(pos == j, F.col(m))).alias(f"_pw_t{j}_{m}") for m in measures for j in range(1, rows + 1)],
+    )
+    # For each bucket, the values of the `rows` rows before it, newest first,
+    # taken from up to `rows` preceding buckets (each holds at least one row).
+    wb = Window.partitionBy(*series).orderBy("_pw_b")
+    prev = {}
+    for i in range(1, rows + 1):
+        prev[f"_pw_p{i}"] = F.lag(F.struct("_pw_n", *[f"_pw_t{j}_{m}" for m in measures
+                                                      for j in range(1, rows + 1)]), i).over(wb)
+    carried = tails.select(*part, *[v.alias(k) for k, v in prev.items()])
+    slots = {}
+    for m in measures:
+        parts = [F.slice(F.array(*[F.col(f"_pw_p{i}")[f"_pw_t{j}_{m}"] for j in range(1, rows + 1)]), 1,
+                         F.coalesce(F.col(f"_pw_p{i}")["_pw_n"], F.lit(0)).cast("int"))
+                 for i in range(1, rows + 1)]
+        flat = F.concat(*parts)
+        for j in range(1, rows + 1):
+            slots[f"_pw_c{j}_{m}"] = F.try_element_at(flat, F.lit(j))
+    carry = carried.select(*part, *[v.alias(k) for k, v in slots.items()])
+
+    out = d.join(carry, on=part, how="left")
+    rn = F.col("_pw_rn")
+    fills = {}
+    for m in measures:
+        head = None
+        for k in range(1, rows + 1):
+            # oldest first, the order in which a window frame adds them up
+            values = [F.col(f"_pw_c{j}_{m}") for j in range(rows - k + 1, 0, -1)] + \
+                     [F.col(f"_pw_lag{i}_{m}") for i in range(k - 1, 0, -1)]
+            mean_k = _mean_present(values)
+            head = F.when(rn == k, mean_k) if head is None else head.when(rn == k, mean_k)
+        fills[m] = F.coalesce(F.col(m), head.otherwise(F.col(f"_pw_in_{m}")))
+    return out.withColumns(fills).select(*cols)
 
 
 def fill_trailing_mean(
@@ -60,72 +145,35 @@ def fill_trailing_mean(
     order: Sequence[str] = SERIES_ORDER,
     rows: int = 3,
     split: str | None = "hour",
+    hot_rows: int | None = HOT_SERIES_ROWS,
 ) -> DataFrame:
     """Fill NULL measures with the mean of the previous ``rows`` raw values.
 
     Series are the rows of one ``keys`` value (NULL keys form one series)
     ordered by ``order``, NULLs first.  Filled values never feed later fills,
     NaN counts as a value, and a NULL with no non-NULL predecessor among the
-    ``rows`` rows before it stays NULL.  ``split`` is the time unit of
-    ``order[0]`` used to cut series into buckets (see the module doc); None
-    uses one window per series.
+    ``rows`` rows before it stays NULL.
+
+    A series longer than ``hot_rows`` rows is cut into ``split`` time buckets
+    of ``order[0]`` (see the module doc); shorter series use one window per
+    series.  ``hot_rows=None`` cuts every series, ``split=None`` none.
     """
     measures = list(measures)
-    ordering = [F.col(c).asc_nulls_first() for c in order]
     if split is None:
-        w = Window.partitionBy(*keys).orderBy(*ordering).rowsBetween(-rows, -1)
-        return df.withColumns({m: F.coalesce(F.col(m), F.avg(m).over(w)) for m in measures})
-
-    cols = df.columns
-    # Non-NULL surrogate keys, so that the bucket join below is a plain
-    # equi-join on the window's own partitioning and needs no new shuffle.
-    skeys = {}
-    for k in keys:
-        skeys[f"_pw_n_{k}"] = F.col(k).isNull()
-        skeys[f"_pw_k_{k}"] = F.coalesce(F.col(k).cast("bigint"), F.lit(_NULL_KEY))
-    skeys["_pw_b"] = F.coalesce(F.unix_micros(F.date_trunc(split, F.col(order[0]))), F.lit(_NULL_KEY))
-    series = [c for c in skeys if c != "_pw_b"]
-    part = [*series, "_pw_b"]
-    d = df.withColumns(skeys)
-
-    w_in = Window.partitionBy(*part).orderBy(*ordering)
-    within = {
-        "_pw_rn": F.row_number().over(w_in),
-        "_pw_cnt": F.count(F.lit(1)).over(Window.partitionBy(*part)),
-    }
-    for m in measures:
-        within[f"_pw_in_{m}"] = F.avg(m).over(w_in.rowsBetween(-rows, -1))
-        within[f"_pw_lag_{m}"] = F.array(*[F.lag(m, j).over(w_in) for j in range(1, rows)]) if rows > 1 \
-            else F.array().cast("array<double>")
-    d = d.withColumns(within)
-
-    # The last `rows` raw rows of every bucket, then for each bucket the last
-    # `rows` raw rows of the buckets before it.  One row per series-bucket.
-    tail = (
-        d.where(F.col("_pw_rn") > F.col("_pw_cnt") - rows)
-        .groupBy(*part)
-        .agg(F.sort_array(F.collect_list(F.struct("_pw_rn", *measures))).alias("_pw_tail"))
-    )
-    w_prev = Window.partitionBy(*series).orderBy("_pw_b").rowsBetween(-rows, -1)
-    carry = tail.select(
-        *part, F.flatten(F.collect_list("_pw_tail").over(w_prev)).alias("_pw_prev")
-    )
-
-    out = d.join(carry, on=part, how="left")
-    rn = F.col("_pw_rn")
-    fills = {}
-    for m in measures:
-        prev_vals = F.transform(F.coalesce(F.col("_pw_prev"), F.array()), lambda s: s[m])
-        # in-bucket predecessors, newest first: lag 1 .. rn-1
-        own = F.slice(F.col(f"_pw_lag_{m}"), 1, F.greatest(rn - 1, F.lit(0)))
-        need = F.lit(rows) - (rn - 1)
-        start = F.greatest(F.size(prev_vals) - need + 1, F.lit(1))
-        carried = F.slice(prev_vals, start, need)
-        head_mean = _mean_of(F.concat(carried, F.reverse(own)))
-        fills[m] = F.coalesce(
-            F.col(m), F.when(rn > rows, F.col(f"_pw_in_{m}")).otherwise(head_mean)
-        )
-    return out.withColumns(fills).select(*cols)
+        return _fill_plain(df, measures, keys, order, rows)
+    if hot_rows is None:
+        return _fill_split(df, measures, keys, order, rows, split)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_pw_size"))
+    # At most (rows of df) / hot_rows keys qualify: a bounded broadcast.
+    hot = F.broadcast(sizes.where(F.col("_pw_size") > hot_rows).drop("_pw_size"))
+    match = [df[k].eqNullSafe(hot[k]) for k in keys]
+    cond = match[0]
+    for c in match[1:]:
+        cond = cond & c
+    normal = df.join(hot, cond, "left_anti")
+    heavy = df.join(hot, cond, "left_semi")
+    return _fill_plain(normal, measures, keys, order, rows).unionByName(
+        _fill_split(heavy, measures, keys, order, rows, split))
 
 
 def fill_default(df: DataFrame, column: str = "alert_status", value: str = "UNKNOWN") -> DataFrame:
@@ -145,14 +193,15 @@ def stamp(df: DataFrame, column: str = "processed_timestamp", at=None) -> DataFr
     return df.withColumn(column, value)
 
 
-def clean_readings(df: DataFrame, processed_at=None, split: str | None = "hour", strict: bool = False) -> DataFrame:
+def clean_readings(df: DataFrame, processed_at=None, split: str | None = "hour", strict: bool = False,
+                   hot_rows: int | None = HOT_SERIES_ROWS) -> DataFrame:
     """Raw readings -> silver readings: typed, gap-filled, defaulted, stamped, scored.
 
     Keeps every row.  Columns: the ten typed columns, ``alert_status``,
     ``processed_timestamp`` and ``data_quality_score``.
     """
     typed = conform(df, keep=["received_ts"], strict=strict)
-    filled = fill_trailing_mean(typed, split=split)
+    filled = fill_trailing_mean(typed, split=split, hot_rows=hot_rows)
     out = stamp(fill_default(filled), at=processed_at)
     out = add_status_score(out)
     return out.select(*[c for c, _ in SILVER_TYPES], "alert_status", "processed_timestamp", "data_quality_score")
