@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from plumewatch.plans import checks, current, emissions, operations, readings
+from plumewatch.plans import bronze, checks, current, emissions, operations, readings
 from tests.oracle import assert_same, duck
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "plumewatch" / "plans"
@@ -17,6 +17,31 @@ CASES = {
     "daily_asset_report": (emissions.daily_asset_report_query, ()),
     "monthly_site_report": (emissions.monthly_site_report_query, ()),
     "asset_trend_report": (emissions.asset_trend_report_query, ()),
+    "typed_conform": (checks.typed_conform, ()),
+    "status_score": (checks.status_score, ()),
+    "maintenance_distance_km": (operations.maintenance_distance_km, ()),
+    "bronze_key_gate_report": (bronze.bronze_key_gate_report, ()),
+    "dimension_key_check": (checks.dimension_key_check, ()),
+    "orphan_key_report": (checks.orphan_key_report, ()),
+    "hourly_resample": (emissions.hourly_resample_query, ()),
+    "daily_resample": (emissions.daily_resample_query, ()),
+    "intraday_rolling_mean": (emissions.intraday_rolling_mean_query, ()),
+    "weekly_rolling_mean": (emissions.weekly_rolling_mean_query, ()),
+    "readings_dedup": (current.readings_dedup, ()),
+    "asset_current": (current.asset_current, ()),
+    "production_dedup": (current.production_dedup, ()),
+    "weather_latest": (current.weather_latest, ()),
+    "valve_compliance_current": (current.valve_compliance_current, ()),
+    "asset_config_current": (current.asset_config_current_batch, ()),
+    "asset_config_history": (current.asset_config_history, ()),
+    "asset_status_history": (current.asset_status_history, ()),
+    "config_snapshot_changes": (current.config_snapshot_changes, ()),
+    "valve_snapshot_changes": (current.valve_snapshot_changes, ()),
+    "noncompliant_valves_asof": (current.noncompliant_valves_asof, ()),
+    "reading_version_conflicts": (current.reading_version_conflicts, ()),
+    "quarantine_bad_readings": (current.quarantine_bad_readings, ()),
+    "late_arrival_profile": (readings.late_arrival_profile, ()),
+    "data_quality_profile": (readings.data_quality_profile, ()),
 }
 
 
