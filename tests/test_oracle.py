@@ -42,6 +42,35 @@ CASES = {
     "quarantine_bad_readings": (current.quarantine_bad_readings, ()),
     "late_arrival_profile": (readings.late_arrival_profile, ()),
     "data_quality_profile": (readings.data_quality_profile, ()),
+    "sensor_outage_gaps": (readings.sensor_outage_gaps, ()),
+    "stuck_sensor_runs": (readings.stuck_sensor_runs, ()),
+    "leak_episodes": (readings.leak_episodes, ()),
+    "methane_spike_zscore": (readings.methane_spike_zscore, ()),
+    "asset_availability_daily": (readings.asset_availability_daily, ()),
+    "hourly_grid_fill": (readings.hourly_grid_fill, ()),
+    "top_emitting_assets": (readings.top_emitting_assets, ()),
+    "methane_percentiles_by_type": (readings.methane_percentiles_by_type, ()),
+    "status_pivot_daily": (readings.status_pivot_daily, ()),
+    "location_rollup_monthly": (readings.location_rollup_monthly, ()),
+    "measure_correlation_by_asset": (readings.measure_correlation_by_asset, ()),
+    "readings_config_asof": (operations.readings_config_asof, ()),
+    "readings_calibration_asof": (operations.readings_calibration_asof, ()),
+    "readings_shift_attribution": (operations.readings_shift_attribution, ()),
+    "shift_emissions_summary": (operations.shift_emissions_summary, ()),
+    "site_daily_weather_emissions": (operations.site_daily_weather_emissions, ()),
+    "emissions_weather_correlation": (operations.emissions_weather_correlation, ()),
+    "alert_reading_reconciliation": (operations.alert_reading_reconciliation, ()),
+    "alert_response_times": (operations.alert_response_times, ()),
+    "alert_daily_counts": (operations.alert_daily_counts, ()),
+    "maintenance_downtime": (operations.maintenance_downtime, ()),
+    "emissions_during_maintenance": (operations.emissions_during_maintenance, ()),
+    "calibration_drift_summary": (operations.calibration_drift_summary, ()),
+    "regulatory_exceedances": (operations.regulatory_exceedances, ()),
+    "monthly_regulatory_compliance": (operations.monthly_regulatory_compliance, ()),
+    "asset_health_scorecard": (operations.asset_health_scorecard, ()),
+    "enriched_readings_current": (checks.enriched_readings_current, ()),
+    "site_monthly_production": (operations.site_monthly_production, ()),
+    "site_month_emissions_production": (operations.site_month_emissions_production, ()),
 }
 
 
