@@ -78,16 +78,38 @@ def hourly_windows(stream: DataFrame, lateness_hours: int = 2) -> DataFrame:
                     "readings", "avg_methane_level"))
 
 
+WINDOW_DDL = "asset_id bigint, window_start timestamp, window_end timestamp, readings bigint, avg_methane_level double"
+
+
+def hourly_window_stream(spark: SparkSession, source: str, work: str) -> DataFrame:
+    """Maintain the hourly window table from the stream.
+
+    Each micro-batch yields the windows it changed (update mode); they replace
+    their previous versions in the table left by the batch before, and the
+    result lands as this batch's table.  Windows the watermark has closed are
+    final and their state is dropped.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        prev_dir = _latest_batch(batch.sparkSession, work, before=batch_id)
+        merged = batch
+        if prev_dir is not None:
+            prev = batch.sparkSession.read.schema(WINDOW_DDL).parquet(prev_dir)
+            merged = prev.join(batch.select("asset_id", "window_start"), on=["asset_id", "window_start"],
+                               how="left_anti").unionByName(batch)
+        _write_batch(merged, work, batch_id)
+
+    agg = hourly_windows(feed_stream(spark, source))
+    _run(agg.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", f"{work}/checkpoint"))
+    latest_dir = _latest_batch(spark, work)
+    if latest_dir is None:
+        return spark.createDataFrame([], WINDOW_DDL)
+    return spark.read.schema(WINDOW_DDL).parquet(latest_dir)
+
+
 def stream_hourly_asset_window(spark: SparkSession, base: str) -> DataFrame:
     """Hourly methane windows per asset from the stream, late rows dropped."""
     use_utc(spark)
-    work = _work(spark, "hourly", base)
-    agg = hourly_windows(feed_stream(spark, stream_source(base)))
-    _run(agg.writeStream.outputMode("append").format("parquet")
-         .option("checkpointLocation", f"{work}/checkpoint").option("path", f"{work}/table"))
-    return spark.read.schema(
-        "asset_id bigint, window_start timestamp, window_end timestamp, readings bigint, avg_methane_level double"
-    ).parquet(f"{work}/table")
+    return hourly_window_stream(spark, stream_source(base), _work(spark, "hourly", base))
 
 
 def _batch_path(work: str, batch_id: int) -> str:
