@@ -83,7 +83,7 @@ def percent_change(value: ColumnOrName, baseline: ColumnOrName, precision: int =
     is zero, or the rounded result does not fit the decimal type.
     """
     v, b = _col(value), _col(baseline)
-    pct = round_half_away(F.lit(100.0) * (v - b) / b, digits)
+    pct = round_half_away(F.try_divide(F.lit(100.0) * (v - b), b), digits)
     limit = 10.0 ** (precision - digits) - 10.0**-digits
     return (
         F.when(b.isNotNull() & (b != 0) & v.isNotNull() & (F.abs(pct) <= F.lit(limit)), pct)

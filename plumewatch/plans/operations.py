@@ -258,7 +258,8 @@ def calibration_drift(calibrations: DataFrame) -> DataFrame:
     """Per asset and gas: calibrations, failures, mean and largest absolute drift in %."""
     c = calibrations.dropDuplicates(["calibration_id"])
     drift = F.when(F.col("measured_value").isNotNull() & (F.col("reference_value") != 0),
-                   F.lit(100.0) * (F.col("measured_value") - F.col("reference_value")) / F.col("reference_value"))
+                   F.try_divide(F.lit(100.0) * (F.col("measured_value") - F.col("reference_value")),
+                                F.col("reference_value")))
     return c.groupBy("asset_id", "gas").agg(
         F.count(F.lit(1)).alias("calibrations"), F.count_if(F.col("passed") == F.lit(False)).alias("failures"),
         F.avg(drift).alias("mean_drift_pct"), F.max(F.abs(drift)).alias("max_abs_drift_pct"))

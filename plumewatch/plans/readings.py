@@ -95,7 +95,7 @@ def spike_scores(current: DataFrame, z_min: float = 3.0, min_baseline: int = 10)
         "baseline_mean": F.avg("methane_level").over(w),
         "baseline_sd": F.stddev_samp("methane_level").over(w),
     }).where(~F.col("_ghost"))
-    z = (F.col("methane_level") - F.col("baseline_mean")) / F.col("baseline_sd")
+    z = F.try_divide(F.col("methane_level") - F.col("baseline_mean"), F.col("baseline_sd"))
     return (scored.where((F.col("_n") >= min_baseline) & (F.col("baseline_sd") > 0))
             .withColumn("z_score", z).where(F.col("z_score") > z_min)
             .select("emission_id", "asset_id", "timestamp", "methane_level", "baseline_mean", "baseline_sd",
