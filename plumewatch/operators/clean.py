@@ -36,6 +36,9 @@ _NULL_KEY = -(2**63)
 # A series with more rows than this is filled in time buckets rather than in
 # one task.
 HOT_SERIES_ROWS = 2_000_000
+# Hot series are few (at most rows / HOT_SERIES_ROWS); past this many, every
+# series takes the bucketed path, which is exact for all of them.
+MAX_HOT_SERIES = 1000
 
 
 def conform(df: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
@@ -164,14 +167,19 @@ def fill_trailing_mean(
     if hot_rows is None:
         return _fill_split(df, measures, keys, order, rows, split)
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_pw_size"))
-    # At most (rows of df) / hot_rows keys qualify: a bounded broadcast.
-    hot = F.broadcast(sizes.where(F.col("_pw_size") > hot_rows).drop("_pw_size"))
-    match = [df[k].eqNullSafe(hot[k]) for k in keys]
-    cond = match[0]
-    for c in match[1:]:
-        cond = cond & c
-    normal = df.join(hot, cond, "left_anti")
-    heavy = df.join(hot, cond, "left_semi")
+    hot_keys = sizes.where(F.col("_pw_size") > hot_rows).select(*keys).limit(MAX_HOT_SERIES + 1).collect()
+    if not hot_keys:
+        return _fill_plain(df, measures, keys, order, rows)
+    if len(hot_keys) > MAX_HOT_SERIES:
+        return _fill_split(df, measures, keys, order, rows, split)
+    hot = F.lit(False)
+    for row in hot_keys:
+        match = F.lit(True)
+        for k in keys:
+            match = match & F.col(k).eqNullSafe(F.lit(row[k]))
+        hot = hot | match
+    normal = df.where(~hot)
+    heavy = df.where(hot)
     return _fill_plain(normal, measures, keys, order, rows).unionByName(
         _fill_split(heavy, measures, keys, order, rows, split))
 
