@@ -74,12 +74,16 @@ def _series_keys(keys: Sequence[str]) -> dict[str, Column]:
     return out
 
 
-def _fill_plain(df: DataFrame, measures, keys, order, rows) -> DataFrame:
+def _keep_or(value: Column, mean: Column, only_missing: bool) -> Column:
+    return F.coalesce(value, mean) if only_missing else mean
+
+
+def _fill_plain(df: DataFrame, measures, keys, order, rows, only_missing=True) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order]).rowsBetween(-rows, -1)
-    return df.withColumns({m: F.coalesce(F.col(m), F.avg(m).over(w)) for m in measures})
+    return df.withColumns({m: _keep_or(F.col(m), F.avg(m).over(w), only_missing) for m in measures})
 
 
-def _fill_split(df: DataFrame, measures, keys, order, rows, split) -> DataFrame:
+def _fill_split(df: DataFrame, measures, keys, order, rows, split, only_missing=True) -> DataFrame:
     """Exact trailing-mean fill with series cut into ``split`` time buckets.
 
     Rows whose ``rows`` predecessors lie in their own bucket are filled inside
@@ -137,7 +141,7 @@ def _fill_split(df: DataFrame, measures, keys, order, rows, split) -> DataFrame:
                      [F.col(f"_pw_lag{i}_{m}") for i in range(k - 1, 0, -1)]
             mean_k = _mean_present(values)
             head = F.when(rn == k, mean_k) if head is None else head.when(rn == k, mean_k)
-        fills[m] = F.coalesce(F.col(m), head.otherwise(F.col(f"_pw_in_{m}")))
+        fills[m] = _keep_or(F.col(m), head.otherwise(F.col(f"_pw_in_{m}")), only_missing)
     return out.withColumns(fills).select(*cols)
 
 
@@ -149,13 +153,15 @@ def fill_trailing_mean(
     rows: int = 3,
     split: str | None = "hour",
     hot_rows: int | None = HOT_SERIES_ROWS,
+    only_missing: bool = True,
 ) -> DataFrame:
     """Fill NULL measures with the mean of the previous ``rows`` raw values.
 
     Series are the rows of one ``keys`` value (NULL keys form one series)
     ordered by ``order``, NULLs first.  Filled values never feed later fills,
     NaN counts as a value, and a NULL with no non-NULL predecessor among the
-    ``rows`` rows before it stays NULL.
+    ``rows`` rows before it stays NULL.  With ``only_missing=False`` every value
+    is replaced by the mean of its predecessors.
 
     A series longer than ``hot_rows`` rows is cut into ``split`` time buckets
     of ``order[0]`` (see the module doc); shorter series use one window per
@@ -163,15 +169,15 @@ def fill_trailing_mean(
     """
     measures = list(measures)
     if split is None:
-        return _fill_plain(df, measures, keys, order, rows)
+        return _fill_plain(df, measures, keys, order, rows, only_missing)
     if hot_rows is None:
-        return _fill_split(df, measures, keys, order, rows, split)
+        return _fill_split(df, measures, keys, order, rows, split, only_missing)
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_pw_size"))
     hot_keys = sizes.where(F.col("_pw_size") > hot_rows).select(*keys).limit(MAX_HOT_SERIES + 1).collect()
     if not hot_keys:
-        return _fill_plain(df, measures, keys, order, rows)
+        return _fill_plain(df, measures, keys, order, rows, only_missing)
     if len(hot_keys) > MAX_HOT_SERIES:
-        return _fill_split(df, measures, keys, order, rows, split)
+        return _fill_split(df, measures, keys, order, rows, split, only_missing)
     hot = F.lit(False)
     for row in hot_keys:
         match = F.lit(True)
@@ -180,8 +186,8 @@ def fill_trailing_mean(
         hot = hot | match
     normal = df.where(~hot)
     heavy = df.where(hot)
-    return _fill_plain(normal, measures, keys, order, rows).unionByName(
-        _fill_split(heavy, measures, keys, order, rows, split))
+    return _fill_plain(normal, measures, keys, order, rows, only_missing).unionByName(
+        _fill_split(heavy, measures, keys, order, rows, split, only_missing))
 
 
 def fill_default(df: DataFrame, column: str = "alert_status", value: str = "UNKNOWN") -> DataFrame:

@@ -116,15 +116,17 @@ def publish(
     change_tracking: bool = False,
     database: str | None = None,
     partition_by: list[str] | None = None,
+    tag: str | None = None,
 ) -> Published:
     """Write ``df`` as the next version of table ``name`` and switch to it.
 
     With a ``rule``, rows breaking it are counted while the version is
     written; any violation discards the new version and raises
     ``KeyGateError`` naming the rule, so the previous version stays current.
+    ``tag`` is recorded in the version's folder name (see ``current_tag``).
     """
     spark = df.sparkSession
-    version = f"{root}/{name}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = f"{root}/{name}/v{time.time_ns():020d}-{tag or uuid.uuid4().hex[:8]}"
     obs = Observation(f"publish_{name}_{uuid.uuid4().hex[:6]}")
     metrics = [F.count(F.lit(1)).alias("rows")]
     if rule is not None:
@@ -147,6 +149,12 @@ def publish(
     return Published(name, version, int(stats["rows"]))
 
 
+def current_tag(spark: SparkSession, root: str, name: str) -> str | None:
+    """The ``tag`` given when the current version was published, or None."""
+    path = current_version(spark, root, name)
+    return None if path is None else path.rstrip("/").rsplit("/", 1)[1].split("-", 1)[1]
+
+
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The current version of a published table."""
     path = current_version(spark, root, name)

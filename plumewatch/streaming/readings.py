@@ -16,7 +16,6 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumewatch.functions.scalar import hour_start
 from plumewatch.operators.versions import latest_per_key
 from plumewatch.session import shared_dir, use_utc
 from plumewatch.sources.feeds import feed_schema

@@ -4,7 +4,6 @@ All rows below are made up for the tests.
 """
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -205,4 +204,4 @@ def test_all_measures_null_keep_count(spark):
     asset = spark.createDataFrame([], "asset_id bigint, asset_name string, asset_type string, operational_status string")
     row = daily_asset_report(clean_readings(df), asset).collect()[0]
     assert row["measurement_count"] == 2 and row["avg_methane_level"] is None and row["max_methane_level"] is None
-    assert len(MEASURES) == 6 and os.sep
+    assert len(MEASURES) == 6

@@ -83,3 +83,30 @@ def test_matches_sql(spark, sf_dirs, name):
     fn, ignore = CASES[name]
     for base in sf_dirs:
         assert_same(fn(spark, base), duck(base), sql_for(name), ignore=ignore)
+
+
+INGESTS = {
+    "ingest_emission_readings": bronze.ingest_emission_readings,
+    "ingest_asset_info": bronze.ingest_asset_info,
+    "ingest_site_info": bronze.ingest_site_info,
+    "ingest_shift_schedule": bronze.ingest_shift_schedule,
+    "ingest_daily_weather": bronze.ingest_daily_weather,
+    "ingest_maintenance_record": bronze.ingest_maintenance_record,
+    "ingest_valve_compliance_changes": bronze.ingest_valve_compliance_changes,
+    "ingest_calibration_records": bronze.ingest_calibration_records,
+    "ingest_compliance_regulations": bronze.ingest_compliance_regulations,
+}
+
+
+@pytest.mark.parametrize("name", sorted(INGESTS))
+def test_ingest_round_trip(spark, sf_dirs, name):
+    base = sf_dirs[0]
+    assert_same(INGESTS[name](spark, base), duck(base), sql_for(name))
+
+
+@pytest.mark.parametrize("fn,rule", [(bronze.ingest_asset_gated, "valid_asset_ids"),
+                                     (bronze.ingest_alert_history, "valid_alert_ids")])
+def test_gated_ingest_fails_on_null_keys(spark, sf_dirs, fn, rule):
+    from plumewatch.sources.publish import KeyGateError
+    with pytest.raises(KeyGateError, match=rule):
+        fn(spark, sf_dirs[0])
