@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from plumewatch.plans import bronze, checks, current, emissions, operations, readings
+from plumewatch.plans import bronze, checks, current, emissions, incremental, operations, readings
 from tests.oracle import assert_same, duck
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "plumewatch" / "plans"
@@ -71,6 +71,8 @@ CASES = {
     "enriched_readings_current": (checks.enriched_readings_current, ()),
     "site_monthly_production": (operations.site_monthly_production, ()),
     "site_month_emissions_production": (operations.site_month_emissions_production, ()),
+    "readings_upsert_merge": (incremental.readings_upsert_merge, ()),
+    "incremental_daily_report": (incremental.incremental_daily_report, ()),
 }
 
 
@@ -110,3 +112,11 @@ def test_gated_ingest_fails_on_null_keys(spark, sf_dirs, fn, rule):
     from plumewatch.sources.publish import KeyGateError
     with pytest.raises(KeyGateError, match=rule):
         fn(spark, sf_dirs[0])
+
+
+def test_config_merge_equals_final_state(spark, sf_dirs):
+    base = sf_dirs[0]
+    merged = incremental.asset_config_current(spark, base)
+    assert_same(merged, duck(base), sql_for("asset_config_current"))
+    # resuming with every batch committed changes nothing
+    assert_same(incremental.asset_config_current(spark, base), duck(base), sql_for("asset_config_current"))
