@@ -1,10 +1,11 @@
 """As-of join: attach to each row the latest matching event at or before it.
 
-Both sides are merged into one time-ordered stream per key and time bucket;
-inside a bucket the latest event so far is a running ``last`` over the stream,
-and the latest event from earlier buckets comes from a table with one row per
-key-bucket.  No partition holds more than one key-bucket of rows, and no pair
-of rows is ever enumerated.
+Both sides are merged into one time-ordered stream per key, and the latest
+event so far is a running ``last`` over it.  For a key with very many rows the
+stream is also cut into time buckets: inside a bucket the running ``last``
+applies, and the latest event from earlier buckets comes from a table with one
+row per key-bucket, so no partition holds more than one key-bucket of rows.
+No pair of rows is ever enumerated.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plumewatch.operators.hot import HOT_SERIES_ROWS, by_size
+
 
 def asof_latest(
     left: DataFrame,
@@ -25,11 +28,13 @@ def asof_latest(
     payload: Sequence[str],
     out: str = "match",
     split: str = "day",
+    hot_rows: int | None = HOT_SERIES_ROWS,
 ) -> DataFrame:
     """Add struct column ``out`` holding ``payload`` of the right row with the same
     ``key`` and the largest (``right_ts``, *``right_order``) with ``right_ts`` at
     or before ``left_ts``; NULL when there is none.  Left rows with a NULL key or
-    time get NULL.
+    time get NULL.  Keys with more than ``hot_rows`` rows and events are
+    merged per time bucket (``hot_rows=None``: all keys).
     """
     l_cols = left.columns
     lhs = left.select(
@@ -45,17 +50,26 @@ def asof_latest(
     lhs = lhs.withColumns({"_a_o": F.lit(None).cast(rhs.schema["_a_o"].dataType),
                            "_a_p": F.lit(None).cast(rhs.schema["_a_p"].dataType)})
     rhs = rhs.withColumn("_a_l", F.lit(None).cast(lhs.schema["_a_l"].dataType))
-    stream = lhs.unionByName(rhs).withColumn("_a_b", F.date_trunc(split, F.col("_a_t")))
-    w = (Window.partitionBy("_a_k", "_a_b").orderBy("_a_t", "_a_kind", "_a_o")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    running = stream.withColumn("_a_in", F.last("_a_p", ignorenulls=True).over(w)).where(F.col("_a_kind") == 1)
-
-    last_in_bucket = rhs.withColumn("_a_b", F.date_trunc(split, F.col("_a_t"))).groupBy("_a_k", "_a_b").agg(
-        F.max_by("_a_p", F.struct("_a_t", "_a_o")).alias("_a_bl"))
-    buckets = (stream.where(F.col("_a_kind") == 1).select("_a_k", "_a_b").distinct()
-               .join(last_in_bucket, on=["_a_k", "_a_b"], how="full"))
-    wb = Window.partitionBy("_a_k").orderBy("_a_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = buckets.select("_a_k", "_a_b", F.last("_a_bl", ignorenulls=True).over(wb).alias("_a_c"))
-    joined = running.join(carry, on=["_a_k", "_a_b"], how="left")
+    stream = lhs.unionByName(rhs)
     usable = F.col("_a_k").isNotNull() & F.col("_a_t").isNotNull()
-    return joined.select("_a_l.*", F.when(usable, F.coalesce("_a_in", "_a_c")).alias(out))
+
+    def plain(part: DataFrame) -> DataFrame:
+        w = Window.partitionBy("_a_k").orderBy("_a_t", "_a_kind", "_a_o").rowsBetween(Window.unboundedPreceding, 0)
+        running = part.withColumn("_a_in", F.last("_a_p", ignorenulls=True).over(w)).where(F.col("_a_kind") == 1)
+        return running.select("_a_l", F.when(usable, F.col("_a_in")).alias(out))
+
+    def bucketed(part: DataFrame) -> DataFrame:
+        part = part.withColumn("_a_b", F.date_trunc(split, F.col("_a_t")))
+        w = (Window.partitionBy("_a_k", "_a_b").orderBy("_a_t", "_a_kind", "_a_o")
+             .rowsBetween(Window.unboundedPreceding, 0))
+        running = part.withColumn("_a_in", F.last("_a_p", ignorenulls=True).over(w)).where(F.col("_a_kind") == 1)
+        events = part.where(F.col("_a_kind") == 0)
+        last_in_bucket = events.groupBy("_a_k", "_a_b").agg(F.max_by("_a_p", F.struct("_a_t", "_a_o")).alias("_a_bl"))
+        buckets = (part.where(F.col("_a_kind") == 1).select("_a_k", "_a_b").distinct()
+                   .join(last_in_bucket, on=["_a_k", "_a_b"], how="full"))
+        wb = Window.partitionBy("_a_k").orderBy("_a_b").rowsBetween(Window.unboundedPreceding, -1)
+        carry = buckets.select("_a_k", "_a_b", F.last("_a_bl", ignorenulls=True).over(wb).alias("_a_c"))
+        joined = running.join(carry, on=["_a_k", "_a_b"], how="left")
+        return joined.select("_a_l", F.when(usable, F.coalesce("_a_in", "_a_c")).alias(out))
+
+    return by_size(stream, ["_a_k"], plain, bucketed, hot_rows).select("_a_l.*", out)

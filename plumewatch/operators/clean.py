@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumewatch.functions.scalar import score_by_status
+from plumewatch.operators.hot import HOT_SERIES_ROWS, by_size
 
 MEASURES = ["methane_level", "co2_level", "nox_level", "temperature", "pressure", "flow_rate"]
 
@@ -33,12 +34,6 @@ SERIES_ORDER = ["timestamp", "emission_id", "received_ts"]
 
 _NULL_KEY = -(2**63)
 
-# A series with more rows than this is filled in time buckets rather than in
-# one task.
-HOT_SERIES_ROWS = 2_000_000
-# Hot series are few (at most rows / HOT_SERIES_ROWS); past this many, every
-# series takes the bucketed path, which is exact for all of them.
-MAX_HOT_SERIES = 1000
 
 
 def conform(df: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
@@ -170,24 +165,10 @@ def fill_trailing_mean(
     measures = list(measures)
     if split is None:
         return _fill_plain(df, measures, keys, order, rows, only_missing)
-    if hot_rows is None:
-        return _fill_split(df, measures, keys, order, rows, split, only_missing)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_pw_size"))
-    hot_keys = sizes.where(F.col("_pw_size") > hot_rows).select(*keys).limit(MAX_HOT_SERIES + 1).collect()
-    if not hot_keys:
-        return _fill_plain(df, measures, keys, order, rows, only_missing)
-    if len(hot_keys) > MAX_HOT_SERIES:
-        return _fill_split(df, measures, keys, order, rows, split, only_missing)
-    hot = F.lit(False)
-    for row in hot_keys:
-        match = F.lit(True)
-        for k in keys:
-            match = match & F.col(k).eqNullSafe(F.lit(row[k]))
-        hot = hot | match
-    normal = df.where(~hot)
-    heavy = df.where(hot)
-    return _fill_plain(normal, measures, keys, order, rows, only_missing).unionByName(
-        _fill_split(heavy, measures, keys, order, rows, split, only_missing))
+    return by_size(df, keys,
+                   lambda part: _fill_plain(part, measures, keys, order, rows, only_missing),
+                   lambda part: _fill_split(part, measures, keys, order, rows, split, only_missing),
+                   hot_rows)
 
 
 def fill_default(df: DataFrame, column: str = "alert_status", value: str = "UNKNOWN") -> DataFrame:

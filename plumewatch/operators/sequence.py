@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plumewatch.operators.hot import HOT_SERIES_ROWS, by_size
+
 _NULL_KEY = -(2**63)
 
 
@@ -27,6 +29,24 @@ def _surrogates(keys: Sequence[str], ts: str, split: str) -> dict[str, Column]:
     return cols
 
 
+def previous_values(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    split: str = "day",
+    prefix: str = "prev_",
+    hot_rows: int | None = HOT_SERIES_ROWS,
+) -> DataFrame:
+    """``with_previous`` for hot series, a plain ``lag`` window for the rest."""
+    def plain(part: DataFrame) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+        return part.withColumns({**{f"{prefix}{c}": F.lag(c).over(w) for c in columns},
+                                 "has_prev": F.row_number().over(w) > 1})
+
+    return by_size(df, keys, plain, lambda part: with_previous(part, keys, order, columns, split, prefix), hot_rows)
+
+
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
@@ -84,6 +104,26 @@ def running_count(
     return res.drop(*[c for c in res.columns if c.startswith("_sq_")])
 
 
+def _islands_plain(df, keys, order, carry, same_as_prev):
+    ordering = [F.col(c).asc_nulls_first() for c in order]
+    w = Window.partitionBy(*keys).orderBy(*ordering)
+    cont = F.coalesce(F.lag("_is_m").over(w), F.lit(False))
+    if same_as_prev:
+        cont = cont & F.coalesce(F.col(same_as_prev) == F.lag(same_as_prev).over(w), F.lit(False))
+    flagged = df.withColumn("_is_start", F.col("_is_m") & ~cont)
+    return flagged.withColumn("island", F.sum(F.when(F.col("_is_start"), 1).otherwise(0)).over(
+        w.rowsBetween(Window.unboundedPreceding, 0))).drop("_is_start")
+
+
+def _islands_split(df, keys, order, carry, same_as_prev, split):
+    prev = with_previous(df, keys, order, carry, split=split)
+    cont = F.coalesce(F.col("prev__is_m"), F.lit(False))
+    if same_as_prev:
+        cont = cont & F.coalesce(F.col(same_as_prev) == F.col(f"prev_{same_as_prev}"), F.lit(False))
+    starts = F.col("_is_m") & ~cont
+    return running_count(prev, keys, order, starts, "island", split=split).select(*df.columns, "island")
+
+
 def islands(
     df: DataFrame,
     keys: Sequence[str],
@@ -91,19 +131,20 @@ def islands(
     member: Column,
     same_as_prev: str | None = None,
     split: str = "day",
+    hot_rows: int | None = HOT_SERIES_ROWS,
 ) -> DataFrame:
     """Number maximal runs of consecutive ``member`` rows per series.
 
     A member row continues the run of the row before it when that row is a
     member too and, with ``same_as_prev``, holds the same value in that column.
     Returns the member rows with ``island``, a run number unique within its
-    series; other rows are dropped.
+    series; other rows are dropped.  Series above ``hot_rows`` rows are
+    scanned in ``split`` buckets (``hot_rows=None``: all series).
     """
     carry = ["_is_m"] + ([same_as_prev] if same_as_prev else [])
-    prev = with_previous(df.withColumn("_is_m", member), keys, order, carry, split=split)
-    cont = F.coalesce(F.col("prev__is_m"), F.lit(False))
-    if same_as_prev:
-        cont = cont & F.coalesce(F.col(same_as_prev) == F.col(f"prev_{same_as_prev}"), F.lit(False))
-    starts = F.col("_is_m") & ~cont
-    numbered = running_count(prev, keys, order, starts, "island", split=split)
+    base = df.withColumn("_is_m", member)
+    numbered = by_size(base, keys,
+                       lambda part: _islands_plain(part, keys, order, carry, same_as_prev),
+                       lambda part: _islands_split(part, keys, order, carry, same_as_prev, split),
+                       hot_rows)
     return numbered.where(F.col("_is_m")).select(*df.columns, "island")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from plumewatch.functions.scalar import day_start, hour_start, month_first_day, norm_text
 from plumewatch.operators.enrich import sized_broadcast
-from plumewatch.operators.sequence import islands, with_previous
+from plumewatch.operators.sequence import islands, previous_values
 from plumewatch.operators.stats import exact_percentiles, pearson
 from plumewatch.plans.current import current_assets, current_readings
 from plumewatch.session import use_utc
@@ -37,7 +37,7 @@ def _series(current: DataFrame) -> DataFrame:
 def outage_gaps(readings: DataFrame, min_gap_seconds: int = 6 * 3600) -> DataFrame:
     """Consecutive distinct reading times of an asset more than ``min_gap_seconds`` apart."""
     times = _series(readings).select("asset_id", "timestamp").distinct()
-    prev = with_previous(times, ["asset_id"], ["timestamp"], ["timestamp"])
+    prev = previous_values(times, ["asset_id"], ["timestamp"], ["timestamp"])
     gap = F.unix_timestamp("timestamp") - F.unix_timestamp("prev_timestamp")
     return (prev.where(F.col("prev_timestamp").isNotNull() & (gap > min_gap_seconds))
             .select("asset_id", F.col("prev_timestamp").alias("gap_start"), F.col("timestamp").alias("gap_end"),
