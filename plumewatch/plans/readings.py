@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from plumewatch.functions.scalar import day_start, hour_start, month_first_day, norm_text
 from plumewatch.operators.enrich import sized_broadcast
+from plumewatch.operators.hot import HOT_SERIES_ROWS, by_size
 from plumewatch.operators.sequence import islands, previous_values
 from plumewatch.operators.stats import exact_percentiles, pearson
 from plumewatch.plans.current import current_assets, current_readings
@@ -77,24 +78,33 @@ def leak_episodes(spark: SparkSession, base: str) -> DataFrame:
     return episodes_above(_current(spark, base))
 
 
-def spike_scores(current: DataFrame, z_min: float = 3.0, min_baseline: int = 10) -> DataFrame:
+def spike_scores(current: DataFrame, z_min: float = 3.0, min_baseline: int = 10,
+                 hot_rows: int | None = HOT_SERIES_ROWS) -> DataFrame:
     """Readings whose methane is more than ``z_min`` sample deviations above the
     mean of the asset's readings in the 24 hours before it.
 
-    Each day's readings are windowed together with the previous day's readings
-    (copied in as baseline-only rows), so a window partition is one asset-day.
+    The baseline is a range window over the asset's readings.  For an asset
+    with more than ``hot_rows`` readings the window is cut by day: each day's
+    readings are windowed together with the previous day's (copied in as
+    baseline-only rows), so a window partition is one asset-day.
     """
     rows = _series(current).where(F.col("methane_level").isNotNull()).select(
-        "emission_id", "asset_id", "timestamp", "methane_level",
-        F.unix_micros("timestamp").alias("_t"), F.unix_micros(day_start("timestamp")).alias("_d"))
-    own = rows.withColumn("_ghost", F.lit(False))
-    ghosts = rows.withColumn("_d", F.col("_d") + F.lit(DAY_MICROS)).withColumn("_ghost", F.lit(True))
-    w = Window.partitionBy("asset_id", "_d").orderBy("_t").rangeBetween(-(DAY_MICROS - 1), -1)
-    scored = own.unionByName(ghosts).withColumns({
-        "_n": F.count("methane_level").over(w),
-        "baseline_mean": F.avg("methane_level").over(w),
-        "baseline_sd": F.stddev_samp("methane_level").over(w),
-    }).where(~F.col("_ghost"))
+        "emission_id", "asset_id", "timestamp", "methane_level", F.unix_micros("timestamp").alias("_t"))
+
+    def baseline(df: DataFrame, part: list[str]) -> DataFrame:
+        w = Window.partitionBy(*part).orderBy("_t").rangeBetween(-(DAY_MICROS - 1), -1)
+        return df.withColumns({
+            "_n": F.count("methane_level").over(w),
+            "baseline_mean": F.avg("methane_level").over(w),
+            "baseline_sd": F.stddev_samp("methane_level").over(w),
+        })
+
+    def by_day(df: DataFrame) -> DataFrame:
+        own = df.withColumn("_d", F.unix_micros(day_start("timestamp"))).withColumn("_ghost", F.lit(False))
+        ghosts = own.withColumn("_d", F.col("_d") + F.lit(DAY_MICROS)).withColumn("_ghost", F.lit(True))
+        return baseline(own.unionByName(ghosts), ["asset_id", "_d"]).where(~F.col("_ghost")).drop("_d", "_ghost")
+
+    scored = by_size(rows, ["asset_id"], lambda df: baseline(df, ["asset_id"]), by_day, hot_rows)
     z = F.try_divide(F.col("methane_level") - F.col("baseline_mean"), F.col("baseline_sd"))
     return (scored.where((F.col("_n") >= min_baseline) & (F.col("baseline_sd") > 0))
             .withColumn("z_score", z).where(F.col("z_score") > z_min)

@@ -153,10 +153,17 @@ def read_feed(spark: SparkSession, path: str, feed: str, fmt: str | None = None)
     CSV files are read with a header; ``enforceSchema=false`` makes Spark check
     each file's header against the schema and fail on a renamed or reordered
     column.  Parquet files carry their own schema, which must list the same
-    columns in the same order with the same types.
+    columns in the same order with the same types.  A feed without a
+    registered schema is read with the types inferred from its files, every
+    column passed through.
     """
-    schema = feed_schema(feed)
     fmt = fmt or ("csv" if path.rstrip("/").endswith((".csv", "/csv")) else "parquet")
+    if feed not in FEED_SCHEMAS:
+        reader = spark.read.format(fmt)
+        if fmt == "csv":
+            reader = reader.option("header", "true").option("inferSchema", "true")
+        return reader.load(path)
+    schema = feed_schema(feed)
     if fmt == "csv":
         return (spark.read.format("csv").option("header", "true").option("enforceSchema", "false")
                 .option("mode", "FAILFAST").schema(schema).load(path))

@@ -205,3 +205,11 @@ def test_all_measures_null_keep_count(spark):
     row = daily_asset_report(clean_readings(df), asset).collect()[0]
     assert row["measurement_count"] == 2 and row["avg_methane_level"] is None and row["max_methane_level"] is None
     assert len(MEASURES) == 6
+
+
+def test_unregistered_csv_feed_is_inferred_and_passed_through(spark, tmp_path):
+    folder = tmp_path / "permits"
+    folder.mkdir()
+    (folder / "a.csv").write_text("permit_id,site_id,issued\n7,3,2025-01-02\n")
+    df = read_feed(spark, str(folder) + "/*.csv", "permits", fmt="csv")
+    assert df.columns == ["permit_id", "site_id", "issued"] and df.collect()[0]["permit_id"] == 7

@@ -52,3 +52,18 @@ def test_asof_bucketed_equals_plain(spark):
         "asset_id bigint, changed_ts timestamp, change_seq bigint, value double")
     args = (left, events, "asset_id", "timestamp", "changed_ts", ["change_seq"], ["change_seq", "value"])
     _same(asof_latest(*args), asof_latest(*args, hot_rows=None))
+
+
+def test_spike_scores_by_day_equal_single_window(spark, sf_dirs):
+    from plumewatch.plans.current import current_readings
+    from plumewatch.plans.readings import spike_scores
+    from plumewatch.sources.feeds import load_table
+
+    cur = current_readings(load_table(spark, sf_dirs[0], "emission_readings"))
+    plain = spike_scores(cur)
+    split = spike_scores(cur, hot_rows=None)
+    cols = ["emission_id", "asset_id", "timestamp", "methane_level"]
+    _same(plain.select(*cols), split.select(*cols))
+    got = {r.emission_id: r.z_score for r in split.collect()}
+    for r in plain.collect():
+        assert abs(got[r.emission_id] - r.z_score) <= 1e-9 * max(1.0, abs(r.z_score))
