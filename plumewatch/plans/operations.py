@@ -420,3 +420,26 @@ def asset_health_scorecard(spark: SparkSession, base: str) -> DataFrame:
     """Monthly per-asset scorecard of readings, alerts, maintenance and calibration."""
     return health_scorecard(_current(spark, base), _load(spark, base, "asset"), _load(spark, base, "alert_history"),
                             _load(spark, base, "maintenance_record"), _load(spark, base, "calibration_records"))
+
+
+# ------------------------------------------------------ calibrated readings
+
+def calibration_adjusted(current: DataFrame, calibrations: DataFrame, gas: str = "METHANE",
+                         column: str = "methane_level") -> DataFrame:
+    """Each timed reading corrected by its asset's latest passed ``gas`` calibration
+    at or before it: value x reference / measured.  NULL factor and value when
+    there is no usable calibration."""
+    rows = current.where(F.col("asset_id").isNotNull() & F.col("timestamp").isNotNull()).select(
+        "emission_id", "asset_id", "timestamp", column)
+    usable = calibrations.where((F.col("gas") == gas) & (F.col("passed") == F.lit(True))
+                                & F.col("measured_value").isNotNull() & (F.col("measured_value") != 0))
+    joined = asof_latest(rows, usable, "asset_id", "timestamp", "calibration_ts", ["calibration_id"],
+                         ["calibration_id", "reference_value", "measured_value"])
+    factor = F.try_divide(F.col("match.reference_value"), F.col("match.measured_value"))
+    return joined.select("emission_id", "asset_id", "timestamp", column, F.col("match.calibration_id"),
+                         factor.alias("factor"), (F.col(column) * factor).alias(f"adjusted_{column}"))
+
+
+def calibration_adjusted_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Methane readings corrected by the drift of the asset's latest passed methane calibration."""
+    return calibration_adjusted(_current(spark, base), _load(spark, base, "calibration_records"))

@@ -72,6 +72,7 @@ CASES = {
     "site_monthly_production": (operations.site_monthly_production, ()),
     "site_month_emissions_production": (operations.site_month_emissions_production, ()),
     "readings_upsert_merge": (incremental.readings_upsert_merge, ()),
+    "calibration_adjusted_readings": (operations.calibration_adjusted_readings, ()),
     "incremental_daily_report": (incremental.incremental_daily_report, ()),
 }
 
