@@ -11,6 +11,7 @@ them again (or with a processing-time trigger) to pick up new files.
 
 from __future__ import annotations
 
+import time
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 from plumewatch.operators.versions import latest_per_key
 from plumewatch.session import shared_dir, use_utc
 from plumewatch.sources.feeds import feed_schema
-from plumewatch.sources.publish import path_exists
 
 FEED = "emission_readings"
 
@@ -111,18 +111,44 @@ def stream_hourly_asset_window(spark: SparkSession, base: str) -> DataFrame:
     return hourly_window_stream(spark, stream_source(base), _work(spark, "hourly", base))
 
 
-def _batch_path(work: str, batch_id: int) -> str:
-    return f"{work}/batches/b{batch_id:012d}"
+def _write_batch(df: DataFrame, work: str, batch_id: int) -> None:
+    """Land one micro-batch's output in its own attempt folder.  A replayed
+    batch writes a new attempt; readers take the latest completed attempt of
+    each batch, so nothing is overwritten or read twice."""
+    df.write.mode("errorifexists").parquet(f"{work}/batches/b{batch_id:012d}-{time.time_ns():020d}")
 
 
-def _write_batch(df: DataFrame, work: str, batch_id: int) -> None:
-    # A re-run of a committed batch rewrites the same folder: no duplicates.
-    df.write.mode("overwrite").parquet(_batch_path(work, batch_id))
+def _completed_batches(spark: SparkSession, work: str, before: int | None = None) -> list[str]:
+    """Latest completed attempt folder of every batch (below ``before``), in batch order."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{work}/batches")
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    latest: dict[int, tuple[str, str]] = {}
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if not (st.isDirectory() and name.startswith("b")):
+            continue
+        batch = int(name[1:13])
+        if before is not None and batch >= before:
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            continue
+        if batch not in latest or name > latest[batch][0]:
+            latest[batch] = (name, st.getPath().toString())
+    return [latest[b][1] for b in sorted(latest)]
+
+
+def _latest_batch(spark: SparkSession, work: str, before: int | None = None) -> str | None:
+    """Folder of the newest completed batch output (below batch ``before``)."""
+    done = _completed_batches(spark, work, before)
+    return done[-1] if done else None
 
 
 def _committed(spark: SparkSession, work: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{work}/batches/*") if path_exists(spark, f"{work}/batches") \
-        else spark.createDataFrame([], schema)
+    paths = _completed_batches(spark, work)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def dedup_stream(spark: SparkSession, source: str, work: str, retention_days: int = 14) -> DataFrame:
@@ -203,20 +229,6 @@ def latest_status_stream(spark: SparkSession, source: str, work: str) -> DataFra
     return spark.read.schema(STATUS_DDL).parquet(latest_dir).drop("received_ts")
 
 
-def _latest_batch(spark: SparkSession, work: str, before: int | None = None) -> str | None:
-    """Folder of the newest completed batch output (below batch ``before``)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{work}/batches")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    limit = None if before is None else _batch_path(work, before).rsplit("/", 1)[1]
-    done = [s.getPath() for s in fs.listStatus(p) if s.isDirectory()
-            and (limit is None or s.getPath().getName() < limit)
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
-    return max(done, key=lambda q: q.getName()).toString() if done else None
-
-
 def stream_latest_asset_status(spark: SparkSession, base: str) -> DataFrame:
     """Each asset's latest reading and status, maintained from the stream."""
     use_utc(spark)
