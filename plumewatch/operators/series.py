@@ -43,14 +43,6 @@ def partial_sums(df: DataFrame, group: Sequence, columns: Sequence[str], count:
     return df.groupBy(*group).agg(*aggs)
 
 
-def mean_of_sums(column: str, weight=None):
-    """Mean rebuilt from ``partial_sums`` columns, optionally weighted per group."""
-    s, c = F.col(f"_s_{column}"), F.col(f"_c_{column}")
-    if weight is not None:
-        s, c = s * weight, c * weight
-    return F.sum(s) / F.sum(c)
-
-
 def rolling_mean(
     df: DataFrame,
     columns: Mapping[str, str],

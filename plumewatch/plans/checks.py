@@ -9,10 +9,9 @@ from plumewatch.operators.clean import MEASURES, add_status_score, conform, fill
 from plumewatch.operators.enrich import duplicate_keys, orphan_keys, sized_broadcast
 from plumewatch.operators.quality import SILVER_RULES, rule_report
 from plumewatch.plans.current import current_assets, current_readings
-from plumewatch.plans.emissions import daily_asset_report, silver_readings
+from plumewatch.plans.emissions import DAILY_TABLE, daily_asset_report_query, silver_readings
 from plumewatch.session import use_utc
 from plumewatch.sources.feeds import load_table
-from plumewatch.sources.publish import publish
 
 
 def _load(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -75,11 +74,7 @@ def enriched_readings_current(spark: SparkSession, base: str) -> DataFrame:
                           _load(spark, base, "site_info"))
 
 
-def published_table_scan(spark: SparkSession, base: str, table: str = "gold_daily_asset_emissions") -> DataFrame:
+def published_table_scan(spark: SparkSession, base: str) -> DataFrame:
     """Publish the daily asset report and read it back in full with plain SQL."""
-    from plumewatch.plans.bronze import tables_root
-
-    report = daily_asset_report(silver_readings(spark, base), _load(spark, base, "asset"))
-    publish(report, table, tables_root(spark), layer="gold",
-            comment="Daily emission means, peaks and alert counts per asset")
-    return spark.sql(f"SELECT * FROM {table}")
+    daily_asset_report_query(spark, base)
+    return spark.sql(f"SELECT * FROM {DAILY_TABLE}")

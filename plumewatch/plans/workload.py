@@ -16,24 +16,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from plumewatch.operators.clean import clean_readings
-from plumewatch.operators.quality import SILVER_RULES, rule_report
 from plumewatch.plans.bronze import publish_bronze, tables_root
 from plumewatch.plans.emissions import (
+    DAILY_TABLE,
+    ENRICHED_VIEW,
+    MONTHLY_TABLE,
+    SILVER_TABLE,
+    TRENDS_TABLE,
     asset_trend_report,
     daily_asset_report,
-    enriched_readings,
     monthly_site_report,
+    register_enriched_view,
+    silver_rule_metrics,
 )
 from plumewatch.session import use_utc
 from plumewatch.sources.feeds import BRONZE_DATASETS, FeedLayoutError, load_table
 from plumewatch.sources.publish import KeyGateError, publish
 
-SILVER_TABLE = "silver_emission_readings"
-ENRICHED_VIEW = "enriched_emission_readings"
 GOLD_TABLES = {
-    "gold_daily_asset_emissions": ("Daily emission means, peaks and alert counts per asset", False),
-    "gold_monthly_site_emissions": ("Monthly emission means, alerts and quality share per site", False),
-    "gold_asset_emissions_trends": ("Hourly and daily methane trends against rolling baselines", True),
+    DAILY_TABLE: ("Daily emission means, peaks and alert counts per asset", False),
+    MONTHLY_TABLE: ("Monthly emission means, alerts and quality share per site", False),
+    TRENDS_TABLE: ("Hourly and daily methane trends against rolling baselines", True),
 }
 
 
@@ -68,26 +71,21 @@ def run_emissions(spark: SparkSession, base: str, root: str | None = None) -> li
         return results
 
     silver_pub = publish(clean_readings(bronze["bronze_emission_readings"]), SILVER_TABLE, root, layer="silver",
-                         comment="Typed, gap-filled and scored sensor readings")
+                         comment="Typed, gap-filled and scored sensor readings", observe=silver_rule_metrics())
     silver = spark.read.parquet(silver_pub.path)
     results.append(RunResult(SILVER_TABLE, "silver", "published", silver_pub.rows))
-    # Rule counts on the published rows; rows are kept whatever the outcome.
-    rule_counts = {r["rule"]: (r["passed"], r["failed"]) for r in rule_report(silver, SILVER_RULES).collect()}
 
-    asset, site = bronze["bronze_asset_info"], bronze["bronze_site_info"]
-    view = enriched_readings(silver, asset, site)
-    view.createOrReplaceTempView(ENRICHED_VIEW)
+    view = register_enriched_view(silver, bronze["bronze_asset_info"], bronze["bronze_site_info"])
     results.append(RunResult(ENRICHED_VIEW, "silver", "published", view.count()))
 
     builders = {
-        "gold_daily_asset_emissions": lambda: daily_asset_report(silver, asset),
-        "gold_monthly_site_emissions": lambda: monthly_site_report(silver, asset, site),
-        "gold_asset_emissions_trends": lambda: asset_trend_report(silver, asset),
+        DAILY_TABLE: lambda: daily_asset_report(view),
+        MONTHLY_TABLE: lambda: monthly_site_report(view),
+        TRENDS_TABLE: lambda: asset_trend_report(view),
     }
     for name, (comment, reset_allowed) in GOLD_TABLES.items():
         pub = publish(builders[name](), name, root, layer="gold", comment=comment, reset_allowed=reset_allowed)
         results.append(RunResult(name, "gold", "published", pub.rows))
-    run_emissions.last_rule_counts = rule_counts
     return results
 
 

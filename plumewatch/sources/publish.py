@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +42,7 @@ class Published:
     name: str
     path: str
     rows: int
+    metrics: dict = field(default_factory=dict)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -83,7 +84,7 @@ def current_version(spark: SparkSession, root: str, name: str) -> str | None:
 
 
 def _register(spark: SparkSession, name: str, path: str, layer: str, comment: str,
-              reset_allowed: bool, change_tracking: bool, database: str | None) -> None:
+              reset_allowed: bool, change_tracking: bool, database: str | None, metrics: dict | None = None) -> None:
     table = f"{database}.{name}" if database else name
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
@@ -91,6 +92,7 @@ def _register(spark: SparkSession, name: str, path: str, layer: str, comment: st
         "quality": layer,
         "reset.allowed": str(reset_allowed).lower(),
         "change.tracking": str(change_tracking).lower(),
+        **{k: str(v) for k, v in (metrics or {}).items()},
     }
     prop_sql = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
     safe_comment = comment.replace("'", "\\'")
@@ -117,6 +119,7 @@ def publish(
     database: str | None = None,
     partition_by: list[str] | None = None,
     tag: str | None = None,
+    observe: dict | None = None,
 ) -> Published:
     """Write ``df`` as the next version of table ``name`` and switch to it.
 
@@ -124,6 +127,8 @@ def publish(
     written; any violation discards the new version and raises
     ``KeyGateError`` naming the rule, so the previous version stays current.
     ``tag`` is recorded in the version's folder name (see ``current_tag``).
+    ``observe`` maps names to aggregate columns computed in the same pass; their
+    values are returned and recorded as table properties ``metric.<name>``.
     """
     spark = df.sparkSession
     version = f"{root}/{name}/v{time.time_ns():020d}-{tag or uuid.uuid4().hex[:8]}"
@@ -131,6 +136,8 @@ def publish(
     metrics = [F.count(F.lit(1)).alias("rows")]
     if rule is not None:
         metrics.append(F.count_if(~F.expr(rule.predicate) | F.expr(rule.predicate).isNull()).alias("violations"))
+    for key, agg in (observe or {}).items():
+        metrics.append(agg.alias(f"metric.{key}"))
     observed = df.observe(obs, *metrics)
     writer = observed.write.mode("errorifexists")
     if partition_by:
@@ -145,8 +152,9 @@ def publish(
         _delete_own(spark, version)
         raise KeyGateError(rule.name, name, int(stats["violations"]))
     _touch(spark, f"{version}/{PUBLISHED_MARKER}")
-    _register(spark, name, version, layer, comment, reset_allowed, change_tracking, database)
-    return Published(name, version, int(stats["rows"]))
+    extra = {k: v for k, v in stats.items() if k.startswith("metric.")}
+    _register(spark, name, version, layer, comment, reset_allowed, change_tracking, database, extra)
+    return Published(name, version, int(stats["rows"]), {k[len("metric."):]: v for k, v in extra.items()})
 
 
 def current_tag(spark: SparkSession, root: str, name: str) -> str | None:

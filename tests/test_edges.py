@@ -13,7 +13,7 @@ from plumewatch.operators.clean import MEASURES, clean_readings, conform, fill_t
 from plumewatch.operators.enrich import DuplicateKeyError, lookup
 from plumewatch.operators.quality import SILVER_RULES, rule_report
 from plumewatch.operators.versions import snapshot_diff
-from plumewatch.plans.emissions import asset_trend_report, daily_asset_report, monthly_site_report
+from plumewatch.plans.emissions import asset_trend_report, daily_asset_report, enriched_readings, monthly_site_report
 from plumewatch.sources.feeds import FEED_SCHEMAS, FeedLayoutError, KeyRule, read_feed
 from plumewatch.sources.publish import KeyGateError, ResetRefusedError, publish, read_published, reset
 
@@ -21,6 +21,10 @@ T0 = dt.datetime(2025, 1, 6, 0, 0, 0)
 READING_COLS = FEED_SCHEMAS["emission_readings"]
 
 
+def _no_sites(spark):
+    return spark.createDataFrame([], "site_id bigint, site_name string, site_type string, location string")
+
+
 def readings(spark, rows):
     """rows: (emission_id, asset_id, minutes after T0 or None, methane, status)."""
     data = []
@@ -79,7 +83,7 @@ def test_status_scores_and_alert_counts(spark):
                                   "operational_status string")
     site = spark.createDataFrame([(1, "s", "ONSHORE", "L")], "site_id bigint, site_name string, site_type string, "
                                  "location string")
-    month = monthly_site_report(silver, asset, site).collect()[0]
+    month = monthly_site_report(enriched_readings(silver, asset, site)).collect()[0]
     assert month["total_alerts"] == 2 and float(month["data_quality_percentage"]) == 40.0
     report = {r["rule"]: r["failed"] for r in rule_report(silver, SILVER_RULES).collect()}
     assert report["valid_alert_status"] == 1
@@ -89,7 +93,7 @@ def test_duplicate_asset_rows_multiply_and_can_be_refused(spark):
     df = clean_readings(readings(spark, [(1, 7, 0, 5.0, "NORMAL")]))
     asset = spark.createDataFrame([(7, "a", "t", "ACTIVE"), (7, "a", "t", "ACTIVE")],
                                   "asset_id bigint, asset_name string, asset_type string, operational_status string")
-    assert daily_asset_report(df, asset).collect()[0]["measurement_count"] == 2
+    assert daily_asset_report(enriched_readings(df, asset, _no_sites(spark))).collect()[0]["measurement_count"] == 2
     with pytest.raises(DuplicateKeyError):
         lookup(df, asset, "asset_id", ["asset_name"], check_unique=True)
 
@@ -98,7 +102,7 @@ def _trend(spark, rows, asset_id=7):
     df = clean_readings(readings(spark, rows))
     asset = spark.createDataFrame([(7, "a", "t", "ACTIVE")], "asset_id bigint, asset_name string, asset_type string, "
                                   "operational_status string")
-    return asset_trend_report(df, asset).orderBy("timestamp_hour").collect()
+    return asset_trend_report(enriched_readings(df, asset, _no_sites(spark))).orderBy("timestamp_hour").collect()
 
 
 def test_hourly_frame_spans_four_buckets(spark):
@@ -144,7 +148,7 @@ def test_month_boundary_gives_two_rows(spark):
                        .otherwise(F.lit(dt.datetime(2025, 2, 1))))
     asset = spark.createDataFrame([], "asset_id bigint, asset_name string, asset_type string, operational_status string")
     site = spark.createDataFrame([], "site_id bigint, site_name string, site_type string, location string")
-    assert monthly_site_report(clean_readings(df), asset, site).count() == 2
+    assert monthly_site_report(enriched_readings(clean_readings(df), asset, site)).count() == 2
 
 
 def test_bad_casts_become_null_or_raise(spark):
@@ -202,7 +206,7 @@ def test_parquet_layout_is_checked(spark, tmp_path):
 def test_all_measures_null_keep_count(spark):
     df = readings(spark, [(1, 7, 0, None, "NORMAL"), (2, 7, 1, None, "NORMAL")])
     asset = spark.createDataFrame([], "asset_id bigint, asset_name string, asset_type string, operational_status string")
-    row = daily_asset_report(clean_readings(df), asset).collect()[0]
+    row = daily_asset_report(enriched_readings(clean_readings(df), asset, _no_sites(spark))).collect()[0]
     assert row["measurement_count"] == 2 and row["avg_methane_level"] is None and row["max_methane_level"] is None
     assert len(MEASURES) == 6
 

@@ -51,9 +51,10 @@ def test_report_counts_sum_to_enriched_rows(spark, rows):
                                   "asset_id bigint, asset_name string, asset_type string, operational_status string")
     site = spark.createDataFrame([(1, "s", "ONSHORE", "x")],
                                  "site_id bigint, site_name string, site_type string, location string")
-    enriched = emissions.enriched_readings(silver, asset, site).count()
-    daily = emissions.daily_asset_report(silver, asset).agg(F.sum("measurement_count")).collect()[0][0]
-    monthly = emissions.monthly_site_report(silver, asset, site).agg(F.sum("total_measurements")).collect()[0][0]
+    view = emissions.enriched_readings(silver, asset, site)
+    enriched = view.count()
+    daily = emissions.daily_asset_report(view).agg(F.sum("measurement_count")).collect()[0][0]
+    monthly = emissions.monthly_site_report(view).agg(F.sum("total_measurements")).collect()[0][0]
     assert daily == monthly == enriched
 
 
@@ -62,20 +63,20 @@ def _plan(df):
 
 
 def test_plans_stay_in_the_jvm_with_partitioned_windows(spark, sf_dirs):
-    for fn in (emissions.clean_readings_query, emissions.asset_trend_report_query,
-               emissions.daily_asset_report_query, emissions.monthly_site_report_query):
-        plan = _plan(fn(spark, sf_dirs[0]))
+    view = emissions.enriched_view(spark, sf_dirs[0])
+    for df in (emissions.silver_readings(spark, sf_dirs[0]), emissions.asset_trend_report(view),
+               emissions.daily_asset_report(view), emissions.monthly_site_report(view)):
+        plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
         assert "SinglePartition" not in plan
 
 
 def test_trend_report_shuffles_readings_once(spark, sf_dirs):
-    df = emissions.asset_trend_report_query(spark, sf_dirs[0])
+    df = emissions.asset_trend_report(emissions.enriched_view(spark, sf_dirs[0]))
     df.write.format("noop").mode("overwrite").save()
     plan = df._jdf.queryExecution().executedPlan().toString()
-    # readings are exchanged once, by asset; the only other exchange is the
-    # small (asset_id, asset_name, asset_type) dimension aggregate
+    # readings are exchanged once, by asset; dimensions are broadcast
     by_asset = re.findall(r"Exchange hashpartitioning\(asset_id#\d+L, \d+\)", plan)
     assert len(by_asset) == 1
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
     assert len(MEASURES) == 6
