@@ -1,7 +1,7 @@
 """Models over per-asset summaries: clustering, forecasting, anomaly scores.
 
 Work is per asset or per reading on the executors; only model parameters
-(k cluster centres, six standardisation constants) reach the driver.
+(k cluster centres, six standardisation constants) reach the Spark driver.
 """
 
 from __future__ import annotations
