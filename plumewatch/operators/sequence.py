@@ -1,11 +1,12 @@
-"""Ordered scans over per-entity series, split so that no task holds a whole series.
+"""Ordered scans over per-entity series: previous values, runs and islands.
 
 Questions like "the previous reading", "runs of equal values" or "gaps between
-readings" are scans along each series in time order.  A window partitioned by
-the entity alone puts a whole series in one task; an entity with a third of all
-rows would not fit.  These operators partition each series by time bucket as
-well, scan inside the buckets, and stitch bucket edges through small tables
-with one row per series-bucket (whose windows hold one row per bucket).
+readings" are scans along each series in time order, i.e. windows partitioned
+by the entity.  A series holding a large share of all rows would put all of it
+in one task, so series above a row threshold (see ``operators.hot``) are also
+partitioned by time bucket: the scan runs inside the buckets, and bucket edges
+are stitched through small tables with one row per series-bucket (whose own
+windows hold one row per bucket).  Both plans give the same rows.
 """
 
 from __future__ import annotations

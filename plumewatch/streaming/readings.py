@@ -24,10 +24,14 @@ from plumewatch.sources.feeds import feed_schema
 FEED = "emission_readings"
 
 
-def feed_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
-    """The readings feed as a stream; ``source`` is a folder or a file glob."""
-    return (spark.readStream.schema(feed_schema(FEED)).option("maxFilesPerTrigger", max_files)
-            .parquet(source))
+def feed_stream(spark: SparkSession, source: str, max_files: int = 1, fmt: str = "parquet") -> DataFrame:
+    """The readings feed as a stream; ``source`` is a folder or a file glob.
+
+    CSV files are read with a header against the fixed schema."""
+    reader = spark.readStream.schema(feed_schema(FEED)).option("maxFilesPerTrigger", max_files)
+    if fmt == "csv":
+        return reader.option("header", "true").option("enforceSchema", "false").csv(source)
+    return reader.format(fmt).load(source)
 
 
 def stream_source(base: str) -> str:

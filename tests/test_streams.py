@@ -25,3 +25,22 @@ def test_stream_matches_sql(spark, sf_dirs, name):
     assert_same(CASES[name](spark, base), duck(base), sql)
     # A second run finds every file processed and neither loses nor repeats rows.
     assert_same(CASES[name](spark, base), duck(base), sql)
+
+
+def test_csv_feed_stream_appends_each_file_once(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    # made-up feed files: two CSV deliveries of readings
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    header = ("emission_id,asset_id,site_id,timestamp,methane_level,co2_level,nox_level,temperature,pressure,"
+              "flow_rate,alert_status,received_ts,source_file\n")
+    (folder / "a.csv").write_text(header + "1,7,1,2025-01-01T00:00:00Z,3.5,400,1,20,100,5,NORMAL,"
+                                  "2025-01-01T00:05:00Z,a.csv\n")
+    (folder / "b.csv").write_text(header + "2,7,1,2025-01-01T01:00:00Z,,400,1,20,100,5,,2025-01-01T01:05:00Z,b.csv\n")
+    work = str(tmp_path / "work")
+    q = (streams.feed_stream(spark, str(folder), fmt="csv").writeStream.format("parquet")
+         .option("checkpointLocation", work + "/ck").option("path", work + "/out").trigger(availableNow=True).start())
+    q.awaitTermination()
+    out = spark.read.parquet(work + "/out")
+    assert out.count() == 2 and out.where(F.col("methane_level").isNull()).count() == 1
