@@ -443,3 +443,16 @@ def calibration_adjusted(current: DataFrame, calibrations: DataFrame, gas: str =
 def calibration_adjusted_readings(spark: SparkSession, base: str) -> DataFrame:
     """Methane readings corrected by the drift of the asset's latest passed methane calibration."""
     return calibration_adjusted(_current(spark, base), _load(spark, base, "calibration_records"))
+
+
+def flaring_share(production: DataFrame) -> DataFrame:
+    """Per site and month: flared gas as a share of gas produced, from the latest
+    production reports (NULL when no gas volume is reported)."""
+    m = monthly_production(production)
+    share = F.when(F.col("gas_volume_mcf") > 0, F.col("flared_volume_mcf") / F.col("gas_volume_mcf"))
+    return m.select("site_id", "month", "gas_volume_mcf", "flared_volume_mcf", share.alias("flared_share"))
+
+
+def site_flaring_share(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly share of produced gas that each site flared."""
+    return flaring_share(_load(spark, base, "gas_production"))

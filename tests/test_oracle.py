@@ -73,6 +73,7 @@ CASES = {
     "site_month_emissions_production": (operations.site_month_emissions_production, ()),
     "readings_upsert_merge": (incremental.readings_upsert_merge, ()),
     "calibration_adjusted_readings": (operations.calibration_adjusted_readings, ()),
+    "site_flaring_share": (operations.site_flaring_share, ()),
     "incremental_daily_report": (incremental.incremental_daily_report, ()),
 }
 
