@@ -1,3 +1,5 @@
+"""Shared fixtures: one local session with a checkpoint folder, and the table folders."""
+
 import os
 import tempfile
 
@@ -5,12 +7,6 @@ import pytest
 
 from plumewatch.session import build_session
 
-TABLES = [
-    "emission_readings", "asset", "site_info", "alert_history", "maintenance_record", "calibration_records",
-    "asset_config_changes", "valve_compliance_changes", "gas_production", "daily_weather", "shift_schedule",
-    "compliance_regulations",
-]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -30,9 +26,7 @@ def data_dir():
 def sf_dirs(data_dir):
     """The small scale and the odd-rows copy of the tables."""
     dirs = [os.path.join(data_dir, "sf0.01")]
-    odd = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")
-    if os.path.isdir(os.path.join(data_dir, "odd")):
-        odd = os.path.join(data_dir, "odd")
+    odd = os.path.join(data_dir, "odd")
     if os.path.isdir(odd):
         dirs.append(odd)
     return dirs
