@@ -80,6 +80,55 @@ def with_previous(
     return out.drop(*[c for c in out.columns if c.startswith("_sq_")])
 
 
+def with_next(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    split: str = "day",
+    prefix: str = "next_",
+) -> DataFrame:
+    """Add ``next_<c>`` for each of ``columns``: its value on the following row of
+    the same ``keys`` series in ``order`` (NULL on the last row).  Bucketed like
+    ``with_previous``: the first row of the next non-empty bucket closes each
+    bucket."""
+    sk = _surrogates(keys, order[0], split)
+    series = [c for c in sk if c != "_sq_b"]
+    part = [*series, "_sq_b"]
+    d = df.withColumns(sk)
+    ordering = [F.col(c).asc_nulls_first() for c in order]
+    w = Window.partitionBy(*part).orderBy(*ordering)
+    d = d.withColumns({"_sq_last": F.lead(F.lit(1)).over(w).isNull(),
+                       **{f"_sq_lead_{c}": F.lead(c).over(w) for c in columns}})
+    first = (df.withColumns(sk).groupBy(*part)
+             .agg(F.min_by(F.struct(*[F.col(c) for c in columns]),
+                           F.struct(*[F.col(c) for c in order])).alias("_sq_first")))
+    carry = first.select(*part, F.lead("_sq_first").over(Window.partitionBy(*series).orderBy("_sq_b"))
+                         .alias("_sq_next"))
+    out = d.join(carry, on=part, how="left")
+    last = F.col("_sq_last")
+    out = out.withColumns({f"{prefix}{c}": F.when(last, F.col("_sq_next")[c]).otherwise(F.col(f"_sq_lead_{c}"))
+                           for c in columns})
+    return out.drop(*[c for c in out.columns if c.startswith("_sq_")])
+
+
+def next_values(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    split: str = "day",
+    prefix: str = "next_",
+    hot_rows: int | None = HOT_SERIES_ROWS,
+) -> DataFrame:
+    """``with_next`` for hot series, a plain ``lead`` window for the rest."""
+    def plain(part: DataFrame) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+        return part.withColumns({f"{prefix}{c}": F.lead(c).over(w) for c in columns})
+
+    return by_size(df, keys, plain, lambda part: with_next(part, keys, order, columns, split, prefix), hot_rows)
+
+
 def running_count(
     df: DataFrame,
     keys: Sequence[str],

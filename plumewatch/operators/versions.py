@@ -14,6 +14,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plumewatch.operators.hot import HOT_SERIES_ROWS
+from plumewatch.operators.sequence import next_values
+
 
 def _order_struct(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
@@ -63,16 +66,25 @@ def validity_intervals(
     order: Sequence[str],
     valid_from: str,
     keep=None,
+    timed: bool = False,
+    split: str = "day",
+    hot_rows: int | None = HOT_SERIES_ROWS,
 ) -> DataFrame:
     """Add ``valid_to`` (the next version's ``valid_from`` within the key, NULL for
     the last) and ``is_current``.  ``keep`` filters versions after the intervals
     are cut, so a dropped version (a delete) still closes the one before it.
 
-    One window per key: a key's version history is a change log of one record,
-    small next to the data it describes.
+    With ``timed`` (``order[0]`` is a timestamp), a key with more than
+    ``hot_rows`` versions is scanned in ``split`` time buckets; otherwise each
+    key's versions form one window partition, as suits a change log ordered by
+    a sequence number.
     """
-    w = Window.partitionBy(key).orderBy(*[F.col(c) for c in order])
-    out = df.withColumn("valid_to", F.lead(F.col(valid_from)).over(w))
+    if timed:
+        nxt = next_values(df, [key], list(order), [valid_from], split=split, prefix="_vi_next_", hot_rows=hot_rows)
+    else:
+        w = Window.partitionBy(key).orderBy(*[F.col(c) for c in order])
+        nxt = df.withColumn(f"_vi_next_{valid_from}", F.lead(F.col(valid_from)).over(w))
+    out = nxt.withColumnRenamed(f"_vi_next_{valid_from}", "valid_to")
     out = out.withColumn("is_current", F.col("valid_to").isNull())
     return out.where(keep) if keep is not None else out
 

@@ -119,7 +119,7 @@ def asset_status_history(spark: SparkSession, base: str) -> DataFrame:
     """Validity interval of every exported version of each asset."""
     asset = _load(spark, base, "asset").where(F.col("asset_id").isNotNull()).distinct()
     out = validity_intervals(asset.withColumn("valid_from", F.col("updated_ts")), "asset_id",
-                             ["updated_ts"], "valid_from")
+                             ["updated_ts"], "valid_from", timed=True)
     return out.select("asset_id", "asset_name", "asset_type", "operational_status", "site_id",
                       "valid_from", "valid_to", "is_current")
 

@@ -67,3 +67,13 @@ def test_spike_scores_by_day_equal_single_window(spark, sf_dirs):
     got = {r.emission_id: r.z_score for r in split.collect()}
     for r in plain.collect():
         assert abs(got[r.emission_id] - r.z_score) <= 1e-9 * max(1.0, abs(r.z_score))
+
+
+def test_next_values_bucketed_equals_plain(spark):
+    from plumewatch.operators.sequence import next_values
+
+    df = _series(spark)
+    plain = next_values(df, ["asset_id"], ["timestamp", "emission_id"], ["timestamp", "methane_level"])
+    split = next_values(df, ["asset_id"], ["timestamp", "emission_id"], ["timestamp", "methane_level"],
+                        hot_rows=None)
+    _same(plain, split)
