@@ -209,3 +209,24 @@ def quarantine_bad_readings(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(feed_schema("emission_readings").add("reasons", "string")).parquet(pub.path)
 
 
+
+
+def rising_leak_runs(valves: DataFrame, min_rises: int = 3) -> DataFrame:
+    """Runs of at least ``min_rises`` consecutive inspections of a valve whose
+    leak rate is above the one measured at the inspection before."""
+    from plumewatch.operators.sequence import islands, previous_values
+
+    inspections = valves.select("valve_id", "inspection_ts", "leak_rate_scfh").distinct()
+    prev = previous_values(inspections, ["valve_id"], ["inspection_ts"], ["leak_rate_scfh"])
+    rising = F.coalesce(F.col("leak_rate_scfh") > F.col("prev_leak_rate_scfh"), F.lit(False))
+    runs = islands(prev, ["valve_id"], ["inspection_ts"], rising)
+    return (runs.groupBy("valve_id", "island").agg(
+        F.min("inspection_ts").alias("run_start"), F.max("inspection_ts").alias("run_end"),
+        F.count(F.lit(1)).alias("rises"), F.min_by("prev_leak_rate_scfh", "inspection_ts").alias("leak_before"),
+        F.max_by("leak_rate_scfh", "inspection_ts").alias("leak_after"))
+        .where(F.col("rises") >= min_rises).drop("island"))
+
+
+def valve_leak_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Valves whose leak rate rose on three or more consecutive inspections."""
+    return rising_leak_runs(_load(spark, base, "valve_compliance_changes"))

@@ -74,6 +74,7 @@ CASES = {
     "readings_upsert_merge": (incremental.readings_upsert_merge, ()),
     "calibration_adjusted_readings": (operations.calibration_adjusted_readings, ()),
     "site_flaring_share": (operations.site_flaring_share, ()),
+    "valve_leak_trend": (current.valve_leak_trend, ()),
     "incremental_daily_report": (incremental.incremental_daily_report, ()),
 }
 
