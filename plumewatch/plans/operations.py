@@ -456,3 +456,22 @@ def flaring_share(production: DataFrame) -> DataFrame:
 def site_flaring_share(spark: SparkSession, base: str) -> DataFrame:
     """Monthly share of produced gas that each site flared."""
     return flaring_share(_load(spark, base, "gas_production"))
+
+
+def monthly_maintenance_cost(maintenance: DataFrame) -> DataFrame:
+    """Per asset and month of job start: closed jobs, their cost and crew travel,
+    the month's covered downtime and the cost per downtime hour."""
+    from plumewatch.functions.scalar import MILES_TO_KM
+
+    jobs = valid_jobs(maintenance)
+    per = jobs.groupBy("asset_id", month_first_day("start_ts").alias("month")).agg(
+        F.count_distinct("maintenance_id").alias("jobs"), F.sum("cost_usd").alias("cost_usd"),
+        F.sum(F.col("travel_distance_miles") * F.lit(MILES_TO_KM)).alias("travel_km"))
+    down = monthly_downtime(maintenance).select("asset_id", "month", "downtime_hours")
+    out = per.join(down, on=["asset_id", "month"], how="left")
+    return out.withColumn("cost_per_downtime_hour", F.try_divide(F.col("cost_usd"), F.col("downtime_hours")))
+
+
+def maintenance_cost_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Maintenance cost, crew travel and cost per downtime hour per asset and month."""
+    return monthly_maintenance_cost(_load(spark, base, "maintenance_record"))

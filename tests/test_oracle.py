@@ -75,6 +75,7 @@ CASES = {
     "calibration_adjusted_readings": (operations.calibration_adjusted_readings, ()),
     "site_flaring_share": (operations.site_flaring_share, ()),
     "valve_leak_trend": (current.valve_leak_trend, ()),
+    "maintenance_cost_monthly": (operations.maintenance_cost_monthly, ()),
     "incremental_daily_report": (incremental.incremental_daily_report, ()),
 }
 
