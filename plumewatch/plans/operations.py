@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumewatch.functions.scalar import day_start, hour_start, month_first_day, norm_text
+from plumewatch.functions.scalar import MILES_TO_KM, day_start, hour_start, miles_to_km, month_first_day, norm_text
 from plumewatch.operators.asof import asof_latest
 from plumewatch.operators.enrich import sized_broadcast
 from plumewatch.operators.intervals import intervals_by_bucket, merge_intervals, split_by_period
@@ -164,7 +164,6 @@ def emissions_during_maintenance(spark: SparkSession, base: str) -> DataFrame:
 
 def maintenance_distance(maintenance: DataFrame) -> DataFrame:
     """Crew travel distance converted from miles to kilometres (32-bit float)."""
-    from plumewatch.functions.scalar import miles_to_km
     return maintenance.select("maintenance_id", "travel_distance_miles",
                               miles_to_km("travel_distance_miles").alias("travel_distance_km"))
 
@@ -461,8 +460,6 @@ def site_flaring_share(spark: SparkSession, base: str) -> DataFrame:
 def monthly_maintenance_cost(maintenance: DataFrame) -> DataFrame:
     """Per asset and month of job start: closed jobs, their cost and crew travel,
     the month's covered downtime and the cost per downtime hour."""
-    from plumewatch.functions.scalar import MILES_TO_KM
-
     jobs = valid_jobs(maintenance)
     per = jobs.groupBy("asset_id", month_first_day("start_ts").alias("month")).agg(
         F.count_distinct("maintenance_id").alias("jobs"), F.sum("cost_usd").alias("cost_usd"),
