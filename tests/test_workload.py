@@ -26,3 +26,16 @@ def test_full_run_statuses_and_counts(spark, sf_dirs):
     assert {r.layer for r in run.values()} == {"bronze", "silver", "gold"}
     props = {r["key"]: r["value"] for r in spark.sql("SHOW TBLPROPERTIES silver_emission_readings").collect()}
     assert props["quality"] == "silver" and "metric.valid_methane_level.failed" in props
+
+
+def test_quarantine_split_keeps_every_row(spark, sf_dirs):
+    from plumewatch.plans import current
+    from plumewatch.sources.feeds import load_table
+
+    base = sf_dirs[-1]
+    quarantined = current.quarantine_bad_readings(spark, base)
+    accepted = spark.table("accepted_emission_readings")
+    raw = load_table(spark, base, "emission_readings")
+    assert accepted.count() + quarantined.count() == raw.count()
+    assert accepted.columns == raw.columns and quarantined.columns == raw.columns + ["reasons"]
+    assert quarantined.where("reasons = ''").count() == 0
