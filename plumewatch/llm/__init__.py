@@ -1 +1,8 @@
 """Operators that prepare text corpora for language-model training."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks get the functions with the job, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -31,7 +31,10 @@ GRADE = "CASE WHEN toxic = 1 THEN 0 WHEN quality = 0 THEN 1 ELSE 2 END"
 
 
 class FeatureCodes(dict):
-    """Two feature numbers for each word, packed: the word and its run of closing marks."""
+    """Feature numbers of a text: its words, their runs of closing marks, its repetition.
+
+    The cache holds the first two of a word packed into one number.
+    """
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= CACHED_WORDS:
@@ -45,7 +48,9 @@ class FeatureCodes(dict):
         """Distinct features of a text."""
         words = text.lower().split()
         codes = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        return np.unique(np.concatenate([codes & 0xFFFFFFFF, codes >> 32]))
+        # How many tenths of the words repeat the one before.
+        repeats = int(10 * (codes[1:] == codes[:-1]).sum() / max(1, len(codes)))
+        return np.unique(np.concatenate([codes & 0xFFFFFFFF, codes >> 32, [FEATURES - 1 - repeats]]))
 
 
 @dataclass
