@@ -29,6 +29,7 @@ BANDS, BAND_ROWS = 42, 3
 STARTS = (np.arange(BANDS * BAND_ROWS, dtype=np.uint64)) * np.uint64((1 << 64) // (BANDS * BAND_ROWS))
 LARGE = BANDS * BAND_ROWS
 CELL_SETS = 64
+LARGE_GROUP = 50
 SIGNED = "doc_id long, n_shingles long, set_id long, bands array<long>, small array<long>"
 BLOCK = 64
 
@@ -212,25 +213,38 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     signed = docs.select("doc_id", "text").mapInArrow(sign, SIGNED).checkpoint()
     firsts = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"))
     sets = signed.join(firsts, "set_id").where("doc_id = first_doc").dropDuplicates(["set_id"]).withColumnRenamed("n_shingles", "size").checkpoint()
-    keyed = sets.select("set_id", "size", F.explode("bands").alias("key")).unionAll(prefixes(sets))
-    shared = keyed.groupBy("key").agg(F.min("set_id").alias("centre"), F.count("*").alias("sets")).where("sets > 1")
-    meeting = keyed.join(shared, "key").select("key", "set_id", "size", "centre").checkpoint()
+    # A band together with the next one splits groups that are too large for pairs.
+    next_band = F.get("bands", (F.col("pos") + 1) % BANDS)
+    keyed = (
+        sets.select("set_id", "size", "bands", F.posexplode("bands").alias("pos", "key"))
+        .select("set_id", "size", "key", F.xxhash64("key", next_band).alias("finer")).unionAll(prefixes(sets).withColumn("finer", F.col("key")))
+    )
+    shared = keyed.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
+    meeting = keyed.join(shared, "key").checkpoint()
+    # The original of many altered copies shares more keys than any copy does.
+    popular = meeting.join(meeting.groupBy("set_id").agg(F.sum("sets").alias("met")), "set_id")
+    centres = popular.groupBy("key").agg(F.max(F.struct("met", "set_id")).alias("top")).select("key", F.col("top.set_id").alias("centre"))
     closest = (
-        meeting.where("set_id != centre").groupBy("set_id", "centre").count()
+        meeting.join(centres, "key").where("set_id != centre").groupBy("set_id", "centre").count()
         .groupBy("set_id").agg(F.max(F.struct("count", "centre")).alias("best")).select("set_id", "best.centre")
     )
     links = verified_links(docs, sets, closest).checkpoint()
     joined = connected_components(links)
 
     # What shares a key but is still apart.
-    placed = meeting.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select("key", "set_id", "size", F.coalesce("component", "set_id").alias("component"))
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-    apart = placed.join(split, "key")
+    placed = meeting.drop("sets").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select("key", "finer", "set_id", "size", F.coalesce("component", "set_id").alias("component"))
+    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("sets")).where("low != high")
+    apart = placed.join(split, "key").select(F.when(F.col("sets") > LARGE_GROUP, F.col("finer")).otherwise(F.col("key")).alias("key"), "set_id", "size", "component")
     a, b = apart.alias("a"), apart.alias("b")
-    rest = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.component") != F.col("b.component"))).where(
-        F.least("a.size", "b.size") >= SIMILAR * F.greatest("a.size", "b.size")
+    low, high = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
+    meets = (
+        a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.component") != F.col("b.component")))
+        .where(low >= SIMILAR * high).groupBy(F.col("b.set_id").alias("set_id"), F.col("a.set_id").alias("centre"))
+        .agg(F.count("*").alias("keys"), F.first(low).alias("low"), F.first(high).alias("high"))
     )
-    pairs = rest.select(F.col("b.set_id").alias("set_id"), F.col("a.set_id").alias("centre")).distinct().checkpoint()
+    # Small sets share at most the keys counted here and all that follows the longer prefix.
+    enough = SHARED * (F.col("keys") + F.ceil(SIMILAR * F.col("high")) - 1) >= SIZES * (F.col("low") + F.col("high"))
+    pairs = meets.where((F.col("low") >= LARGE) | enough).select("set_id", "centre").checkpoint()
     joined = connected_components(links.unionAll(verified_links(docs, sets, pairs)))
 
     members = signed.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component"))

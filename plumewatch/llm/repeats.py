@@ -115,8 +115,13 @@ def keep_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def per_document(runs: DataFrame) -> DataFrame:
-    return runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+def with_runs(docs: DataFrame, runs: DataFrame, how: str) -> DataFrame:
+    """Documents with the list of their runs.
+
+    Every such join shuffles (doc_id, text) in the same way, so that Spark does it once.
+    """
+    listed = runs.groupBy(F.col("doc_id").alias("owner")).agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    return docs.join(listed, F.col("doc_id").eqNullSafe(F.col("owner")), how).select("doc_id", "text", "runs")
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
@@ -133,8 +138,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         .where("copy > 1 OR varied OR inner").select("doc_id", "first", "last", (F.col("copy") > 1).alias("known")).checkpoint()
     )
     # A run that is no copy as a whole can still hold windows that are.
-    open_runs = per_document(runs.where("NOT known"))
-    windows = docs.join(open_runs, "doc_id").mapInArrow(whole_windows, "window long, doc_id long, first int").checkpoint()
+    windows = with_runs(docs, runs.where("NOT known"), "inner").mapInArrow(whole_windows, "window long, doc_id long, first int")
     origins = windows.groupBy("window").agg(F.min(F.struct("doc_id", "first")).alias("origin"), F.count("*").alias("times")).where("times > 1")
     later = windows.join(origins, "window").where("struct(doc_id, first) != origin")
     return runs.where("known").select("doc_id", "first", "last").unionAll(later.select("doc_id", "first", F.col("first").alias("last")))
@@ -149,8 +153,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     shared_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    found = per_document(repeated_windows(docs))
-    return docs.join(found, "doc_id", "left").mapInArrow(keep_words, "doc_id long, n_words long, n_removed long, kept string")
+    return with_runs(docs, repeated_windows(docs), "left").mapInArrow(keep_words, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
