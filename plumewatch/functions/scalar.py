@@ -66,11 +66,11 @@ def round_half_away(x: ColumnOrName, digits: int = 2) -> Column:
 def trend_label(value: ColumnOrName, baseline: ColumnOrName, scale: int | None = 6) -> Column:
     """INCREASING above the baseline, DECREASING below it, else STABLE.
 
-    NULL on either side is STABLE.  Values are compared at ``scale`` decimals
+    NULL or NaN on either side is STABLE.  Values are compared at ``scale`` decimals
     so that summation noise in a mean (0.1 + 0.1 + 0.1) does not read as a
     trend; ``scale=None`` compares the doubles exactly.
     """
-    v, b = _col(value), _col(baseline)
+    v, b = (F.when(~F.isnan(c), c) for c in (_col(value), _col(baseline)))
     if scale is not None:
         v, b = to_fixed(v, scale), to_fixed(b, scale)
     return F.when(v > b, "INCREASING").when(v < b, "DECREASING").otherwise("STABLE")

@@ -1,8 +1,8 @@
 """Versioned records: current rows, snapshots at an instant, validity intervals
 and the changes between two snapshots.
 
-"Latest per key" is an aggregation (``max_by`` over a struct of the row), not a
-ranking window: it combines partially on the map side, so a key holding a third
+"Latest per key" is an aggregation (``max_by`` of every column), not a ranking
+window: it combines partially on the map side, so a key holding a third
 of all rows still shuffles only one partial result per task.
 """
 
@@ -25,12 +25,14 @@ def _order_struct(order: Sequence[str]) -> Column:
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys`` value: the row with the largest ``order`` (compared
     left to right).  Rows tied on the order are assumed identical.  NULL keys
-    form one group like any other value."""
-    cols = df.columns
-    row = F.struct(*[F.col(c) for c in cols])
-    return (df.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
-            .agg(F.max_by(row, _order_struct(order)).alias("_row"))
-            .select("_row.*"))
+    form one group like any other value.
+
+    Each column has its own aggregate, so that Spark leaves out those that a
+    query doesn't use and doesn't even read them.
+    """
+    latest = {c: F.max_by(F.col(c), _order_struct(order)).alias(c) for c in df.columns if c not in keys}
+    grouped = df.groupBy(*keys)
+    return (grouped.agg(*latest.values()) if latest else df.select(*keys).distinct()).select(*df.columns)
 
 
 def current_versions(df: DataFrame, key: str, order: str, keep_null_keys: bool = False) -> DataFrame:

@@ -39,8 +39,9 @@ def outage_gaps(readings: DataFrame, min_gap_seconds: int = 6 * 3600) -> DataFra
     """Consecutive distinct reading times of an asset more than ``min_gap_seconds`` apart."""
     times = _series(readings).select("asset_id", "timestamp").distinct()
     prev = previous_values(times, ["asset_id"], ["timestamp"], ["timestamp"])
-    gap = F.unix_timestamp("timestamp") - F.unix_timestamp("prev_timestamp")
-    return (prev.where(F.col("prev_timestamp").isNotNull() & (gap > min_gap_seconds))
+    micros = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
+    gap = F.floor(micros / 1_000_000)
+    return (prev.where(F.col("prev_timestamp").isNotNull() & (micros > min_gap_seconds * 1_000_000))
             .select("asset_id", F.col("prev_timestamp").alias("gap_start"), F.col("timestamp").alias("gap_end"),
                     gap.cast("bigint").alias("gap_seconds")))
 

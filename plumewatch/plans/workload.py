@@ -63,11 +63,15 @@ def run_emissions(spark: SparkSession, base: str, root: str | None = None) -> li
         except (KeyGateError, FeedLayoutError, AnalysisException) as exc:
             results.append(RunResult(spec.name, "bronze", "failed", None, str(exc).splitlines()[0]))
 
-    needed = ["bronze_emission_readings", "bronze_asset_info", "bronze_site_info"]
-    if not all(n in bronze for n in needed):
-        for name in [SILVER_TABLE, ENRICHED_VIEW, *GOLD_TABLES]:
+    def blocked(names: list[str], *needed: str) -> bool:
+        """Report datasets as failed when a table they read is missing."""
+        missing = [n for n in needed if n not in bronze]
+        for name in names if missing else []:
             layer = "gold" if name in GOLD_TABLES else "silver"
-            results.append(RunResult(name, layer, "failed", None, "upstream bronze table missing"))
+            results.append(RunResult(name, layer, "failed", None, f"{', '.join(missing)} missing"))
+        return bool(missing)
+
+    if blocked([SILVER_TABLE, ENRICHED_VIEW, *GOLD_TABLES], "bronze_emission_readings"):
         return results
 
     silver_pub = publish(clean_readings(bronze["bronze_emission_readings"]), SILVER_TABLE, root, layer="silver",
@@ -75,6 +79,8 @@ def run_emissions(spark: SparkSession, base: str, root: str | None = None) -> li
     silver = spark.read.parquet(silver_pub.path)
     results.append(RunResult(SILVER_TABLE, "silver", "published", silver_pub.rows))
 
+    if blocked([ENRICHED_VIEW, *GOLD_TABLES], "bronze_asset_info", "bronze_site_info"):
+        return results
     view = register_enriched_view(silver, bronze["bronze_asset_info"], bronze["bronze_site_info"])
     results.append(RunResult(ENRICHED_VIEW, "silver", "published", view.count()))
 

@@ -9,10 +9,13 @@ differently is rejected rather than read misaligned.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from plumewatch.session import path_exists
+
 # Column layout of every feed, in file order.
 FEED_SCHEMAS = {
     "emission_readings": (
@@ -61,7 +64,8 @@ FEED_SCHEMAS = {
         "gas_volume_mcf double, condensate_bbl double, flared_volume_mcf double, "
         "reported_ts timestamp"
     ),
-    "inspectors": "inspector_id bigint, inspector_name string",
+    "inspectors": "inspector_id bigint, inspector_name string, employer_type string, certificate_no string, "
+                  "certified_from date, certified_to date, updated_ts timestamp",
     "calibration_records": (
         "calibration_id bigint, asset_id bigint, calibration_ts timestamp, gas string, "
         "reference_value double, measured_value double, passed boolean, inspector_id bigint, "
@@ -138,11 +142,16 @@ def feed_schema(feed: str) -> StructType:
 
 
 def feed_path(base: str, feed: str) -> str:
-    """Location of a feed below a base folder: ``<base>/<feed>.parquet``
-    when the feed was delivered as Parquet, ``<base>/<feed>/`` for CSV."""
+    """Location of a feed delivered as Parquet, one file or a folder of files."""
     return f"{base.rstrip('/')}/{feed}.parquet"
 
 
+def csv_folder(spark: SparkSession, base: str, feed: str) -> str | None:
+    """Folder of a feed delivered as CSV files, ``<base>/<feed>/``, if there is one."""
+    path = f"{base.rstrip('/')}/{feed}"
+    return path if path_exists(spark, path) else None
+
+
 class FeedLayoutError(ValueError):
     """A delivered file does not have the feed's columns in the feed's order."""
 
@@ -167,16 +176,22 @@ def read_feed(spark: SparkSession, path: str, feed: str, fmt: str | None = None)
     if fmt == "csv":
         return (spark.read.format("csv").option("header", "true").option("enforceSchema", "false")
                 .option("mode", "FAILFAST").schema(schema).load(path))
-    found = spark.read.format(fmt).load(path).schema
-    if [(f.name, f.dataType) for f in found.fields] != [(f.name, f.dataType) for f in schema.fields]:
-        raise FeedLayoutError(
-            f"feed {feed!r} at {path}: expected columns {schema.simpleString()}, found {found.simpleString()}"
-        )
+    # Spark infers a folder's schema from one file, so each file's own is looked at.
+    for file in spark.read.format(fmt).load(path).inputFiles():
+        found = spark.read.format(fmt).load(unquote(file)).schema
+        if [(f.name, f.dataType) for f in found.fields] != [(f.name, f.dataType) for f in schema.fields]:
+            raise FeedLayoutError(
+                f"feed {feed!r} at {file}: expected columns {schema.simpleString()}, found {found.simpleString()}"
+            )
     return spark.read.format(fmt).schema(schema).load(path)
 
 
 def load_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one feed table below ``base`` with its explicit schema."""
+    """Read one feed table below ``base`` with its explicit schema, from a folder
+    of CSV files where there is one and from Parquet otherwise."""
+    folder = csv_folder(spark, base, name)
+    if folder:
+        return read_feed(spark, folder, name, fmt="csv")
     if name in FEED_SCHEMAS:
         return read_feed(spark, feed_path(base, name), name)
     return spark.read.parquet(feed_path(base, name))

@@ -15,11 +15,13 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from plumewatch.session import file_system, path_exists
 from plumewatch.sources.feeds import KeyRule
 
 PUBLISHED_MARKER = "_PUBLISHED"
@@ -45,42 +47,28 @@ class Published:
     metrics: dict = field(default_factory=dict)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def _touch(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     fs.create(p, True).close()
 
 
 def _delete_own(spark: SparkSession, path: str) -> None:
     """Remove a version folder that this same publish call created."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 
 
+def published_versions(spark: SparkSession, root: str, name: str) -> Iterator[str]:
+    """Paths of a table's published versions, the latest first."""
+    fs, p = file_system(spark, f"{root}/{name}")
+    found = [s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+    return (v for v in sorted(found, reverse=True) if path_exists(spark, f"{v}/{PUBLISHED_MARKER}"))
+
+
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Path of the latest published version of a table, or None."""
-    fs, p = _fs(spark, f"{root}/{name}")
-    if not fs.exists(p):
-        return None
-    versions = sorted(
-        (s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()),
-        reverse=True,
-    )
-    for v in versions:
-        if path_exists(spark, f"{v}/{PUBLISHED_MARKER}"):
-            return v
-    return None
+    return next(published_versions(spark, root, name), None)
 
 
 def _register(spark: SparkSession, name: str, path: str, layer: str, comment: str,
@@ -126,7 +114,7 @@ def publish(
     With a ``rule``, rows breaking it are counted while the version is
     written; any violation discards the new version and raises
     ``KeyGateError`` naming the rule, so the previous version stays current.
-    ``tag`` is recorded in the version's folder name (see ``current_tag``).
+    ``tag`` is recorded in the version's folder name (see ``published_tags``).
     ``observe`` maps names to aggregate columns computed in the same pass; their
     values are returned and recorded as table properties ``metric.<name>``.
     """
@@ -157,10 +145,9 @@ def publish(
     return Published(name, version, int(stats["rows"]), {k[len("metric."):]: v for k, v in extra.items()})
 
 
-def current_tag(spark: SparkSession, root: str, name: str) -> str | None:
-    """The ``tag`` given when the current version was published, or None."""
-    path = current_version(spark, root, name)
-    return None if path is None else path.rstrip("/").rsplit("/", 1)[1].split("-", 1)[1]
+def published_tags(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The ``tag`` of each published version, the latest first."""
+    return [path.rstrip("/").rsplit("/", 1)[1].split("-", 1)[1] for path in published_versions(spark, root, name)]
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:

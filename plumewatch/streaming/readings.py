@@ -63,50 +63,36 @@ def stream_ingest_readings(spark: SparkSession, base: str) -> DataFrame:
     return ingest_stream(spark, stream_source(base), _work(spark, "ingest", base))
 
 
-def hourly_windows(stream: DataFrame, lateness_hours: int = 2) -> DataFrame:
-    """Tumbling UTC-hour methane windows per asset; a row counts only when it
-    arrives at most ``lateness_hours`` after its window closes.
-
-    The arrival rule is applied to each row's received time, so the result
-    does not depend on how files are cut into micro-batches; the event-time
-    watermark then closes windows and drops their state.
-    """
-    rows = (stream.where(F.col("asset_id").isNotNull() & F.col("timestamp").isNotNull())
-            .withWatermark("timestamp", f"{lateness_hours + 22} hours"))
-    on_time = rows.withColumn("_w", F.window("timestamp", "1 hour")).where(
-        F.col("received_ts") <= F.col("_w.end") + F.expr(f"INTERVAL {lateness_hours} HOURS"))
-    return (on_time.groupBy("asset_id", "_w").agg(F.count(F.lit(1)).alias("readings"),
-                                                  F.avg("methane_level").alias("avg_methane_level"))
-            .select("asset_id", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
-                    "readings", "avg_methane_level"))
+def hourly_sums(rows: DataFrame, lateness_hours: int = 2) -> DataFrame:
+    """Sums of each asset's UTC-hour windows over the rows that arrived in time,
+    at most ``lateness_hours`` after the window closed."""
+    return (
+        rows.where(F.col("asset_id").isNotNull() & F.col("timestamp").isNotNull())
+        .withColumn("window_start", F.date_trunc("hour", "timestamp"))
+        .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
+        .where(F.col("received_ts") <= F.col("window_end") + F.expr(f"INTERVAL {lateness_hours} HOURS"))
+        .groupBy("asset_id", "window_start", "window_end")
+        .agg(F.count(F.lit(1)).alias("readings"), F.count("methane_level").alias("measured"), F.sum("methane_level").alias("methane"))
+    )
 
 
-WINDOW_DDL = "asset_id bigint, window_start timestamp, window_end timestamp, readings bigint, avg_methane_level double"
+SUMS_DDL = "asset_id bigint, window_start timestamp, window_end timestamp, readings bigint, measured bigint, methane double"
 
 
 def hourly_window_stream(spark: SparkSession, source: str, work: str) -> DataFrame:
-    """Maintain the hourly window table from the stream.
+    """Hourly windows of all rows streamed so far, one row each.
 
-    Each micro-batch yields the windows it changed (update mode); they replace
-    their previous versions in the table left by the batch before, and the
-    result lands as this batch's table.  Windows the watermark has closed are
-    final and their state is dropped.
+    Only the time a row was received decides whether it counts, so the order of
+    the files and the cut into micro-batches don't matter.  Every micro-batch
+    lands its own sums, and a window is put together from them when it is read;
+    it is final once arrivals have passed its end by the allowed lateness.
     """
-    def process(batch: DataFrame, batch_id: int) -> None:
-        prev_dir = _latest_batch(batch.sparkSession, work, before=batch_id)
-        merged = batch
-        if prev_dir is not None:
-            prev = batch.sparkSession.read.schema(WINDOW_DDL).parquet(prev_dir)
-            merged = prev.join(batch.select("asset_id", "window_start"), on=["asset_id", "window_start"],
-                               how="left_anti").unionByName(batch)
-        _write_batch(merged, work, batch_id)
-
-    agg = hourly_windows(feed_stream(spark, source))
-    _run(agg.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", f"{work}/checkpoint"))
-    latest_dir = _latest_batch(spark, work)
-    if latest_dir is None:
-        return spark.createDataFrame([], WINDOW_DDL)
-    return spark.read.schema(WINDOW_DDL).parquet(latest_dir)
+    _run(feed_stream(spark, source).writeStream.foreachBatch(lambda batch, batch_id: _write_batch(hourly_sums(batch), work, batch_id))
+         .option("checkpointLocation", f"{work}/checkpoint"))
+    return (
+        _committed(spark, work, SUMS_DDL).groupBy("asset_id", "window_start", "window_end")
+        .agg(F.sum("readings").alias("readings"), F.try_divide(F.sum("methane"), F.sum("measured")).alias("avg_methane_level"))
+    )
 
 
 def stream_hourly_asset_window(spark: SparkSession, base: str) -> DataFrame:
@@ -150,8 +136,8 @@ def _latest_batch(spark: SparkSession, work: str, before: int | None = None) ->
     return done[-1] if done else None
 
 
-def _committed(spark: SparkSession, work: str, schema: str) -> DataFrame:
-    paths = _completed_batches(spark, work)
+def _committed(spark: SparkSession, work: str, schema: str, before: int | None = None) -> DataFrame:
+    paths = _completed_batches(spark, work, before)
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
@@ -172,7 +158,8 @@ def dedup_stream(spark: SparkSession, source: str, work: str, retention_days: in
         horizon = first.agg(F.min("received_ts")).collect()[0][0]
         if horizon is None:
             return
-        seen = _committed(batch.sparkSession, work, ddl).where(
+        # A replayed batch must not take its own earlier output for seen rows.
+        seen = _committed(batch.sparkSession, work, ddl, before=batch_id).where(
             F.col("received_ts") >= F.lit(horizon) - F.expr(f"INTERVAL {retention_days} DAYS")).select("emission_id")
         _write_batch(first.join(seen, on="emission_id", how="left_anti"), work, batch_id)
 

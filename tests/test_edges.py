@@ -12,7 +12,8 @@ from plumewatch.functions.scalar import percent_change, trend_label
 from plumewatch.operators.clean import MEASURES, clean_readings, conform, fill_trailing_mean
 from plumewatch.operators.enrich import DuplicateKeyError, lookup
 from plumewatch.operators.quality import SILVER_RULES, rule_report
-from plumewatch.operators.versions import snapshot_diff
+from plumewatch.operators.versions import latest_per_key, snapshot_diff
+from plumewatch.plans import bronze
 from plumewatch.plans.emissions import asset_trend_report, daily_asset_report, enriched_readings, monthly_site_report
 from plumewatch.sources.feeds import FEED_SCHEMAS, FeedLayoutError, KeyRule, read_feed
 from plumewatch.sources.publish import KeyGateError, ResetRefusedError, publish, read_published, reset
@@ -187,11 +188,17 @@ def test_key_gate_keeps_previous_table_and_reset_is_guarded(spark, tmp_path):
 
 
 def test_csv_header_order_is_checked(spark, tmp_path):
+    # made-up inspector exports
     folder = tmp_path / "inspectors"
     folder.mkdir()
-    (folder / "a.csv").write_text("inspector_id,inspector_name\n1,x\n")
+    rest = "employer_type,certificate_no,certified_from,certified_to,updated_ts\n"
+    (folder / "a.csv").write_text("inspector_id,inspector_name," + rest + "1,x,REGULATOR,c1,2025-01-01,,2025-01-01T00:00:00Z\n")
     assert read_feed(spark, str(folder) + "/*.csv", "inspectors", fmt="csv").count() == 1
-    (folder / "b.csv").write_text("inspector_name,inspector_id\ny,2\n")
+    assert bronze.ingest_inspectors(spark, str(tmp_path)).count() == 1
+    (folder / "c.csv").write_text("inspector_id,inspector_name," + rest + ",y,REGULATOR,c2,2025-01-01,,2025-01-01T00:00:00Z\n")
+    with pytest.raises(KeyGateError, match="valid_inspector_ids"):
+        bronze.ingest_inspectors(spark, str(tmp_path))
+    (folder / "b.csv").write_text("inspector_name,inspector_id," + rest + "y,2,REGULATOR,c2,2025-01-01,,2025-01-01T00:00:00Z\n")
     with pytest.raises(Exception):
         read_feed(spark, str(folder) + "/*.csv", "inspectors", fmt="csv").collect()
 
@@ -203,6 +210,29 @@ def test_parquet_layout_is_checked(spark, tmp_path):
         read_feed(spark, path, "inspectors")
 
 
+def test_every_parquet_file_of_a_feed_is_checked(spark, tmp_path):
+    # made-up sites: the second file has a renamed column
+    path = str(tmp_path / "site_info.parquet")
+    row = [(1, "s", "ONSHORE", "L", "B", "op", 0.0, 0.0)]
+    spark.createDataFrame(row, FEED_SCHEMAS["site_info"]).write.parquet(path)
+    assert read_feed(spark, path, "site_info").count() == 1
+    spark.createDataFrame(row, FEED_SCHEMAS["site_info"]).withColumnRenamed("site_name", "name").write.mode("append").parquet(path)
+    with pytest.raises(FeedLayoutError):
+        read_feed(spark, path, "site_info")
+
+
+def test_unused_columns_of_current_rows_are_not_read(spark, tmp_path):
+    path = str(tmp_path / "rows.parquet")
+    spark.createDataFrame([(1, 2, "a", 3.0)], "id long, seq long, text string, value double").write.parquet(path)
+    plan = latest_per_key(spark.read.parquet(path), ["id"], ["seq"]).select("id", "value")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<id:bigint,seq:bigint,value:double>" in plan
+
+
+def test_trend_of_a_missing_number_is_stable(spark):
+    df = spark.sql("SELECT double('NaN') AS nan, 5.0D AS five")
+    assert df.select(trend_label("five", "nan"), trend_label("nan", "five")).first()[:] == ("STABLE", "STABLE")
+
+
 def test_all_measures_null_keep_count(spark):
     df = readings(spark, [(1, 7, 0, None, "NORMAL"), (2, 7, 1, None, "NORMAL")])
     asset = spark.createDataFrame([], "asset_id bigint, asset_name string, asset_type string, operational_status string")

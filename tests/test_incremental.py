@@ -30,9 +30,26 @@ def _write_base(spark, folder):
 def test_every_batch_applied_incrementally_equals_one_pass(spark, tmp_path):
     base = str(tmp_path / "feeds")
     _write_base(spark, base)
-    got = incremental.incremental_daily_report(spark, base, replay_days=100)
+    got = incremental.incremental_daily_report(spark, base)
     want = emissions.daily_asset_report(emissions.enriched_view(spark, base))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     # a second run finds every batch committed and returns the same table
-    again = incremental.incremental_daily_report(spark, base, replay_days=100)
+    again = incremental.incremental_daily_report(spark, base)
     assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
+
+
+def test_late_part_of_a_day_and_null_ids_are_merged(spark, tmp_path):
+    base = str(tmp_path / "feeds")
+    _write_base(spark, base)
+    path = f"{base}/emission_readings.parquet"
+    first = incremental.incremental_daily_report(spark, base).count()
+    # made-up rows: the rest of a day that is merged already, one without an id on a day of its own
+    more = [(900, 1, 1, D0 + dt.timedelta(hours=1), 50.0), (None, 2, 1, D0 - dt.timedelta(days=3), 7.0)]
+    rows = [(i, a, s, ts, m, 400.0, 1.0, 20.0, 100.0, 5.0, "NORMAL", D0 + dt.timedelta(hours=23), "late.csv") for i, a, s, ts, m in more]
+    spark.createDataFrame(rows, FEED_SCHEMAS["emission_readings"]).write.mode("append").parquet(path)
+    got = incremental.incremental_daily_report(spark, base)
+    want = emissions.daily_asset_report(emissions.enriched_view(spark, base))
+    assert got.count() == first + 1
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    merged = incremental.readings_upsert_merge(spark, base)
+    assert merged.count() == spark.read.parquet(path).count()

@@ -95,6 +95,7 @@ INGESTS = {
     "ingest_emission_readings": bronze.ingest_emission_readings,
     "ingest_asset_info": bronze.ingest_asset_info,
     "ingest_site_info": bronze.ingest_site_info,
+    "ingest_inspectors": bronze.ingest_inspectors,
     "ingest_shift_schedule": bronze.ingest_shift_schedule,
     "ingest_daily_weather": bronze.ingest_daily_weather,
     "ingest_maintenance_record": bronze.ingest_maintenance_record,

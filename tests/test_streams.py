@@ -44,3 +44,20 @@ def test_csv_feed_stream_appends_each_file_once(spark, tmp_path):
     q.awaitTermination()
     out = spark.read.parquet(work + "/out")
     assert out.count() == 2 and out.where(F.col("methane_level").isNull()).count() == 1
+
+
+def test_file_order_and_replays_change_no_result(spark, sf_dirs, tmp_path):
+    from pyspark.sql import functions as F
+
+    rows = spark.read.parquet(f"{sf_dirs[0]}/emission_readings.parquet")
+    for name, df in {"one": rows.coalesce(1), "mixed": rows.repartition(3, F.xxhash64("source_file"))}.items():
+        df.write.parquet(str(tmp_path / name))
+    result = lambda job, name: job(spark, str(tmp_path / name), str(tmp_path / f"{job.__name__}-{name}"))
+    one, mixed = (result(streams.hourly_window_stream, name).drop("avg_methane_level") for name in ("one", "mixed"))
+    assert one.exceptAll(mixed).count() == 0 and mixed.exceptAll(one).count() == 0
+    ids = result(streams.dedup_stream, "mixed").count()
+    # A stop after the last batch landed and before it was committed makes Spark repeat it.
+    commits = sorted((tmp_path / "dedup_stream-mixed" / "checkpoint" / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    commits[-1].unlink()
+    commits[-1].with_name(f".{commits[-1].name}.crc").unlink()
+    assert result(streams.dedup_stream, "mixed").count() == ids

@@ -1,6 +1,11 @@
 """The full workload run reports what each dataset published."""
 
+import datetime as dt
+
 from plumewatch.plans import bronze, emissions, workload
+from plumewatch.sources.feeds import FEED_SCHEMAS
+
+D0 = dt.datetime(2025, 1, 1)
 
 
 def test_full_run_statuses_and_counts(spark, sf_dirs):
@@ -10,9 +15,7 @@ def test_full_run_statuses_and_counts(spark, sf_dirs):
     gates = {r.feed: r for r in bronze.bronze_key_gate_report(spark, base).collect()}
     for name, spec in bronze.BRONZE.items():
         row = run[name]
-        if spec.feed == "inspectors":
-            assert row.status == "failed" and row.row_count is None
-        elif spec.rule is not None and not gates[spec.feed].passed:
+        if spec.feed in gates and spec.rule is not None and not gates[spec.feed].passed:
             assert row.status == "failed" and row.row_count is None
         else:
             assert row.status == "published"
@@ -39,3 +42,12 @@ def test_quarantine_split_keeps_every_row(spark, sf_dirs):
     assert accepted.count() + quarantined.count() == raw.count()
     assert accepted.columns == raw.columns and quarantined.columns == raw.columns + ["reasons"]
     assert quarantined.where("reasons = ''").count() == 0
+
+
+def test_datasets_that_miss_no_table_are_published(spark, tmp_path):
+    # made-up delivery without the site list
+    row = (1, 1, 1, D0, 5.0, 400.0, 1.0, 20.0, 100.0, 5.0, "NORMAL", D0, "a.csv")
+    spark.createDataFrame([row], FEED_SCHEMAS["emission_readings"]).write.parquet(f"{tmp_path}/emission_readings.parquet")
+    run = {r.dataset: r.status for r in workload.run_emissions(spark, str(tmp_path), str(tmp_path / "tables"))}
+    assert run["silver_emission_readings"] == "published"
+    assert run["bronze_site_info"] == run["enriched_emission_readings"] == run["gold_daily_asset_emissions"] == "failed"
