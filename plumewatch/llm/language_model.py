@@ -70,7 +70,7 @@ def fit_tree(contexts: list[np.ndarray], counts: list[np.ndarray]) -> ByteModel:
     scores = [np.zeros((len(c), 256), np.float32) for c in counts]
     half = np.log(0.5)
     for level in range(8):
-        bits = lambda n: n.reshape(len(n), 1 << level, 2, -1).sum(axis=3)
+        bits = lambda n: n.reshape(len(n), 1 << level, 2, 128 >> level).sum(axis=3)
         own, other = [bits(c) for c in counts], [bits(r) for r in rest]
         chance = lambda n: (n + 0.5) / (n.sum(axis=2, keepdims=True) + 1)
         deeper = [log_sequence(n[..., 0], n[..., 1]) for n in other]
@@ -88,7 +88,7 @@ def fit_tree(contexts: list[np.ndarray], counts: list[np.ndarray]) -> ByteModel:
             mine = before + left * weight[d] * chance(own[d])
             left = left * (1 - weight[d])
             final = np.log10(mine + left * chance(other[d]))
-            scores[d] += np.repeat(final.reshape(len(final), -1), 256 >> (level + 1), axis=1)
+            scores[d] += np.repeat(final.reshape(len(final), 2 << level), 256 >> (level + 1), axis=1)
             before = mine
     return ByteModel(contexts, np.concatenate(scores))
 
