@@ -16,7 +16,7 @@ import duckdb
 TABLES = [
     "emission_readings", "asset", "site_info", "alert_history", "maintenance_record", "calibration_records",
     "asset_config_changes", "valve_compliance_changes", "gas_production", "daily_weather", "shift_schedule",
-    "compliance_regulations",
+    "compliance_regulations", "inspectors",
 ]
 
 
