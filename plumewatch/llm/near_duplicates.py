@@ -15,78 +15,61 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumewatch.llm.components import connected_components
-from plumewatch.llm.text import WordHashes, mix, read_table, shingles, texts
+from plumewatch.llm.text import STEP, WordHashes, mix, read_table, shingles, texts
 from plumewatch.session import shared_dir
 
 #: Similar means 100 * shared >= 75 * (a + b - shared), that is 7 * shared >= 3 * (a + b).
 SHARED, SIZES = 7, 3
 SIMILAR = 0.75
 BANDS, BAND_ROWS = 42, 3
-STARTS = (np.arange(BANDS * BAND_ROWS, dtype=np.uint64)) * np.uint64((1 << 64) // (BANDS * BAND_ROWS))
-LARGE = BANDS * BAND_ROWS
+SCATTER = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64) * STEP) | np.uint64(1)
 CELL_SETS = 64
 LARGE_GROUP = 50
-SIGNED = "doc_id long, n_shingles long, set_id long, bands array<long>, small array<long>"
+CROWD_BLOCK = 256
+#: What a set does in its cell: others look for it, it looks for others, or both.
+FOUND, SEEKS, BOTH = 0, 1, 2
+SIGNED = "doc_id long, n_shingles long, set_id long, bands array<long>"
 BLOCK = 64
 
 
 def bands(found: np.ndarray) -> np.ndarray:
-    """Keys of a large set, of which two similar sets share at least one.
+    """Keys of a set, of which two similar sets share at least one.
 
-    Each band joins three min-hashes, the first shingles after three places in
-    the hash order.  Sets of similarity 0.75 agree in none of the 42 bands with a
-    chance of 1e-10.
+    Each band joins three min-hashes.  Sets of similarity 0.75 agree in none of
+    the 42 bands with a chance of 1e-10.
     """
-    if len(found) < LARGE:
-        return found[:0]
-    firsts = found[np.searchsorted(found, STARTS) % len(found)].reshape(BANDS, BAND_ROWS)
+    if not len(found):
+        return found
+    lowest = np.full(len(SCATTER), ~np.uint64(0))
+    for start in range(0, len(found), 512):
+        np.minimum(lowest, (found[start : start + 512, None] * SCATTER).min(axis=0), out=lowest)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in firsts.T:
-        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + column)
+    for column in lowest.reshape(BANDS, BAND_ROWS).T:
+        keys = mix(keys * STEP + column)
     return keys
 
 
-def prefixes(sets: DataFrame) -> DataFrame:
-    """Keys of small sets, of which two similar sets always share one: (set_id, size, key).
-
-    With shingles ordered from rare to common, a set's first quarter and one more
-    meets that of any similar set.  Passages that many documents share come last
-    and so bring no strangers together.
-    """
-    shingle = sets.select("set_id", "size", F.explode("small").alias("key"))
-    order = Window.partitionBy("set_id").orderBy("count", "key")
-    return (
-        shingle.join(shingle.groupBy("key").count(), "key").withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= F.col("size") - F.ceil(SIMILAR * F.col("size")) + 1).select("set_id", "size", "key")
-    )
-
-
 def lists(arrays: list[np.ndarray]) -> pa.Array:
     offsets = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.uint64), *arrays]).astype(np.int64)))
 
 
+def name_of(found: np.ndarray) -> int:
+    """Signed 64-bit name of a set, the same for equal sets."""
+    return int(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).astype(np.int64))
+
+
 def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     words = WordHashes()
     for batch in batches:
-        sizes, sets, keys, small = [], [], [], []
-        for text in texts(batch):
-            found = np.unique(shingles(words.of(text.lower().split())))
-            sizes.append(len(found))
-            sets.append(xxhash.xxh3_64_intdigest(found.tobytes()))
-            keys.append(bands(found))
-            # A set can be similar to one below LARGE up to this size.
-            small.append(found if SIMILAR * len(found) < LARGE else found[:0])
+        found = [np.unique(shingles(words.of(text.lower().split()))) for text in texts(batch)]
         yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(np.array(sets, np.uint64).astype(np.int64)),
-                lists(keys), lists(small),
-            ],
-            ["doc_id", "n_shingles", "set_id", "bands", "small"],
+            [batch.column("doc_id"), pa.array(map(len, found), pa.int64()), pa.array(map(name_of, found), pa.int64()), lists([bands(x) for x in found])],
+            ["doc_id", "n_shingles", "set_id", "bands"],
         )
 
 
@@ -148,77 +131,114 @@ class PrefixTree:
                 stack += [(child, shared) for child in node.children.values()]
 
 
-def join_cell(sets: list[tuple[int, np.ndarray]]) -> Iterator[tuple[int, int]]:
-    """Links that connect all similar sets of a cell, without those between sets already connected."""
-    tree, parent = PrefixTree(), {}
+def join_cell(sets: Iterator[tuple[int, int, int, np.ndarray]]) -> Iterator[tuple[int, int]]:
+    """Links that connect all similar sets of a cell, without those between sets already connected.
+
+    Takes (role, name, component, shingles), sets that are only to be found first.
+    """
+    tree, parent, seen = PrefixTree(), {}, set()
 
     def root(name: int) -> int:
         while parent[name] != name:
             parent[name] = name = parent[parent[name]]
         return name
 
-    for name, found in sets:
-        if name in parent or not len(found):
+    for role, name, component, found in sets:
+        if name in seen:
             continue
-        parent[name] = name
-        for other in tree.similar(found, lambda other: root(other) == root(name)):
-            if root(other) != root(name):
-                parent[root(other)] = root(name)
-                yield name, other
-        tree.add(found, name)
+        seen.add(name)
+        parent.setdefault(component, component)
+        parent.setdefault(name, component)
+        if role != FOUND:
+            for other in tree.similar(found, lambda other: root(other) == root(name)):
+                if root(other) != root(name):
+                    parent[root(other)] = root(name)
+                    yield name, other
+        if role != SEEKS:
+            tree.add(found, name)
 
 
 def join_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links within each run of rows of one cell."""
     words = WordHashes()
 
-    def rows() -> Iterator[tuple[tuple[int, int], int, np.ndarray]]:
+    def rows() -> Iterator[tuple[tuple[int, int], int, int, int, np.ndarray]]:
         for batch in batches:
-            cells, parts, names = (batch.column(c).to_pylist() for c in ("cell", "part", "set_id"))
-            for cell, part, name, text in zip(cells, parts, names, texts(batch)):
-                yield (cell, part), name, np.unique(shingles(words.of(text.lower().split())))
+            columns = (batch.column(c).to_pylist() for c in ("cell", "part", "role", "set_id", "component"))
+            for cell, part, role, name, component, text in zip(*columns, texts(batch)):
+                found = np.unique(shingles(words.of(text.lower().split())))
+                # Where a doc_id repeats, only one of its texts may be meant.
+                if name_of(found) == name:
+                    yield (cell, part), role, name, component, found
 
     for _, cell in groupby(rows(), key=lambda row: row[0]):
-        links = list(join_cell([(name, found) for _, name, found in cell]))
+        links = list(join_cell(row[1:] for row in cell))
         if links:
             yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*links)], ["a", "b"])
 
 
-def verified_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Links among the sets that `pairs` (set_id, centre) brings together.
+def verified_links(docs: DataFrame, sets: DataFrame, placed: DataFrame) -> DataFrame:
+    """Links among the sets placed in the same part of a cell: (cell, part, role, set_id, component)."""
+    placed = placed.join(sets.select("set_id", F.col("first_doc").alias("doc_id")), "set_id")
+    return (
+        docs.select("doc_id", "text").join(placed, "doc_id").repartition("cell", "part")
+        .sortWithinPartitions("cell", "part", "role", "set_id").mapInArrow(join_cells, "a long, b long")
+    )
 
-    Sets of one centre share cells of about CELL_SETS, each with the centre in it.
-    """
-    parts = pairs.groupBy("centre").agg(F.ceil(F.count("*") / CELL_SETS).alias("parts"))
-    members = pairs.join(parts, "centre").select(
-        "set_id", F.col("centre").alias("cell"), F.pmod(F.xxhash64("set_id"), F.col("parts")).alias("part")
+
+def around_centres(pairs: DataFrame, centre_role: int, role: int) -> DataFrame:
+    """Cells of about CELL_SETS sets for `pairs` (set_id, component, centre, centre_component), the centre in each."""
+    parts = pairs.groupBy("centre", "centre_component").agg(F.ceil(F.count("*") / CELL_SETS).alias("parts"))
+    members = pairs.join(parts.select("centre", "parts"), "centre").select(
+        F.col("centre").alias("cell"), F.pmod(F.xxhash64("set_id"), F.col("parts")).alias("part"), F.lit(role).alias("role"), "set_id", "component"
+    )
+    centres = parts.select(
+        F.col("centre").alias("cell"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+        F.lit(centre_role).alias("role"), F.col("centre").alias("set_id"), F.col("centre_component").alias("component"),
     )
-    centres = parts.select(F.col("centre").alias("set_id"), F.col("centre").alias("cell"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    placed = members.unionAll(centres).join(sets.select("set_id", F.col("first_doc").alias("doc_id")), "set_id")
+    return members.unionAll(centres)
+
+
+def across_crowds(crowded: DataFrame) -> DataFrame:
+    """Cells in which all sets that crowded keys connect meet: `crowded` is (key, set_id, component).
+
+    A crowd is cut into blocks, and each two blocks share a cell, so that a text
+    travels once for each block and not once for each other set.
+    """
+    crowds = connected_components(crowded.select(F.col("key").alias("a"), F.col("set_id").alias("b"))).withColumnRenamed("component", "crowd")
+    members = crowded.select("set_id", "component").distinct().join(crowds.withColumnRenamed("node", "set_id"), "set_id")
+    blocks = members.groupBy("crowd").agg(F.ceil(F.count("*") / CROWD_BLOCK).alias("blocks"))
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
     return (
-        docs.select("doc_id", "text").join(placed, "doc_id").repartition("cell", "part")
-        .sortWithinPartitions("cell", "part", "set_id").mapInArrow(join_cells, "a long, b long")
+        members.join(blocks, "crowd").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(
+            F.col("crowd").alias("cell"), (F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).alias("part"),
+            F.when(F.col("own") == F.col("other"), BOTH).when(F.col("own") < F.col("other"), FOUND).otherwise(SEEKS).alias("role"), "set_id", "component",
+        )
     )
 
 
+def split_keys(placed: DataFrame) -> DataFrame:
+    """Rows (key, set_id, component, ...) of keys whose sets are not all connected, with the number of `sets`."""
+    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("sets")).where("low != high")
+    return placed.join(split.select("key", "sets"), "key")
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Groups of similar documents: (doc_id, n_shingles, component_id).
 
     Equal sets are joined as one.  The others first meet the set with which they
-    share most keys; what that connects is not compared again.  Then all pairs
-    that share a key and are still apart are compared.  component_id is the
-    smallest doc_id that links lead to.  Documents without words stand alone.
+    share most keys; what that connects is not compared again.  Then all sets
+    that share a key and are still apart are compared, pair by pair where few
+    share the key and block by block in a crowd.  component_id is the smallest
+    doc_id that links lead to.  Documents without words stand alone.
     """
     shared_dir(docs.sparkSession)
     signed = docs.select("doc_id", "text").mapInArrow(sign, SIGNED).checkpoint()
-    firsts = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"))
-    sets = signed.join(firsts, "set_id").where("doc_id = first_doc").dropDuplicates(["set_id"]).withColumnRenamed("n_shingles", "size").checkpoint()
+    sets = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")).checkpoint()
     # A band together with the next one splits groups that are too large for pairs.
     next_band = F.get("bands", (F.col("pos") + 1) % BANDS)
-    keyed = (
-        sets.select("set_id", "size", "bands", F.posexplode("bands").alias("pos", "key"))
-        .select("set_id", "size", "key", F.xxhash64("key", next_band).alias("finer")).unionAll(prefixes(sets).withColumn("finer", F.col("key")))
-    )
+    keyed = sets.select("set_id", "size", "bands", F.posexplode("bands").alias("pos", "key")).select("set_id", "size", "key", F.xxhash64("key", next_band).alias("finer"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
     meeting = keyed.join(shared, "key").checkpoint()
     # The original of many altered copies shares more keys than any copy does.
@@ -226,26 +246,26 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     centres = popular.groupBy("key").agg(F.max(F.struct("met", "set_id")).alias("top")).select("key", F.col("top.set_id").alias("centre"))
     closest = (
         meeting.join(centres, "key").where("set_id != centre").groupBy("set_id", "centre").count()
-        .groupBy("set_id").agg(F.max(F.struct("count", "centre")).alias("best")).select("set_id", "best.centre")
+        .groupBy("set_id").agg(F.max(F.struct("count", "centre")).alias("best"))
+        .select("set_id", F.col("set_id").alias("component"), "best.centre", F.col("best.centre").alias("centre_component"))
     )
-    links = verified_links(docs, sets, closest).checkpoint()
+    links = verified_links(docs, sets, around_centres(closest, BOTH, BOTH)).checkpoint()
     joined = connected_components(links)
 
     # What shares a key but is still apart.
-    placed = meeting.drop("sets").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select("key", "finer", "set_id", "size", F.coalesce("component", "set_id").alias("component"))
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("sets")).where("low != high")
-    apart = placed.join(split, "key").select(F.when(F.col("sets") > LARGE_GROUP, F.col("finer")).otherwise(F.col("key")).alias("key"), "set_id", "size", "component")
-    a, b = apart.alias("a"), apart.alias("b")
-    low, high = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
-    meets = (
+    placed = meeting.drop("sets").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    apart = split_keys(placed).checkpoint()
+    finer = split_keys(apart.where(F.col("sets") > LARGE_GROUP).drop("sets").withColumn("key", F.col("finer")))
+    few = apart.where(F.col("sets") <= LARGE_GROUP).unionByName(finer.where(F.col("sets") <= LARGE_GROUP))
+    a, b = few.alias("a"), few.alias("b")
+    pairs = (
         a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.component") != F.col("b.component")))
-        .where(low >= SIMILAR * high).groupBy(F.col("b.set_id").alias("set_id"), F.col("a.set_id").alias("centre"))
-        .agg(F.count("*").alias("keys"), F.first(low).alias("low"), F.first(high).alias("high"))
+        .where(F.least("a.size", "b.size") >= SIMILAR * F.greatest("a.size", "b.size"))
+        .select("b.set_id", "b.component", F.col("a.set_id").alias("centre"), F.col("a.component").alias("centre_component")).distinct().checkpoint()
     )
-    # Small sets share at most the keys counted here and all that follows the longer prefix.
-    enough = SHARED * (F.col("keys") + F.ceil(SIMILAR * F.col("high")) - 1) >= SIZES * (F.col("low") + F.col("high"))
-    pairs = meets.where((F.col("low") >= LARGE) | enough).select("set_id", "centre").checkpoint()
-    joined = connected_components(links.unionAll(verified_links(docs, sets, pairs)))
+    crowded = finer.where(F.col("sets") > LARGE_GROUP).select("key", "set_id", "component").checkpoint()
+    cells = around_centres(pairs, FOUND, SEEKS).unionByName(across_crowds(crowded))
+    joined = connected_components(links.unionAll(verified_links(docs, sets, cells)))
 
     members = signed.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component"))
     firsts = members.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("first"))
