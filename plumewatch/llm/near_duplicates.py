@@ -132,11 +132,11 @@ class PrefixTree:
 
 
 def join_cell(sets: Iterator[tuple[int, int, int, np.ndarray]]) -> Iterator[tuple[int, int]]:
-    """Links that connect all similar sets of a cell, without those between sets already connected.
+    """Links from the components that meet in a cell to the smallest one they are connected with.
 
     Takes (role, name, component, shingles), sets that are only to be found first.
     """
-    tree, parent, seen = PrefixTree(), {}, set()
+    tree, parent, seen, components = PrefixTree(), {}, set(), set()
 
     def root(name: int) -> int:
         while parent[name] != name:
@@ -147,15 +147,16 @@ def join_cell(sets: Iterator[tuple[int, int, int, np.ndarray]]) -> Iterator[tupl
         if name in seen:
             continue
         seen.add(name)
+        components.add(component)
         parent.setdefault(component, component)
         parent.setdefault(name, component)
         if role != FOUND:
             for other in tree.similar(found, lambda other: root(other) == root(name)):
-                if root(other) != root(name):
-                    parent[root(other)] = root(name)
-                    yield name, other
+                low, high = sorted((root(name), root(other)))
+                parent[high] = low
         if role != SEEKS:
             tree.add(found, name)
+    yield from ((component, root(component)) for component in components if root(component) != component)
 
 
 def join_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,7 +250,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         .groupBy("set_id").agg(F.max(F.struct("count", "centre")).alias("best"))
         .select("set_id", F.col("set_id").alias("component"), "best.centre", F.col("best.centre").alias("centre_component"))
     )
-    links = verified_links(docs, sets, around_centres(closest, BOTH, BOTH)).checkpoint()
+    links = verified_links(docs, sets, around_centres(closest, BOTH, BOTH))
     joined = connected_components(links)
 
     # What shares a key but is still apart.
@@ -265,7 +266,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     )
     crowded = finer.where(F.col("sets") > LARGE_GROUP).select("key", "set_id", "component").checkpoint()
     cells = around_centres(pairs, FOUND, SEEKS).unionByName(across_crowds(crowded))
-    joined = connected_components(links.unionAll(verified_links(docs, sets, cells)))
+    joined = connected_components(joined.toDF("a", "b").unionAll(verified_links(docs, sets, cells)))
 
     members = signed.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component"))
     firsts = members.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("first"))
