@@ -12,7 +12,8 @@ from plumewatch.functions.scalar import MILES_TO_KM, day_start, hour_start, mile
 from plumewatch.operators.asof import asof_latest
 from plumewatch.operators.enrich import sized_broadcast
 from plumewatch.operators.intervals import intervals_by_bucket, merge_intervals, split_by_period
-from plumewatch.operators.stats import pearson
+from plumewatch.operators.series import partial_sums
+from plumewatch.operators.stats import exact_percentiles, pearson
 from plumewatch.operators.versions import latest_per_key
 from plumewatch.plans.current import current_assets, current_readings, latest_production, latest_weather
 from plumewatch.session import use_utc
@@ -198,11 +199,12 @@ def response_times(alerts: DataFrame) -> DataFrame:
     a = _distinct_alerts(alerts).where(F.col("asset_id").isNotNull())
     ack = F.when(F.col("acknowledged_ts") >= F.col("alert_ts"), _seconds_between("alert_ts", "acknowledged_ts"))
     clear = F.when(F.col("cleared_ts") >= F.col("alert_ts"), _seconds_between("alert_ts", "cleared_ts"))
+    delays = a.select("asset_id", ack.alias("delay")).where(F.col("delay").isNotNull())
+    percentiles = exact_percentiles(delays, "asset_id", "delay", [0.5, 0.9], ["median_ack_seconds", "p90_ack_seconds"])
     return a.groupBy("asset_id").agg(
-        F.count(F.lit(1)).alias("alerts"), F.count(ack).alias("acknowledged"),
-        F.percentile(ack, [0.5, 0.9]).alias("_p"), F.avg(clear).alias("mean_clear_seconds"),
-    ).select("asset_id", "alerts", "acknowledged", F.col("_p")[0].alias("median_ack_seconds"),
-             F.col("_p")[1].alias("p90_ack_seconds"), "mean_clear_seconds")
+        F.count(F.lit(1)).alias("alerts"), F.count(ack).alias("acknowledged"), F.avg(clear).alias("mean_clear_seconds"),
+    ).join(percentiles, "asset_id", "left").select(
+        "asset_id", "alerts", "acknowledged", "median_ack_seconds", "p90_ack_seconds", "mean_clear_seconds")
 
 
 def alert_response_times(spark: SparkSession, base: str) -> DataFrame:
@@ -335,16 +337,20 @@ GAS_COLUMNS = {"METHANE": "methane_level", "CO2": "co2_level", "NOX": "nox_level
 
 
 def period_means(current: DataFrame) -> DataFrame:
-    """Mean of each gas per asset and UTC hour (HOURLY) or day (DAILY)."""
+    """Mean of each gas per asset and UTC hour (HOURLY) or day (DAILY).
+
+    Readings are summed up to asset hours, hours to days, and only the sums are
+    spread into one row per gas.
+    """
     rows = current.where(F.col("asset_id").isNotNull() & F.col("timestamp").isNotNull())
-    gases = F.array(*[F.struct(F.lit(g).alias("gas"), F.col(c).alias("v")) for g, c in GAS_COLUMNS.items()])
-    longf = rows.select("asset_id", "timestamp", F.explode(gases).alias("_g")).select(
-        "asset_id", "timestamp", "_g.gas", "_g.v")
-    hourly = longf.groupBy("asset_id", "gas", hour_start("timestamp").alias("period_start")).agg(
-        F.avg("v").alias("mean_value")).withColumn("averaging_period", F.lit("HOURLY"))
-    daily = longf.groupBy("asset_id", "gas", day_start("timestamp").alias("period_start")).agg(
-        F.avg("v").alias("mean_value")).withColumn("averaging_period", F.lit("DAILY"))
-    return hourly.unionByName(daily)
+    hours = partial_sums(rows, ["asset_id", hour_start("timestamp").alias("period_start")], list(GAS_COLUMNS.values()))
+    sums = [f"_{part}_{c}" for c in GAS_COLUMNS.values() for part in "sc"]
+    days = hours.groupBy("asset_id", day_start("period_start").alias("period_start")).agg(*[F.sum(s).alias(s) for s in sums])
+    both = hours.select("asset_id", "period_start", *sums, F.lit("HOURLY").alias("averaging_period")).unionByName(
+        days.withColumn("averaging_period", F.lit("DAILY")))
+    means = F.array(*[F.struct(F.lit(g).alias("gas"), F.try_divide(f"_s_{c}", f"_c_{c}").alias("mean_value"))
+                      for g, c in GAS_COLUMNS.items()])
+    return both.select("asset_id", "period_start", "averaging_period", F.inline(means))
 
 
 def applicable_periods(current: DataFrame, regulations: DataFrame) -> DataFrame:

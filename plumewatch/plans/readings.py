@@ -10,6 +10,7 @@ from plumewatch.functions.scalar import day_start, hour_start, month_first_day,
 from plumewatch.operators.enrich import sized_broadcast
 from plumewatch.operators.hot import HOT_SERIES_ROWS, by_size
 from plumewatch.operators.sequence import islands, previous_values
+from plumewatch.operators.series import partial_sums
 from plumewatch.operators.stats import exact_percentiles, pearson
 from plumewatch.plans.current import current_assets, current_readings
 from plumewatch.session import use_utc
@@ -293,13 +294,18 @@ def status_pivot_daily(spark: SparkSession, base: str) -> DataFrame:
 
 
 def location_rollup(current: DataFrame, site: DataFrame) -> DataFrame:
-    """Monthly readings and mean methane by location and site type with subtotals."""
+    """Monthly readings and mean methane by location and site type with subtotals.
+
+    Readings are summed per site and month first, so that only those sums are
+    repeated for the subtotals.
+    """
     sites = site.select("site_id", "location", "site_type")
-    rows = (current.where(F.col("timestamp").isNotNull()).join(sized_broadcast(sites), on="site_id", how="left")
-            .withColumn("month", month_first_day("timestamp")))
-    rolled = rows.rollup("month", "location", "site_type").agg(
+    months = partial_sums(current.where(F.col("timestamp").isNotNull()),
+                          ["site_id", month_first_day("timestamp").alias("month")], ["methane_level"])
+    rolled = months.join(sized_broadcast(sites), on="site_id", how="left").rollup("month", "location", "site_type").agg(
         (F.grouping("month") + F.grouping("location") + F.grouping("site_type")).cast("int").alias("grouping_level"),
-        F.count(F.lit(1)).alias("readings"), F.avg("methane_level").alias("avg_methane_level"))
+        F.sum("_n").alias("readings"),
+        F.try_divide(F.sum("_s_methane_level"), F.sum("_c_methane_level")).alias("avg_methane_level"))
     return rolled.select("month", "location", "site_type", "grouping_level", "readings", "avg_methane_level")
 
 
