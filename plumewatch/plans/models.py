@@ -39,6 +39,7 @@ def asset_features(current: DataFrame, columns=FEATURES) -> DataFrame:
              .agg(*[F.avg(c).alias(c) for c in columns]))
     for c in columns:
         means = means.where(F.col(c).isNotNull())
+    means = _cut_lineage(means)
     stats = means.agg(*[x for c in columns for x in (F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}"))]) \
         .collect()[0]
     return means.select("asset_id", *[F.try_divide(F.col(c) - F.lit(stats[f"m_{c}"]), F.lit(stats[f"s_{c}"])).alias(c)
@@ -141,7 +142,7 @@ def anomaly_scores(current: DataFrame, columns=SCORED) -> DataFrame:
     finite = {c: F.when(~F.isnan(c), F.col(c)) for c in columns}
     stats = rows.groupBy("asset_id").agg(
         *[x for c in columns for x in (F.avg(finite[c]).alias(f"_m_{c}"), F.stddev_pop(finite[c]).alias(f"_s_{c}"))])
-    joined = rows.join(sized_broadcast(stats), on="asset_id", how="left")
+    joined = rows.join(sized_broadcast(_cut_lineage(stats)), on="asset_id", how="left")
     z = {c: F.when(F.col(f"_s_{c}") > 0, F.try_divide(finite[c] - F.col(f"_m_{c}"), F.col(f"_s_{c}")))
          for c in columns}
     zs = F.array(*[F.struct(F.lit(c).alias("measure"), F.abs(z[c]).alias("z")) for c in columns])
