@@ -32,6 +32,8 @@ LARGE_GROUP = 50
 CROWD_BLOCK = 256
 #: What a set does in its cell: others look for it, it looks for others, or both.
 FOUND, SEEKS, BOTH = 0, 1, 2
+#: What a cell is named after: the centre of its pairs, or a crowd.  Both can be the same set.
+CENTRE, CROWD = 0, 1
 SIGNED = "doc_id long, n_shingles long, set_id long, bands array<long>"
 BLOCK = 64
 
@@ -163,14 +165,14 @@ def join_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links within each run of rows of one cell."""
     words = WordHashes()
 
-    def rows() -> Iterator[tuple[tuple[int, int], int, int, int, np.ndarray]]:
+    def rows() -> Iterator[tuple[tuple[int, int, int], int, int, int, np.ndarray]]:
         for batch in batches:
-            columns = (batch.column(c).to_pylist() for c in ("cell", "part", "role", "set_id", "component"))
-            for cell, part, role, name, component, text in zip(*columns, texts(batch)):
+            columns = (batch.column(c).to_pylist() for c in ("kind", "cell", "part", "role", "set_id", "component"))
+            for kind, cell, part, role, name, component, text in zip(*columns, texts(batch)):
                 found = np.unique(shingles(words.of(text.lower().split())))
                 # Where a doc_id repeats, only one of its texts may be meant.
                 if name_of(found) == name:
-                    yield (cell, part), role, name, component, found
+                    yield (kind, cell, part), role, name, component, found
 
     for _, cell in groupby(rows(), key=lambda row: row[0]):
         links = list(join_cell(row[1:] for row in cell))
@@ -179,11 +181,11 @@ def join_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def verified_links(docs: DataFrame, sets: DataFrame, placed: DataFrame) -> DataFrame:
-    """Links among the sets placed in the same part of a cell: (cell, part, role, set_id, component)."""
+    """Links among the sets placed in the same part of a cell: (kind, cell, part, role, set_id, component)."""
     placed = placed.join(sets.select("set_id", F.col("first_doc").alias("doc_id")), "set_id")
     return (
-        docs.select("doc_id", "text").join(placed, "doc_id").repartition("cell", "part")
-        .sortWithinPartitions("cell", "part", "role", "set_id").mapInArrow(join_cells, "a long, b long")
+        docs.select("doc_id", "text").join(placed, "doc_id").repartition("kind", "cell", "part")
+        .sortWithinPartitions("kind", "cell", "part", "role", "set_id").mapInArrow(join_cells, "a long, b long")
     )
 
 
@@ -191,10 +193,10 @@ def around_centres(pairs: DataFrame, centre_role: int, role: int) -> DataFrame:
     """Cells of about CELL_SETS sets for `pairs` (set_id, component, centre, centre_component), the centre in each."""
     parts = pairs.groupBy("centre", "centre_component").agg(F.ceil(F.count("*") / CELL_SETS).alias("parts"))
     members = pairs.join(parts.select("centre", "parts"), "centre").select(
-        F.col("centre").alias("cell"), F.pmod(F.xxhash64("set_id"), F.col("parts")).alias("part"), F.lit(role).alias("role"), "set_id", "component"
+        F.lit(CENTRE).alias("kind"), F.col("centre").alias("cell"), F.pmod(F.xxhash64("set_id"), F.col("parts")).alias("part"), F.lit(role).alias("role"), "set_id", "component"
     )
     centres = parts.select(
-        F.col("centre").alias("cell"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+        F.lit(CENTRE).alias("kind"), F.col("centre").alias("cell"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
         F.lit(centre_role).alias("role"), F.col("centre").alias("set_id"), F.col("centre_component").alias("component"),
     )
     return members.unionAll(centres)
@@ -213,7 +215,7 @@ def across_crowds(crowded: DataFrame) -> DataFrame:
     return (
         members.join(blocks, "crowd").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
-            F.col("crowd").alias("cell"), (F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).alias("part"),
+            F.lit(CROWD).alias("kind"), F.col("crowd").alias("cell"), (F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).alias("part"),
             F.when(F.col("own") == F.col("other"), BOTH).when(F.col("own") < F.col("other"), FOUND).otherwise(SEEKS).alias("role"), "set_id", "component",
         )
     )

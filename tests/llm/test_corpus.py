@@ -64,6 +64,20 @@ def test_similar_documents_equal_all_pairs(docs):
     assert got == {k: (len(sets[k]), group[k]) for k in sets}
 
 
+def test_crowd_named_after_the_centre_of_a_pair_is_compared(spark):
+    words = ["w%d" % k for k in range(60)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words, "more"]))] + [(k, "text %d stands for itself" % k) for k in range(3, 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = docs.mapInArrow(near_duplicates.sign, near_duplicates.SIGNED).select("set_id", F.col("doc_id").alias("first_doc")).cache()
+    names = {r.first_doc: r.set_id for r in sets.collect()}
+    centre, alike = min(names.values()), {names[1], names[2]}
+    assert centre not in alike
+    pairs = spark.createDataFrame([(s, s, centre, centre) for s in alike], "set_id long, component long, centre long, centre_component long")
+    crowded = spark.createDataFrame([(2**63 - 1, s, s) for s in (centre, *alike)], "key long, set_id long, component long")
+    cells = near_duplicates.around_centres(pairs, near_duplicates.FOUND, near_duplicates.SEEKS).unionByName(near_duplicates.across_crowds(crowded))
+    assert [{r.a, r.b} for r in near_duplicates.verified_links(docs, sets, cells).collect()] == [alike]
+
+
 def test_repeats_equal_a_set_of_seen_windows(docs):
     seen, want = set(), {}
     for r in sorted(docs.collect()):
