@@ -26,31 +26,38 @@ from plumewatch.session import shared_dir
 SHARED, SIZES = 7, 3
 SIMILAR = 0.75
 BANDS, BAND_ROWS = 42, 3
-SCATTER = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64) * STEP) | np.uint64(1)
+#: Bands that split groups too large for pairs.
+FINE_BANDS, FINE_ROWS = 118, 6
+SCATTER = mix(np.arange(1, BANDS * BAND_ROWS + FINE_BANDS * FINE_ROWS + 1, dtype=np.uint64) * STEP) | np.uint64(1)
+SCATTER, FINE_SCATTER = SCATTER[: BANDS * BAND_ROWS], SCATTER[BANDS * BAND_ROWS :]
 CELL_SETS = 64
 LARGE_GROUP = 50
 CROWD_BLOCK = 256
+#: Up to so many sets are sent to the texts, more are joined with them by a shuffle.
+SENT_SETS = 500_000
 #: What a set does in its cell: others look for it, it looks for others, or both.
 FOUND, SEEKS, BOTH = 0, 1, 2
 #: What a cell is named after: the centre of its pairs, or a crowd.  Both can be the same set.
 CENTRE, CROWD = 0, 1
 SIGNED = "doc_id long, n_shingles long, set_id long, bands array<long>"
+FINELY_SIGNED = "set_id long, size long, component long, bands array<long>"
 BLOCK = 64
 
 
-def bands(found: np.ndarray) -> np.ndarray:
+def bands(found: np.ndarray, scatter: np.ndarray = SCATTER, rows: int = BAND_ROWS) -> np.ndarray:
     """Keys of a set, of which two similar sets share at least one.
 
-    Each band joins three min-hashes.  Sets of similarity 0.75 agree in none of
-    the 42 bands with a chance of 1e-10.
+    Each band joins `rows` min-hashes.  Sets of similarity 0.75 agree in none of
+    the 42 bands of three with a chance of 1e-10, and likewise in none of the
+    118 fine bands of six.
     """
     if not len(found):
         return found
-    lowest = np.full(len(SCATTER), ~np.uint64(0))
+    lowest = np.full(len(scatter), ~np.uint64(0))
     for start in range(0, len(found), 512):
-        np.minimum(lowest, (found[start : start + 512, None] * SCATTER).min(axis=0), out=lowest)
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in lowest.reshape(BANDS, BAND_ROWS).T:
+        np.minimum(lowest, (found[start : start + 512, None] * scatter).min(axis=0), out=lowest)
+    keys = np.arange(1, len(scatter) // rows + 1, dtype=np.uint64)
+    for column in lowest.reshape(-1, rows).T:
         keys = mix(keys * STEP + column)
     return keys
 
@@ -75,6 +82,15 @@ def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def sign_finely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    words = WordHashes()
+    for batch in batches:
+        found = [np.unique(shingles(words.of(text.lower().split()))) for text in texts(batch)]
+        # Where a doc_id repeats, only one of its texts may be meant.
+        keys = [bands(x, FINE_SCATTER, FINE_ROWS) if name_of(x) == name else x[:0] for x, name in zip(found, batch.column("set_id").to_pylist())]
+        yield pa.RecordBatch.from_arrays([*map(batch.column, ("set_id", "size", "component")), lists(keys)], ["set_id", "size", "component", "bands"])
+
+
 class Node:
     """A run of shingles that all sets below share."""
 
@@ -227,21 +243,29 @@ def split_keys(placed: DataFrame) -> DataFrame:
     return placed.join(split.select("key", "sets"), "key")
 
 
+def fine_keys(docs: DataFrame, sets: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Rows (key, set_id, size, component) of the fine bands of all sets in `crowded`."""
+    wanted = crowded.select("set_id", "size", "component").distinct().join(sets.select("set_id", F.col("first_doc").alias("doc_id")), "set_id").checkpoint()
+    if wanted.count() <= SENT_SETS:
+        wanted = F.broadcast(wanted)
+    signed = docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(sign_finely, FINELY_SIGNED)
+    return signed.select(F.explode("bands").alias("key"), "set_id", "size", "component").checkpoint()
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Groups of similar documents: (doc_id, n_shingles, component_id).
 
     Equal sets are joined as one.  The others first meet the set with which they
     share most keys; what that connects is not compared again.  Then all sets
     that share a key and are still apart are compared, pair by pair where few
-    share the key and block by block in a crowd.  component_id is the smallest
+    share the key.  Sets of a key that many share get finer keys, and are compared
+    block by block where these are crowded too.  component_id is the smallest
     doc_id that links lead to.  Documents without words stand alone.
     """
     shared_dir(docs.sparkSession)
     signed = docs.select("doc_id", "text").mapInArrow(sign, SIGNED).checkpoint()
     sets = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")).checkpoint()
-    # A band together with the next one splits groups that are too large for pairs.
-    next_band = F.get("bands", (F.col("pos") + 1) % BANDS)
-    keyed = sets.select("set_id", "size", "bands", F.posexplode("bands").alias("pos", "key")).select("set_id", "size", "key", F.xxhash64("key", next_band).alias("finer"))
+    keyed = sets.select("set_id", "size", F.explode("bands").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
     meeting = keyed.join(shared, "key").checkpoint()
     # The original of many altered copies shares more keys than any copy does.
@@ -258,7 +282,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     # What shares a key but is still apart.
     placed = meeting.drop("sets").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     apart = split_keys(placed).checkpoint()
-    finer = split_keys(apart.where(F.col("sets") > LARGE_GROUP).drop("sets").withColumn("key", F.col("finer")))
+    finer = split_keys(fine_keys(docs, sets, apart.where(F.col("sets") > LARGE_GROUP)))
     few = apart.where(F.col("sets") <= LARGE_GROUP).unionByName(finer.where(F.col("sets") <= LARGE_GROUP))
     a, b = few.alias("a"), few.alias("b")
     pairs = (

@@ -78,6 +78,21 @@ def test_crowd_named_after_the_centre_of_a_pair_is_compared(spark):
     assert [{r.a, r.b} for r in near_duplicates.verified_links(docs, sets, cells).collect()] == [alike]
 
 
+def test_pairs_at_the_bound_are_found_in_large_groups(spark, monkeypatch):
+    texts = [" ".join(f"p{k}w{n}" for n in range(34)) + "".join(f" {side}{n}" for n in range(5)) for k in range(1500) for side in "xy"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    compare, calls = near_duplicates.verified_links, []
+
+    def none_at_first(*args):
+        calls.append(args)
+        return compare(*args).where(F.lit(len(calls) > 1))
+
+    monkeypatch.setattr(near_duplicates, "verified_links", none_at_first)
+    monkeypatch.setattr(near_duplicates, "LARGE_GROUP", 1)
+    groups = near_duplicates.similar_documents(docs)
+    assert groups.where("component_id != doc_id - doc_id % 2").count() == 0
+
+
 def test_repeats_equal_a_set_of_seen_windows(docs):
     seen, want = set(), {}
     for r in sorted(docs.collect()):
