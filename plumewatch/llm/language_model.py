@@ -20,12 +20,10 @@ from plumewatch.llm.text import WordHashes, read_table, texts
 from plumewatch.session import shared_dir
 
 DEPTH = 3
-#: Contexts that make up a smaller share of the corpus are left to their shorter
-#: ones, which bounds the model by this many contexts of each length.
-MOST_CONTEXTS = 21_000
 #: Words that make up at least this share are looked up in the tasks, all others by a join.
 MOST_WORDS = 4_000_000
 CHUNK = 1 << 22
+DECISIONS = 8
 END = b"\0"
 
 
@@ -43,19 +41,19 @@ def log_sequence(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ByteModel:
-    """log10 of each byte's probability after each kept context."""
+    """log10 of each byte's probability after each context seen in training."""
 
     contexts: list[np.ndarray]
     scores: np.ndarray
 
     def index(self) -> np.ndarray:
-        """For all contexts of DEPTH bytes, the row of the longest kept one they end with."""
-        rows = np.zeros((256,) * DEPTH, np.uint16)
+        """For all contexts of DEPTH bytes, the row of the longest seen one they end with."""
+        rows = np.zeros((256,) * DEPTH, np.uint32)
         done = 1
         for depth in range(1, DEPTH + 1):
             codes = self.contexts[depth]
             at = tuple((codes >> (8 * k)) & 255 for k in range(depth - 1, -1, -1))
-            rows[(slice(None),) * (DEPTH - depth) + at] = np.arange(done, done + len(codes), dtype=np.uint16)
+            rows[(slice(None),) * (DEPTH - depth) + at] = np.arange(done, done + len(codes), dtype=np.uint32)
             done += len(codes)
         return rows.ravel()
 
@@ -64,13 +62,17 @@ def fit_tree(contexts: list[np.ndarray], counts: list[np.ndarray]) -> ByteModel:
     """Weigh the tree.  contexts[d] are sorted codes of d bytes, counts[d] how often each byte follows."""
     # Occurrences of a context whose longer context isn't kept form one more branch.
     parents = [None] + [np.searchsorted(contexts[d - 1], contexts[d] & ((1 << 8 * (d - 1)) - 1)) for d in range(1, DEPTH + 1)]
-    rest = [c.astype(float) for c in counts]
+    rest = [*(c.astype(float) for c in counts[:-1]), counts[-1]]
     for d in range(1, DEPTH + 1):
         np.subtract.at(rest[d - 1], parents[d], counts[d])
-    scores = [np.zeros((len(c), 256), np.float32) for c in counts]
+    table = np.zeros((sum(map(len, counts)), 256), np.float32)
+    scores = np.split(table, np.cumsum([len(c) for c in counts[:-1]]))
     half = np.log(0.5)
-    for level in range(8):
-        bits = lambda n: n.reshape(len(n), 1 << level, 2, 128 >> level).sum(axis=3)
+    # Decisions after different bits of the same byte don't touch each other; a few at a time need little memory.
+    for level, first in ((level, first) for level in range(8) for first in range(0, 1 << level, DECISIONS)):
+        width = 256 >> level
+        columns = slice(first * width, (first + DECISIONS) * width)
+        bits = lambda n: n[:, columns].reshape(len(n), -1, 2, width // 2).sum(axis=3)
         own, other = [bits(c) for c in counts], [bits(r) for r in rest]
         chance = lambda n: (n + 0.5) / (n.sum(axis=2, keepdims=True) + 1)
         deeper = [log_sequence(n[..., 0], n[..., 1]) for n in other]
@@ -81,16 +83,17 @@ def fit_tree(contexts: list[np.ndarray], counts: list[np.ndarray]) -> ByteModel:
             weight[d] = np.exp(here + (half if d < DEPTH else 0) - total)[..., None]
             if d:
                 np.add.at(deeper[d - 1], parents[d], total)
-        before, left = np.zeros((1, 1 << level, 2)), np.ones((1, 1 << level, 1))
+        before, left = np.zeros(own[0].shape), np.ones((*own[0].shape[:2], 1))
         for d in range(DEPTH + 1):
             if d:
                 before, left = before[parents[d]], left[parents[d]]
             mine = before + left * weight[d] * chance(own[d])
             left = left * (1 - weight[d])
-            final = np.log10(mine + left * chance(other[d]))
-            scores[d] += np.repeat(final.reshape(len(final), 2 << level), 256 >> (level + 1), axis=1)
+            # After a longer context that was never seen, this one is the best guide.
+            final = np.log10(mine + left * np.where(other[d].any(axis=2, keepdims=True), chance(other[d]), chance(own[d])))
+            scores[d][:, columns] += np.repeat(final.reshape(len(final), -1), width // 2, axis=1)
             before = mine
-    return ByteModel(contexts, np.concatenate(scores))
+    return ByteModel(contexts, table)
 
 
 def followed(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -148,10 +151,8 @@ def train(grams: DataFrame) -> ByteModel:
     """Fit the tree to counts (key, count) of DEPTH bytes and the one that follows."""
     shorter = grams.select(F.explode(F.array(*[F.struct(F.lit(d).alias("depth"), F.col("key").bitwiseAND((1 << 8 * (d + 1)) - 1).alias("key")) for d in range(DEPTH + 1)])).alias("g"), "count")
     context = F.shiftright("key", 8).alias("context")
-    followers = shorter.select("g.*", "count").groupBy("depth", context, F.col("key").bitwiseAND(255).alias("byte")).agg(F.sum("count").alias("count")).checkpoint()
-    total = followers.where("depth = 0").agg(F.sum("count")).first()[0] or 0
-    kept = followers.groupBy("depth", "context").agg(F.sum("count").alias("seen")).where(F.col("seen") >= total / MOST_CONTEXTS)
-    rows = followers.join(kept, ["depth", "context"]).select("depth", "context", "byte", "count").toArrow()
+    followers = shorter.select("g.*", "count").groupBy("depth", context, F.col("key").bitwiseAND(255).alias("byte")).agg(F.sum("count").alias("count"))
+    rows = followers.select("depth", "context", "byte", "count").toArrow()
     depth, context, byte, count = (column.to_numpy() for column in rows.columns)
     contexts, counts = [], []
     for d in range(DEPTH + 1):

@@ -162,6 +162,13 @@ def test_byte_model_is_a_distribution_and_base_score_is_exact(docs):
     assert np.allclose((10.0 ** model.scores).sum(axis=1), 1, atol=1e-4)
 
 
+def test_byte_model_keeps_rare_contexts(spark):
+    code = lambda text: int.from_bytes(text, "big")
+    model = language_model.train(spark.createDataFrame([(code(b"abcd"), 1_000_000), (code(b"xyzq"), 5)], "key long, count long"))
+    assert model.contexts[3].tolist() == [code(b"abc"), code(b"xyz")]
+    assert model.scores[model.index()[code(b"xyz")], ord("q")] > math.log10(0.3)
+
+
 def test_nearest_vectors_reach_the_recall_of_a_full_scan(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(900, 16)).astype(np.float32)
