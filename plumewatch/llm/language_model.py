@@ -70,9 +70,9 @@ def fit_tree(contexts: list[np.ndarray], counts: list[np.ndarray]) -> ByteModel:
     half = np.log(0.5)
     # Decisions after different bits of the same byte don't touch each other; a few at a time need little memory.
     for level, first in ((level, first) for level in range(8) for first in range(0, 1 << level, DECISIONS)):
-        width = 256 >> level
+        width, together = 256 >> level, min(DECISIONS, 1 << level)
         columns = slice(first * width, (first + DECISIONS) * width)
-        bits = lambda n: n[:, columns].reshape(len(n), -1, 2, width // 2).sum(axis=3)
+        bits = lambda n: n[:, columns].reshape(len(n), together, 2, width // 2).sum(axis=3)
         own, other = [bits(c) for c in counts], [bits(r) for r in rest]
         chance = lambda n: (n + 0.5) / (n.sum(axis=2, keepdims=True) + 1)
         deeper = [log_sequence(n[..., 0], n[..., 1]) for n in other]
@@ -91,7 +91,7 @@ def fit_tree(contexts: list[np.ndarray], counts: list[np.ndarray]) -> ByteModel:
             left = left * (1 - weight[d])
             # After a longer context that was never seen, this one is the best guide.
             final = np.log10(mine + left * np.where(other[d].any(axis=2, keepdims=True), chance(other[d]), chance(own[d])))
-            scores[d][:, columns] += np.repeat(final.reshape(len(final), -1), width // 2, axis=1)
+            scores[d][:, columns] += np.repeat(final.reshape(len(final), 2 * together), width // 2, axis=1)
             before = mine
     return ByteModel(contexts, table)
 
