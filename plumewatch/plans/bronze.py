@@ -28,7 +28,7 @@ def ingest(spark: SparkSession, base: str, dataset: str, root: str | None = None
     """Read the dataset's feed below ``base``, publish it and return the published rows."""
     use_utc(spark)
     spec = BRONZE[dataset]
-    published = publish_bronze(load_table(spark, base, spec.feed), dataset, root or tables_root(spark))
+    published = publish_bronze(load_table(spark, base, spec.feed, check=True), dataset, root or tables_root(spark))
     return spark.read.parquet(published.path)
 
 

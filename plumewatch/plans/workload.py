@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from plumewatch.operators.clean import clean_readings
 from plumewatch.plans.bronze import publish_bronze, tables_root
@@ -57,10 +58,10 @@ def run_emissions(spark: SparkSession, base: str, root: str | None = None) -> li
     bronze: dict[str, DataFrame] = {}
     for spec in BRONZE_DATASETS:
         try:
-            pub = publish_bronze(load_table(spark, base, spec.feed), spec.name, root)
+            pub = publish_bronze(load_table(spark, base, spec.feed, check=True), spec.name, root)
             bronze[spec.name] = spark.read.parquet(pub.path)
             results.append(RunResult(spec.name, "bronze", "published", pub.rows))
-        except (KeyGateError, FeedLayoutError, AnalysisException) as exc:
+        except (KeyGateError, FeedLayoutError, PySparkException, Py4JJavaError) as exc:
             results.append(RunResult(spec.name, "bronze", "failed", None, str(exc).splitlines()[0]))
 
     def blocked(names: list[str], *needed: str) -> bool:

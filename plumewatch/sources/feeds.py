@@ -9,8 +9,8 @@ differently is rejected rather than read misaligned.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from urllib.parse import unquote
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -153,18 +153,49 @@ def csv_folder(spark: SparkSession, base: str, feed: str) -> str | None:
 
 
 class FeedLayoutError(ValueError):
-    """A delivered file does not have the feed's columns in the feed's order."""
+    """The delivered files do not have the feed's columns."""
 
 
-def read_feed(spark: SparkSession, path: str, feed: str, fmt: str | None = None) -> DataFrame:
+#: Feeds with text typed by people, which can hold line breaks.  A CSV file of
+#: theirs is read by one task; files of other feeds are split.
+FREE_TEXT_FEEDS = {"maintenance_record", "alert_history", "compliance_regulations"}
+
+#: CSV as exported: quotes inside quoted text are doubled, nothing between two
+#: separators is NULL, and an empty pair of quotes is empty text.
+CSV_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\x00NULL\x00", "emptyValue": ""}
+
+
+def csv_options(feed: str) -> dict[str, str]:
+    """How to read the feed's CSV files so that every text arrives as it was sent."""
+    return {**CSV_OPTIONS, "multiLine": str(feed in FREE_TEXT_FEEDS).lower()}
+
+
+def check_layout(spark: SparkSession, path: str, feed: str) -> None:
+    """Raise ``FeedLayoutError`` unless all Parquet files below ``path`` agree with the feed's columns.
+
+    Spark reads the files' footers in parallel and merges their schemas, so a
+    renamed, additional or differently typed column in any file shows.
+    """
+    expected = feed_schema(feed)
+    try:
+        found = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except PySparkException as error:
+        if "MERGE" not in (error.getCondition() or "") and "merge" not in str(error):
+            raise
+        raise FeedLayoutError(f"feed {feed!r} at {path}: files disagree in a column's type") from error
+    if [(f.name, f.dataType) for f in found.fields] != [(f.name, f.dataType) for f in expected.fields]:
+        raise FeedLayoutError(f"feed {feed!r} at {path}: expected columns {expected.simpleString()}, found {found.simpleString()}")
+
+
+def read_feed(spark: SparkSession, path: str, feed: str, fmt: str | None = None, check: bool = True) -> DataFrame:
     """Read every file of a feed with its explicit schema.
 
     CSV files are read with a header; ``enforceSchema=false`` makes Spark check
     each file's header against the schema and fail on a renamed or reordered
-    column.  Parquet files carry their own schema, which must list the same
-    columns in the same order with the same types.  A feed without a
-    registered schema is read with the types inferred from its files, every
-    column passed through.
+    column.  Parquet files carry their own schemas, which ``check`` compares
+    with the feed's first; loads check, queries on what was loaded don't.  A
+    feed without a registered schema is read with the types inferred from its
+    files, every column passed through.
     """
     fmt = fmt or ("csv" if path.rstrip("/").endswith((".csv", "/csv")) else "parquet")
     if feed not in FEED_SCHEMAS:
@@ -174,24 +205,17 @@ def read_feed(spark: SparkSession, path: str, feed: str, fmt: str | None = None)
         return reader.load(path)
     schema = feed_schema(feed)
     if fmt == "csv":
-        return (spark.read.format("csv").option("header", "true").option("enforceSchema", "false")
+        return (spark.read.format("csv").options(**csv_options(feed)).option("enforceSchema", "false")
                 .option("mode", "FAILFAST").schema(schema).load(path))
-    # Spark infers a folder's schema from one file, so each file's own is looked at.
-    for file in spark.read.format(fmt).load(path).inputFiles():
-        found = spark.read.format(fmt).load(unquote(file)).schema
-        if [(f.name, f.dataType) for f in found.fields] != [(f.name, f.dataType) for f in schema.fields]:
-            raise FeedLayoutError(
-                f"feed {feed!r} at {file}: expected columns {schema.simpleString()}, found {found.simpleString()}"
-            )
+    if check:
+        check_layout(spark, path, feed)
     return spark.read.format(fmt).schema(schema).load(path)
 
 
-def load_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+def load_table(spark: SparkSession, base: str, name: str, check: bool = False) -> DataFrame:
     """Read one feed table below ``base`` with its explicit schema, from a folder
     of CSV files where there is one and from Parquet otherwise."""
     folder = csv_folder(spark, base, name)
     if folder:
         return read_feed(spark, folder, name, fmt="csv")
-    if name in FEED_SCHEMAS:
-        return read_feed(spark, feed_path(base, name), name)
-    return spark.read.parquet(feed_path(base, name))
+    return read_feed(spark, feed_path(base, name), name, check=check)

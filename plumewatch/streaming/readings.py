@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from plumewatch.operators.versions import latest_per_key
 from plumewatch.session import shared_dir, use_utc
-from plumewatch.sources.feeds import feed_schema
+from plumewatch.sources.feeds import csv_options, feed_schema
 
 FEED = "emission_readings"
 
@@ -30,7 +30,7 @@ def feed_stream(spark: SparkSession, source: str, max_files: int = 1, fmt: str =
     CSV files are read with a header against the fixed schema."""
     reader = spark.readStream.schema(feed_schema(FEED)).option("maxFilesPerTrigger", max_files)
     if fmt == "csv":
-        return reader.option("header", "true").option("enforceSchema", "false").csv(source)
+        return reader.options(**csv_options(FEED)).option("enforceSchema", "false").csv(source)
     return reader.format(fmt).load(source)
 
 

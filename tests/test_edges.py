@@ -15,7 +15,7 @@ from plumewatch.operators.quality import SILVER_RULES, rule_report
 from plumewatch.operators.versions import latest_per_key, snapshot_diff
 from plumewatch.plans import bronze
 from plumewatch.plans.emissions import asset_trend_report, daily_asset_report, enriched_readings, monthly_site_report
-from plumewatch.sources.feeds import FEED_SCHEMAS, FeedLayoutError, KeyRule, read_feed
+from plumewatch.sources.feeds import FEED_SCHEMAS, FeedLayoutError, KeyRule, read_feed, feed_schema
 from plumewatch.sources.publish import KeyGateError, ResetRefusedError, publish, read_published, reset
 
 T0 = dt.datetime(2025, 1, 6, 0, 0, 0)
@@ -203,6 +203,21 @@ def test_csv_header_order_is_checked(spark, tmp_path):
         read_feed(spark, str(folder) + "/*.csv", "inspectors", fmt="csv").collect()
 
 
+def test_csv_text_arrives_as_it_was_sent(spark, tmp_path):
+    # made-up notes of maintenance jobs
+    notes = ["two\nlines", 'say "hi", ok', "back\\slash\\", "", None, " padded ", "cr\r\nlf", '"', "é漢", "NULL", "a,b"]
+    quote = lambda n: "" if n is None else '"' + n.replace('"', '""') + '"'
+    folder = tmp_path / "maintenance_record"
+    folder.mkdir()
+    header = ",".join(f.name for f in feed_schema("maintenance_record")) + "\n"
+    for name, part in (("a", range(0, 6)), ("b", range(6, len(notes)))):
+        lines = [f"{k},7,,REPAIR,2025-01-01T00:00:00.123456Z,,0.1,,{quote(notes[k])}\n" for k in part]
+        (folder / f"{name}.csv").write_bytes((header + "".join(lines)).encode())
+    got = {r.maintenance_id: r for r in bronze.ingest_maintenance_record(spark, str(tmp_path)).collect()}
+    assert [got[k].notes for k in range(len(notes))] == notes
+    assert got[0].start_ts.microsecond == 123456 and got[0].end_ts is None and got[0].cost_usd == 0.1
+
+
 def test_parquet_layout_is_checked(spark, tmp_path):
     path = str(tmp_path / "weird.parquet")
     spark.createDataFrame([(1, "x")], "inspector_name bigint, inspector_id string").write.parquet(path)

@@ -51,3 +51,13 @@ def test_datasets_that_miss_no_table_are_published(spark, tmp_path):
     run = {r.dataset: r.status for r in workload.run_emissions(spark, str(tmp_path), str(tmp_path / "tables"))}
     assert run["silver_emission_readings"] == "published"
     assert run["bronze_site_info"] == run["enriched_emission_readings"] == run["gold_daily_asset_emissions"] == "failed"
+
+
+def test_a_wrong_header_fails_its_own_dataset_only(spark, tmp_path):
+    # made-up delivery: one CSV file of the shift schedule names its columns differently
+    row = (1, 1, 1, D0, 5.0, 400.0, 1.0, 20.0, 100.0, 5.0, "NORMAL", D0, "a.csv")
+    spark.createDataFrame([row], FEED_SCHEMAS["emission_readings"]).write.parquet(f"{tmp_path}/emission_readings.parquet")
+    (tmp_path / "shift_schedule").mkdir()
+    (tmp_path / "shift_schedule" / "a.csv").write_text("shift,site,name,begin,end,crew,heads\n1,1,DAY,,,c,3\n")
+    run = {r.dataset: r.status for r in workload.run_emissions(spark, str(tmp_path), str(tmp_path / "tables"))}
+    assert run["bronze_shift_schedule"] == "failed" and run["silver_emission_readings"] == "published"
