@@ -73,3 +73,25 @@ def asof_latest(
         return joined.select("_a_l", F.when(usable, F.coalesce("_a_in", "_a_c")).alias(out))
 
     return by_size(stream, ["_a_k"], plain, bucketed, hot_rows).select("_a_l.*", out)
+
+
+def asof_next(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_ts: str,
+    right_ts: str,
+    tie: str,
+    payload: Sequence[str],
+    out: str = "match",
+    **kwargs,
+) -> DataFrame:
+    """As ``asof_latest``, but forwards: the earliest right row at or after ``left_ts``,
+    of several at one time the one with the smallest number ``tie``.
+
+    Time is mirrored, which turns the next event into the latest one.
+    """
+    mirrored = lambda c: F.timestamp_micros(-F.unix_micros(c))
+    rows = left.withColumn("_m_t", mirrored(left_ts))
+    events = right.select(key, mirrored(right_ts).alias("_m_t"), (-F.col(tie)).alias("_m_o"), *payload)
+    return asof_latest(rows, events, key, "_m_t", "_m_t", ["_m_o"], payload, out, **kwargs).drop("_m_t")

@@ -119,3 +119,34 @@ def snapshot_diff(
         F.col(f"_o_{value}").alias(value_names[0]), F.col(f"_n_{value}").alias(value_names[1]),
     ).where(F.col("change_type").isNotNull())
     return out if with_deletes else out.where(F.col("change_type") != "delete")
+
+
+def differs(old: Column, new: Column, tolerance: float | None = None) -> Column:
+    """Whether two values differ; NULL equals NULL and NaN equals NaN.  Numbers
+    within ``tolerance`` of each other, relative to the larger one, are equal."""
+    if tolerance is None:
+        return ~old.eqNullSafe(new)
+    near = F.abs(old - new) <= tolerance * F.greatest(F.abs(old), F.abs(new))
+    return ~(old.eqNullSafe(new) | F.coalesce(near, F.lit(False)))
+
+
+def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str], report: Sequence[str], tolerance: float = 1e-9) -> DataFrame:
+    """Rows of ``new`` that ``old`` lacks or holds with other values.
+
+    Both have one row per ``keys``, in which NULL equals NULL.  All other columns
+    are compared, numbers within a relative ``tolerance``.  Returns the keys,
+    ``change_type`` (insert or update), and ``old_`` and ``new_`` values of the
+    ``report`` columns.  Both versions meet in one aggregation.
+    """
+    values = [c for c in new.columns if c not in keys]
+    numbers = {f.name for f in new.schema if f.dataType.typeName() in ("double", "float")}
+    row = F.struct(*values)
+    sides = old.select(*keys, row.alias("_old"), F.lit(None).alias("_new")).unionAll(new.select(*keys, F.lit(None), row))
+    met = sides.groupBy(*keys).agg(*[F.any_value(c, ignoreNulls=F.lit(True)).alias(c) for c in ("_old", "_new")])
+    differ = F.lit(False)
+    for c in values:
+        differ = differ | differs(F.col("_old")[c], F.col("_new")[c], tolerance if c in numbers else None)
+    kind = F.when(F.col("_old").isNull(), "insert").when(differ, "update")
+    return met.where(F.col("_new").isNotNull()).select(
+        *keys, kind.alias("change_type"), *[F.col(side)[c].alias(f"{side[1:]}_{c}") for c in report for side in ("_old", "_new")]
+    ).where("change_type IS NOT NULL")

@@ -478,3 +478,42 @@ def monthly_maintenance_cost(maintenance: DataFrame) -> DataFrame:
 def maintenance_cost_monthly(spark: SparkSession, base: str) -> DataFrame:
     """Maintenance cost, crew travel and cost per downtime hour per asset and month."""
     return monthly_maintenance_cost(_load(spark, base, "maintenance_record"))
+
+
+# ------------------------------------------------------------- certificates
+
+def work_items(maintenance: DataFrame, calibrations: DataFrame, valves: DataFrame) -> DataFrame:
+    """Maintenance jobs, calibrations and valve inspections, one row each:
+    work_type, record_id, work_ts, asset_id, inspector_id."""
+    # An open job is older than any report that it ended.
+    jobs = latest_per_key(maintenance.withColumn("ended", F.coalesce(F.unix_micros("end_ts"), F.lit(-(2**63)))), ["maintenance_id"], ["ended"])
+    item = lambda df, kind, record, ts: df.select(
+        F.lit(kind).alias("work_type"), F.col(record).alias("record_id"), F.col(ts).alias("work_ts"), "asset_id", "inspector_id")
+    return (
+        item(jobs, "maintenance", "maintenance_id", "start_ts")
+        .unionAll(item(latest_per_key(calibrations, ["calibration_id"], ["calibration_ts"]), "calibration", "calibration_id", "calibration_ts"))
+        .unionAll(item(latest_per_key(valves, ["valve_id", "inspection_ts"], ["inspection_ts"]), "valve_inspection", "valve_id", "inspection_ts"))
+    )
+
+
+def without_certificate(items: DataFrame, inspectors: DataFrame) -> DataFrame:
+    """Items whose inspector held no certificate on the day of the work.
+
+    An inspector has a row for each certificate; all their periods count, so a
+    renewal leaves the earlier one valid.  An open bound never ends a period.
+    """
+    periods = inspectors.where("inspector_id IS NOT NULL").groupBy("inspector_id").agg(
+        F.collect_set(F.struct(
+            F.coalesce("certified_from", F.to_date(F.lit("0001-01-01"))).alias("first"), F.coalesce("certified_to", F.to_date(F.lit("9999-12-31"))).alias("last")
+        )).alias("periods"))
+    joined = items.where("inspector_id IS NOT NULL").join(periods, "inspector_id", "left")
+    valid = F.exists("periods", lambda p: F.to_date("work_ts").between(p["first"], p["last"]))
+    reason = F.when(F.col("periods").isNull(), "unknown_inspector").otherwise("not_certified")
+    return joined.where(~F.coalesce(valid, F.lit(False))).select(
+        "work_type", "record_id", "work_ts", "asset_id", "inspector_id", reason.alias("reason"))
+
+
+def uncertified_work(spark: SparkSession, base: str) -> DataFrame:
+    """Maintenance, calibrations and valve inspections by inspectors without a valid certificate."""
+    feeds = [_load(spark, base, name) for name in ("maintenance_record", "calibration_records", "valve_compliance_changes", "inspectors")]
+    return without_certificate(work_items(*feeds[:3]), feeds[3])

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from plumewatch.plans import bronze, checks, current, emissions, incremental, operations, readings
+from plumewatch.plans import bronze, checks, current, emissions, incremental, leaks, operations, readings, restatements
 from tests.oracle import assert_same, duck
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "plumewatch" / "plans"
@@ -77,6 +77,10 @@ CASES = {
     "valve_leak_trend": (current.valve_leak_trend, ()),
     "maintenance_cost_monthly": (operations.maintenance_cost_monthly, ()),
     "incremental_daily_report": (incremental.incremental_daily_report, ()),
+    "methane_release_monthly": (leaks.methane_release_monthly, ()),
+    "leak_response_trace": (leaks.leak_response_trace, ()),
+    "uncertified_work": (operations.uncertified_work, ()),
+    "report_restatements": (restatements.report_restatements, ()),
 }
 
 
