@@ -7,24 +7,30 @@ points the catalog table at it.  A failed rule, a failed write or a stop midway
 leaves the previous version serving readers.  Version folders are named by
 publish time so that the latest published one is the current table.
 
+A table can also be published in parts.  Then a version writes only the parts
+that changed, and its marker lists the folders of all parts, most of them
+written by earlier versions.
+
 Table properties carry the layer (``quality``), whether a reset is allowed,
 and whether changes are tracked.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from plumewatch.session import file_system, path_exists
 from plumewatch.sources.feeds import KeyRule
 
 PUBLISHED_MARKER = "_PUBLISHED"
+PART = "published_part"
 
 
 class KeyGateError(RuntimeError):
@@ -47,9 +53,20 @@ class Published:
     metrics: dict = field(default_factory=dict)
 
 
-def _touch(spark: SparkSession, path: str) -> None:
+def _create(spark: SparkSession, path: str, text: str = "") -> None:
     fs, p = file_system(spark, path)
-    fs.create(p, True).close()
+    stream = fs.create(p, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+
+
+def version_parts(spark: SparkSession, version: str) -> dict[str, str]:
+    """Folder of each part of a published version; one published as a whole is its own only part."""
+    fs, p = file_system(spark, f"{version}/{PUBLISHED_MARKER}")
+    stream = fs.open(p)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return json.loads(text) if text else {"": version}
 
 
 def _delete_own(spark: SparkSession, path: str) -> None:
@@ -108,6 +125,7 @@ def publish(
     partition_by: list[str] | None = None,
     tag: str | None = None,
     observe: dict | None = None,
+    part: Column | None = None,
 ) -> Published:
     """Write ``df`` as the next version of table ``name`` and switch to it.
 
@@ -117,6 +135,9 @@ def publish(
     ``tag`` is recorded in the version's folder name (see ``published_tags``).
     ``observe`` maps names to aggregate columns computed in the same pass; their
     values are returned and recorded as table properties ``metric.<name>``.
+    With ``part``, text that names each row's part, ``df`` holds the new content
+    of some parts and all other parts stay as they are, without being rewritten.
+    Such a table is registered as a view, for it lies in several folders.
     """
     spark = df.sparkSession
     version = f"{root}/{name}/v{time.time_ns():020d}-{tag or uuid.uuid4().hex[:8]}"
@@ -127,6 +148,8 @@ def publish(
     for key, agg in (observe or {}).items():
         metrics.append(agg.alias(f"metric.{key}"))
     observed = df.observe(obs, *metrics)
+    if part is not None:
+        observed, partition_by = observed.withColumn(PART, part).repartition(PART), [PART]
     writer = observed.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -139,23 +162,40 @@ def publish(
     if rule is not None and stats.get("violations", 0):
         _delete_own(spark, version)
         raise KeyGateError(rule.name, name, int(stats["violations"]))
-    _touch(spark, f"{version}/{PUBLISHED_MARKER}")
     extra = {k: v for k, v in stats.items() if k.startswith("metric.")}
+    if part is not None:
+        before = current_version(spark, root, name)
+        parts = {**(version_parts(spark, before) if before else {}), **_written_parts(spark, version)}
+        _create(spark, f"{version}/{PUBLISHED_MARKER}", json.dumps(parts))
+        if parts:
+            read_published(spark, root, name).createOrReplaceTempView(name)
+        return Published(name, version, int(stats["rows"]), {k[len("metric."):]: v for k, v in extra.items()})
+    _create(spark, f"{version}/{PUBLISHED_MARKER}")
     _register(spark, name, version, layer, comment, reset_allowed, change_tracking, database, extra)
     return Published(name, version, int(stats["rows"]), {k[len("metric."):]: v for k, v in extra.items()})
 
 
+def _written_parts(spark: SparkSession, version: str) -> dict[str, str]:
+    fs, p = file_system(spark, version)
+    folders = [status.getPath() for status in fs.listStatus(p) if status.isDirectory()]
+    return {f.getName().split("=", 1)[1]: f.toString() for f in folders if f.getName().startswith(f"{PART}=")}
+
+
 def published_tags(spark: SparkSession, root: str, name: str) -> list[str]:
     """The ``tag`` of each published version, the latest first."""
     return [path.rstrip("/").rsplit("/", 1)[1].split("-", 1)[1] for path in published_versions(spark, root, name)]
 
 
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The current version of a published table."""
+def read_published(spark: SparkSession, root: str, name: str, parts: Collection[str] | None = None) -> DataFrame:
+    """The current version of a published table, or only the listed ``parts`` of it."""
     path = current_version(spark, root, name)
     if path is None:
         raise FileNotFoundError(f"table {name} has no published version below {root}")
-    return spark.read.parquet(path)
+    folders = version_parts(spark, path)
+    wanted = [folder for part, folder in folders.items() if parts is None or part in parts]
+    if wanted:
+        return spark.read.parquet(*wanted)
+    return spark.read.parquet(*list(folders.values())[:1]).limit(0)
 
 
 def table_properties(spark: SparkSession, table: str) -> dict:

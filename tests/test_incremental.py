@@ -2,8 +2,12 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from plumewatch.plans import emissions, incremental
 from plumewatch.sources.feeds import FEED_SCHEMAS
+from plumewatch.sources.publish import current_version, publish, read_published, version_parts
 
 D0 = dt.datetime(2025, 1, 1)
 
@@ -53,3 +57,34 @@ def test_late_part_of_a_day_and_null_ids_are_merged(spark, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     merged = incremental.readings_upsert_merge(spark, base)
     assert merged.count() == spark.read.parquet(path).count()
+
+
+def test_a_batch_writes_only_the_days_it_changes(spark, tmp_path):
+    base = str(tmp_path / "feeds")
+    _write_base(spark, base)
+    incremental.incremental_daily_report(spark, base)
+    name, root = "gold_daily_asset_emissions_incremental", incremental._root(spark, base, "daily")
+    before = version_parts(spark, current_version(spark, root, name))
+    # made-up row: a reading of the last day, received on a new day
+    row = (901, 1, 1, D0 + dt.timedelta(hours=95), 9.0, 400.0, 1.0, 20.0, 100.0, 5.0, "NORMAL", D0 + dt.timedelta(days=20), "late.csv")
+    spark.createDataFrame([row], FEED_SCHEMAS["emission_readings"]).write.mode("append").parquet(f"{base}/emission_readings.parquet")
+    got = incremental.incremental_daily_report(spark, base)
+    after = version_parts(spark, current_version(spark, root, name))
+    assert {day for day in after if after[day] != before.get(day)} == {"2025-01-04"}
+    assert sorted(before) == ["2025-01-01", "2025-01-02", "2025-01-03", "2025-01-04"]
+    want = emissions.daily_asset_report(emissions.enriched_view(spark, base))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert spark.table(name).count() == want.count()
+
+
+def test_a_stop_leaves_the_published_parts(spark, tmp_path):
+    root = str(tmp_path)
+    rows = spark.range(6).withColumn("half", F.expr("string(id div 3)"))
+    publish(rows, "halves", root, "gold", part=F.col("half"))
+    with pytest.raises(Exception):
+        publish(rows.withColumn("id", F.expr("IF(id = 5, raise_error('stopped'), -id)")).where("half = '1'"), "halves", root, "gold", part=F.col("half"))
+    assert read_published(spark, root, "halves").agg(F.sum("id")).first()[0] == 15
+    publish(rows.where("id = 4"), "halves", root, "gold", part=F.col("half"))
+    assert {r.id for r in read_published(spark, root, "halves").collect()} == {0, 1, 2, 4}
+    assert [r.id for r in read_published(spark, root, "halves", parts=["1"]).collect()] == [4]
+    assert read_published(spark, root, "halves", parts=[]).count() == 0
