@@ -24,11 +24,14 @@ from plumewatch.sources.feeds import csv_options, feed_schema
 FEED = "emission_readings"
 
 
-def feed_stream(spark: SparkSession, source: str, max_files: int = 1, fmt: str = "parquet") -> DataFrame:
+def feed_stream(spark: SparkSession, source: str, max_files: int | None = 1, fmt: str = "parquet") -> DataFrame:
     """The readings feed as a stream; ``source`` is a folder or a file glob.
 
+    A micro-batch takes ``max_files`` files, or all that are present with None.
     CSV files are read with a header against the fixed schema."""
-    reader = spark.readStream.schema(feed_schema(FEED)).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(feed_schema(FEED))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if fmt == "csv":
         return reader.options(**csv_options(FEED)).option("enforceSchema", "false").csv(source)
     return reader.format(fmt).load(source)
@@ -76,23 +79,48 @@ def hourly_sums(rows: DataFrame, lateness_hours: int = 2) -> DataFrame:
     )
 
 
-SUMS_DDL = "asset_id bigint, window_start timestamp, window_end timestamp, readings bigint, measured bigint, methane double"
+SUMS_DDL = "asset_id bigint, window_start timestamp, window_end timestamp, readings bigint, measured bigint, methane double, state string"
 
 
-def hourly_window_stream(spark: SparkSession, source: str, work: str) -> DataFrame:
+def hourly_window_stream(spark: SparkSession, source: str, work: str, lateness_hours: int = 2) -> DataFrame:
     """Hourly windows of all rows streamed so far, one row each.
 
-    Only the time a row was received decides whether it counts, so the order of
-    the files and the cut into micro-batches don't matter.  Every micro-batch
-    lands its own sums, and a window is put together from them when it is read;
-    it is final once arrivals have passed its end by the allowed lateness.
+    Every micro-batch takes the files that are present, so their order doesn't
+    matter.  Its rows have the states
+
+    - ``final``: windows that can no longer change, because readings received
+      after their end and the allowed lateness have arrived.  A window becomes
+      final in one batch only and is then forgotten;
+    - ``open``: sums of all other windows, which the next batch takes up.  They
+      span the last hours, however long the stream runs;
+    - ``missed``: sums of readings that were received in time but delivered
+      after their window was final, for reconciliation;
+    - ``clock``: the latest time received so far.
+
+    The result holds the final windows and, as they stand, the open ones.
     """
-    _run(feed_stream(spark, source).writeStream.foreachBatch(lambda batch, batch_id: _write_batch(hourly_sums(batch), work, batch_id))
-         .option("checkpointLocation", f"{work}/checkpoint"))
-    return (
-        _committed(spark, work, SUMS_DDL).groupBy("asset_id", "window_start", "window_end")
-        .agg(F.sum("readings").alias("readings"), F.try_divide(F.sum("methane"), F.sum("measured")).alias("avg_methane_level"))
-    )
+    late = F.expr(f"INTERVAL {lateness_hours} HOURS")
+    window = ["asset_id", "window_start", "window_end"]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        folder = _latest_batch(session, work, before=batch_id)
+        before = session.read.schema(SUMS_DDL).parquet(folder) if folder else session.createDataFrame([], SUMS_DDL)
+        earlier = F.lit(before.where("state = 'clock'").agg(F.max("window_end")).first()[0]).cast("timestamp")
+        clock = F.greatest(earlier, F.lit(batch.agg(F.max("received_ts")).first()[0]).cast("timestamp"))
+        came = hourly_sums(batch, lateness_hours).withColumn("missed", F.coalesce(F.col("window_end") + late < earlier, F.lit(False)))
+        held = before.where("state = 'open'").drop("state").withColumn("missed", F.lit(False))
+        sums = held.unionByName(came).groupBy(*window, "missed").agg(*[F.sum(c).alias(c) for c in ("readings", "measured", "methane")])
+        state = F.when(F.col("missed"), "missed").when(F.col("window_end") + late < clock, "final").otherwise("open")
+        mark = session.range(1).select(clock.alias("window_end"), F.lit("clock").alias("state"))
+        _write_batch(sums.withColumn("state", state).drop("missed").unionByName(mark, allowMissingColumns=True), work, batch_id)
+
+    _run(feed_stream(spark, source, max_files=None).writeStream.foreachBatch(process).option("checkpointLocation", f"{work}/checkpoint"))
+    latest = _latest_batch(spark, work)
+    windows = _committed(spark, work, SUMS_DDL).where("state = 'final'")
+    if latest:
+        windows = windows.unionByName(spark.read.schema(SUMS_DDL).parquet(latest).where("state = 'open'"))
+    return windows.select(*window, "readings", F.try_divide("methane", "measured").alias("avg_methane_level"))
 
 
 def stream_hourly_asset_window(spark: SparkSession, base: str) -> DataFrame:

@@ -61,3 +61,28 @@ def test_file_order_and_replays_change_no_result(spark, sf_dirs, tmp_path):
     commits[-1].unlink()
     commits[-1].with_name(f".{commits[-1].name}.crc").unlink()
     assert result(streams.dedup_stream, "mixed").count() == ids
+
+
+def test_hourly_windows_are_final_once_and_then_forgotten(spark, sf_dirs, tmp_path):
+    from pyspark.sql import functions as F
+
+    rows = spark.read.parquet(f"{sf_dirs[0]}/emission_readings.parquet")
+    source, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    cuts = ["2024-01-01", "2025-01-20", "2025-01-21", "2025-02-25", "2026-01-01"]
+    for start, end in zip(cuts, cuts[1:]):
+        rows.where(f"received_ts >= '{start}' AND received_ts < '{end}'").write.mode("append").parquet(source)
+        got = streams.hourly_window_stream(spark, source, work)
+        batches = streams._completed_batches(spark, work)
+        # What is open after a delivery lies within the last hours before its end.
+        left = spark.read.schema(streams.SUMS_DDL).parquet(batches[-1]).where("state = 'open'")
+        assert left.where(F.col("window_end") < F.lit(end).cast("timestamp") - F.expr("INTERVAL 3 HOURS")).count() == 0 or end == cuts[-1]
+    every = spark.read.schema(streams.SUMS_DDL).parquet(*batches)
+    final = every.where("state = 'final'")
+    assert len(batches) == 4 and final.count() == final.select("asset_id", "window_start").distinct().count() > 0
+    assert every.where("state = 'missed'").count() == 0
+    sql = (SQL_DIR / "stream_hourly_asset_window.sql").read_text()
+    assert_same(got, duck(sf_dirs[0]), sql)
+    # made-up delivery of one reading whose window was final long ago
+    rows.where("received_ts < '2025-01-05' AND asset_id IS NOT NULL AND timestamp IS NOT NULL").limit(1).write.mode("append").parquet(source)
+    assert_same(streams.hourly_window_stream(spark, source, work), duck(sf_dirs[0]), sql)
+    assert spark.read.schema(streams.SUMS_DDL).parquet(*streams._completed_batches(spark, work)).where("state = 'missed'").count() == 1
