@@ -1,8 +1,10 @@
 """Join documents whose sets of five-word shingles are similar.
 
-Shingles are ordered by their hash, in all documents alike.  Documents that can
-be similar meet in small cells, and each cell joins its sets through a prefix
-tree: sets that begin alike share a path, the overlap of a probing set is
+Documents that share min-hash keys meet in small cells.  Where many share a key,
+as pages of one template do, shingles are put in one order from rare to common:
+similar sets have one of the first quarter of their shingles in common, and what
+a whole template shares comes last.  Each cell joins its sets through a prefix
+tree over ordered shingles: sets that begin alike share a path, the overlap of a probing set is
 counted once for all of them, and a subtree is left as soon as what remains of
 the sets can't reach the similarity any more.
 """
@@ -26,10 +28,9 @@ from plumewatch.session import shared_dir
 SHARED, SIZES = 7, 3
 SIMILAR = 0.75
 BANDS, BAND_ROWS = 42, 3
-#: Bands that split groups too large for pairs.
-FINE_BANDS, FINE_ROWS = 118, 6
-SCATTER = mix(np.arange(1, BANDS * BAND_ROWS + FINE_BANDS * FINE_ROWS + 1, dtype=np.uint64) * STEP) | np.uint64(1)
-SCATTER, FINE_SCATTER = SCATTER[: BANDS * BAND_ROWS], SCATTER[BANDS * BAND_ROWS :]
+SCATTER = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64) * STEP) | np.uint64(1)
+#: Shingles are counted by so many of their values, in tables of one size for any corpus.
+COUNTERS, COUNTER_PARTS = 1 << 20, 64
 CELL_SETS = 64
 LARGE_GROUP = 50
 CROWD_BLOCK = 256
@@ -40,24 +41,23 @@ FOUND, SEEKS, BOTH = 0, 1, 2
 #: What a cell is named after: the centre of its pairs, or a crowd.  Both can be the same set.
 CENTRE, CROWD = 0, 1
 SIGNED = "doc_id long, n_shingles long, set_id long, bands array<long>"
-FINELY_SIGNED = "set_id long, size long, component long, bands array<long>"
+PREFIXED = "set_id long, size long, component long, keys array<long>"
 BLOCK = 64
 
 
-def bands(found: np.ndarray, scatter: np.ndarray = SCATTER, rows: int = BAND_ROWS) -> np.ndarray:
+def bands(found: np.ndarray) -> np.ndarray:
     """Keys of a set, of which two similar sets share at least one.
 
-    Each band joins `rows` min-hashes.  Sets of similarity 0.75 agree in none of
-    the 42 bands of three with a chance of 1e-10, and likewise in none of the
-    118 fine bands of six.
+    Each band joins BAND_ROWS min-hashes.  Sets of similarity 0.75 agree in none
+    of the 42 bands of three with a chance of 1e-10.
     """
     if not len(found):
         return found
-    lowest = np.full(len(scatter), ~np.uint64(0))
+    lowest = np.full(len(SCATTER), ~np.uint64(0))
     for start in range(0, len(found), 512):
-        np.minimum(lowest, (found[start : start + 512, None] * scatter).min(axis=0), out=lowest)
-    keys = np.arange(1, len(scatter) // rows + 1, dtype=np.uint64)
-    for column in lowest.reshape(-1, rows).T:
+        np.minimum(lowest, (found[start : start + 512, None] * SCATTER).min(axis=0), out=lowest)
+    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
+    for column in lowest.reshape(-1, BAND_ROWS).T:
         keys = mix(keys * STEP + column)
     return keys
 
@@ -82,13 +82,56 @@ def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def sign_finely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    words = WordHashes()
+def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often shingles fall on each counter, in COUNTER_PARTS parts."""
+    words, counts = WordHashes(), np.zeros(COUNTERS, np.int64)
     for batch in batches:
-        found = [np.unique(shingles(words.of(text.lower().split()))) for text in texts(batch)]
-        # Where a doc_id repeats, only one of its texts may be meant.
-        keys = [bands(x, FINE_SCATTER, FINE_ROWS) if name_of(x) == name else x[:0] for x, name in zip(found, batch.column("set_id").to_pylist())]
-        yield pa.RecordBatch.from_arrays([*map(batch.column, ("set_id", "size", "component")), lists(keys)], ["set_id", "size", "component", "bands"])
+        found = [shingles(words.of(text.lower().split())) for text in texts(batch)]
+        counts += np.bincount((np.concatenate([np.empty(0, np.uint64), *found]) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+    if counts.any():
+        yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_PARTS), pa.int32()), pa.array([c.tobytes() for c in np.split(counts, COUNTER_PARTS)])], ["part", "counts"])
+
+
+def add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
+            sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.int64)
+    if sums:
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array([c.tobytes() for c in sums.values()])], ["part", "counts"])
+
+
+def shingle_counts(docs: DataFrame) -> np.ndarray:
+    """The counters' sums over all documents, which order shingles from rare to common."""
+    parts = docs.select("text").mapInArrow(count_shingles, "part int, counts binary").repartition("part").mapInArrow(add_counts, "part int, counts binary")
+    counts = np.zeros((COUNTER_PARTS, COUNTERS // COUNTER_PARTS), np.int64)
+    for part, sums in parts.collect():
+        counts[part] = np.frombuffer(sums, np.int64)
+    return counts.ravel()
+
+
+def prefix(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The rarest shingles of a set, of which any similar set has one among its own.
+
+    Similar sets share three quarters of either one's shingles.  So the first
+    shingle that they share comes before the last three quarters of both.
+    """
+    order = np.lexsort((found, counts[(found % np.uint64(COUNTERS)).astype(np.int64)]))
+    return found[order[: len(found) - (3 * len(found) + 3) // 4 + 1]]
+
+
+def prefixer(counts):
+    """The task that lists the prefix of each set, for broadcast counts."""
+
+    def list_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordHashes()
+        for batch in batches:
+            found = [np.unique(shingles(words.of(text.lower().split()))) for text in texts(batch)]
+            # Where a doc_id repeats, only one of its texts may be meant.
+            keys = [prefix(x, counts.value) if name_of(x) == name else x[:0] for x, name in zip(found, batch.column("set_id").to_pylist())]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, ("set_id", "size", "component")), lists(keys)], ["set_id", "size", "component", "keys"])
+
+    return list_prefixes
 
 
 class Node:
@@ -219,19 +262,19 @@ def around_centres(pairs: DataFrame, centre_role: int, role: int) -> DataFrame:
 
 
 def across_crowds(crowded: DataFrame) -> DataFrame:
-    """Cells in which all sets that crowded keys connect meet: `crowded` is (key, set_id, component).
+    """Cells in which all sets of each crowded key meet: `crowded` is (key, set_id, component).
 
-    A crowd is cut into blocks, and each two blocks share a cell, so that a text
-    travels once for each block and not once for each other set.
+    Keys of the same sets, as those of one passage are, count once.  A crowd is
+    cut into blocks, and each two blocks share a cell, so that a text travels
+    once for each block and not once for each other set.
     """
-    crowds = connected_components(crowded.select(F.col("key").alias("a"), F.col("set_id").alias("b"))).withColumnRenamed("component", "crowd")
-    members = crowded.select("set_id", "component").distinct().join(crowds.withColumnRenamed("node", "set_id"), "set_id")
-    blocks = members.groupBy("crowd").agg(F.ceil(F.count("*") / CROWD_BLOCK).alias("blocks"))
+    sizes = crowded.groupBy("key").agg(F.count("*").alias("sets"), F.bit_xor(F.xxhash64("set_id")).alias("members"))
+    crowds = sizes.groupBy("sets", "members").agg(F.min("key").alias("key")).select("key", F.ceil(F.col("sets") / CROWD_BLOCK).alias("blocks"))
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
     return (
-        members.join(blocks, "crowd").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        crowded.join(crowds, "key").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
-            F.lit(CROWD).alias("kind"), F.col("crowd").alias("cell"), (F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).alias("part"),
+            F.lit(CROWD).alias("kind"), F.col("key").alias("cell"), (F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).alias("part"),
             F.when(F.col("own") == F.col("other"), BOTH).when(F.col("own") < F.col("other"), FOUND).otherwise(SEEKS).alias("role"), "set_id", "component",
         )
     )
@@ -243,13 +286,14 @@ def split_keys(placed: DataFrame) -> DataFrame:
     return placed.join(split.select("key", "sets"), "key")
 
 
-def fine_keys(docs: DataFrame, sets: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Rows (key, set_id, size, component) of the fine bands of all sets in `crowded`."""
+def prefix_keys(docs: DataFrame, sets: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Rows (key, set_id, size, component) of the rarest shingles of all sets in `crowded`."""
     wanted = crowded.select("set_id", "size", "component").distinct().join(sets.select("set_id", F.col("first_doc").alias("doc_id")), "set_id").checkpoint()
     if wanted.count() <= SENT_SETS:
         wanted = F.broadcast(wanted)
-    signed = docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(sign_finely, FINELY_SIGNED)
-    return signed.select(F.explode("bands").alias("key"), "set_id", "size", "component").checkpoint()
+    meant = docs.select("doc_id", "text").join(wanted, "doc_id")
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(meant))
+    return meant.mapInArrow(prefixer(counts), PREFIXED).select(F.explode("keys").alias("key"), "set_id", "size", "component").checkpoint()
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -258,8 +302,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     Equal sets are joined as one.  The others first meet the set with which they
     share most keys; what that connects is not compared again.  Then all sets
     that share a key and are still apart are compared, pair by pair where few
-    share the key.  Sets of a key that many share get finer keys, and are compared
-    block by block where these are crowded too.  component_id is the smallest
+    share the key.  Sets of a key that many share are compared where they share
+    one of their rarest shingles.  component_id is the smallest
     doc_id that links lead to.  Documents without words stand alone.
     """
     shared_dir(docs.sparkSession)
@@ -282,7 +326,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     # What shares a key but is still apart.
     placed = meeting.drop("sets").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     apart = split_keys(placed).checkpoint()
-    finer = split_keys(fine_keys(docs, sets, apart.where(F.col("sets") > LARGE_GROUP)))
+    finer = split_keys(prefix_keys(docs, sets, apart.where(F.col("sets") > LARGE_GROUP)))
     few = apart.where(F.col("sets") <= LARGE_GROUP).unionByName(finer.where(F.col("sets") <= LARGE_GROUP))
     a, b = few.alias("a"), few.alias("b")
     pairs = (

@@ -93,6 +93,24 @@ def test_pairs_at_the_bound_are_found_in_large_groups(spark, monkeypatch):
     assert groups.where("component_id != doc_id - doc_id % 2").count() == 0
 
 
+def test_texts_of_one_template_are_compared_in_proportion(spark, monkeypatch):
+    # three of ten words are a text's own, so that no two are similar
+    template = [f"t{n}" for n in range(70)]
+    compare, sent = near_duplicates.verified_links, []
+
+    def counted(docs, sets, placed):
+        sent[-1] += placed.count()
+        return compare(docs, sets, placed)
+
+    monkeypatch.setattr(near_duplicates, "verified_links", counted)
+    for size in (400, 1600):
+        sent.append(0)
+        rows = [(k, " ".join([*template, *(f"own{k}x{n}" for n in range(30))])) for k in range(size)]
+        groups = near_duplicates.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert groups.where("component_id = doc_id").count() == size
+    assert sent[1] <= 4.4 * sent[0]
+
+
 def test_repeats_equal_a_set_of_seen_windows(docs):
     seen, want = set(), {}
     for r in sorted(docs.collect()):
