@@ -22,6 +22,8 @@ from plumewatch.session import shared_dir
 
 WINDOW_WORDS = 20
 SEED_WORDS = WINDOW_WORDS // 2
+#: What tells documents apart.
+OWNER = ["doc_id", "text_id"]
 INVERSE = np.uint64(pow(int(STEP), -1, 1 << 64))
 
 
@@ -49,7 +51,7 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def seed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of windows with one seed: (seed, run, doc_id, first, last, inner).
+    """Runs of windows with one seed: (seed, run, doc_id, text_id, first, last, inner).
 
     `inner` tells that the seed occurs again in the document.
     """
@@ -73,13 +75,13 @@ def seed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if columns[0]:
             seed, run, doc, first, last, inner = map(np.concatenate, columns)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(seed), pa.array(run), batch.column("doc_id").take(pa.array(doc)), pa.array(first, pa.int32()), pa.array(last, pa.int32()), pa.array(inner)],
-                ["seed", "run", "doc_id", "first", "last", "inner"],
+                [pa.array(seed), pa.array(run), *(batch.column(c).take(pa.array(doc)) for c in OWNER), pa.array(first, pa.int32()), pa.array(last, pa.int32()), pa.array(inner)],
+                ["seed", "run", *OWNER, "first", "last", "inner"],
             )
 
 
 def whole_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All windows of the runs listed in `runs`, in full length: (window, doc_id, first)."""
+    """All windows of the runs listed in `runs`, in full length: (window, doc_id, text_id, first)."""
     words = WordHashes()
     for batch in batches:
         found, docs, firsts = [], [], []
@@ -91,8 +93,8 @@ def whole_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             firsts.append(at)
         if found:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found)), batch.column("doc_id").take(pa.array(np.concatenate(docs))), pa.array(np.concatenate(firsts), pa.int32())],
-                ["window", "doc_id", "first"],
+                [pa.array(np.concatenate(found)), *(batch.column(c).take(pa.array(np.concatenate(docs))) for c in OWNER), pa.array(np.concatenate(firsts), pa.int32())],
+                ["window", *OWNER, "first"],
             )
 
 
@@ -119,30 +121,31 @@ def keep_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def with_runs(docs: DataFrame, runs: DataFrame, how: str) -> DataFrame:
     """Documents with the list of their runs.
 
-    Every such join shuffles (doc_id, text) in the same way, so that Spark does it once.
+    Every such join shuffles the documents in the same way, so that Spark does it once.
     """
-    listed = runs.groupBy(F.col("doc_id").alias("owner")).agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    return docs.join(listed, F.col("doc_id").eqNullSafe(F.col("owner")), how).select("doc_id", "text", "runs")
+    listed = runs.groupBy(F.col("doc_id").alias("owner"), F.col("text_id").alias("owned")).agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    same = F.col("doc_id").eqNullSafe(F.col("owner")) & (F.col("text_id") == F.col("owned"))
+    return docs.join(listed, same, how).select(*OWNER, "text", "runs")
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """Runs of windows whose words also start earlier: (doc_id, first, last).
+    """Runs of windows whose words also start earlier: (doc_id, text_id, first, last).
 
     Earlier means in a document of smaller doc_id or further ahead in the same.
     """
-    runs = docs.mapInArrow(seed_runs, "seed long, run long, doc_id long, first int, last int, inner boolean")
+    runs = docs.mapInArrow(seed_runs, "seed long, run long, doc_id long, text_id long, first int, last int, inner boolean")
     by_seed = Window.partitionBy("seed")
-    copies = Window.partitionBy("seed", "run").orderBy("doc_id", "first")
+    copies = Window.partitionBy("seed", "run").orderBy(*OWNER, "first")
     runs = (
-        runs.repartition("seed").withColumn("copy", F.row_number().over(copies))
+        runs.repartition("seed").withColumn("copy", F.dense_rank().over(copies))
         .withColumn("varied", F.min("run").over(by_seed) != F.max("run").over(by_seed))
-        .where("copy > 1 OR varied OR inner").select("doc_id", "first", "last", (F.col("copy") > 1).alias("known")).checkpoint()
+        .where("copy > 1 OR varied OR inner").select(*OWNER, "first", "last", (F.col("copy") > 1).alias("known")).checkpoint()
     )
     # A run that is no copy as a whole can still hold windows that are.
-    windows = with_runs(docs, runs.where("NOT known"), "inner").mapInArrow(whole_windows, "window long, doc_id long, first int")
-    origins = windows.groupBy("window").agg(F.min(F.struct("doc_id", "first")).alias("origin"), F.count("*").alias("times")).where("times > 1")
-    later = windows.join(origins, "window").where("struct(doc_id, first) != origin")
-    return runs.where("known").select("doc_id", "first", "last").unionAll(later.select("doc_id", "first", F.col("first").alias("last")))
+    windows = with_runs(docs, runs.where("NOT known"), "inner").mapInArrow(whole_windows, "window long, doc_id long, text_id long, first int")
+    origins = windows.groupBy("window").agg(F.min(F.struct(*OWNER, "first")).alias("origin"), F.count("*").alias("times")).where("times > 1")
+    later = windows.join(origins, "window").where("struct(doc_id, text_id, first) != origin")
+    return runs.where("known").select(*OWNER, "first", "last").unionAll(later.select(*OWNER, "first", F.col("first").alias("last")))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -151,9 +154,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Takes (doc_id, text) and returns (doc_id, n_words, n_removed, kept), kept words
     joined by one space.  Documents are judged as they came, not on what is left
     of them.  NULL texts have no words; shorter ones than a window stay whole.
+    A row that occurs twice is one document, and each copy of it keeps the same
+    words.  Different texts under one doc_id are compared like other documents.
     """
     shared_dir(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
     return with_runs(docs, repeated_windows(docs), "left").mapInArrow(keep_words, "doc_id long, n_words long, n_removed long, kept string")
 
 

@@ -123,6 +123,14 @@ def test_repeats_equal_a_set_of_seen_windows(docs):
     assert {r[0]: tuple(r[1:]) for r in repeats.remove_repeats(docs).collect()} == want
 
 
+def test_repeated_rows_and_ids_keep_their_words(spark):
+    words = lambda start: " ".join(f"w{n}" for n in range(start, start + 40))
+    rows = [(1, words(0)), (1, words(0)), (2, words(100)), (2, words(200) + " " + words(100)), (3, words(0)), (None, words(300))]
+    got = sorted(map(tuple, repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "n_words", "n_removed").collect()), key=str)
+    assert [r for r in got if r[0] != 2] == [(1, 40, 0), (1, 40, 0), (3, 40, 40), (None, 40, 0)]
+    assert sorted(n for d, _, n in got if d == 2) == [0, 40]
+
+
 def test_contained_items_equal_all_pairs(spark, docs):
     rows = docs.where("length(text) > 100").orderBy("doc_id").limit(20).collect()
     items = [(k, " ".join(r.text.split()[3:30])) for k, r in enumerate(rows)] + [(90, None), (91, ""), (92, "not there at all, not even once")]
@@ -209,9 +217,10 @@ def test_pages_keep_the_article_only(spark):
     )
     plain = "<div>Site</div><p>Text {}</p>"
     rows = [(1, "http://a.b/c", page), (2, None, None), (3, "x", "")] + [(k, "http://c.d/", plain.format(k)) for k in range(10, 20)]
+    rows += [(k, "http://e.f/", f"<p>Site<article><h2>Summary</h2><p>Text {k}</p></article>") for k in range(20, 32)]
     got = {r.page_id: r.text for r in extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[1] == "Head & line One bold word next" and got[2] == got[3] == ""
-    assert got[12] == "Text 12"
+    assert got[12] == "Text 12" and got[22] == "Summary Text 22"
 
 
 def test_personal_data_is_carried_to_similar_mentions(spark):
