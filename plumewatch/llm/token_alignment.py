@@ -13,12 +13,14 @@ import json
 import os
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumewatch.llm.text import read_table, texts
@@ -27,6 +29,7 @@ from plumewatch.session import shared_dir
 #: How byte-level vocabularies of this kind cut a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_BYTES = 1 << 20
+ADDED = ["n_links", "n_best", "count_sum"]
 
 
 class ByteTokens:
@@ -80,18 +83,21 @@ def offsets(sizes: np.ndarray) -> pa.Array:
     return pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
 
 
+def aligned(ids: list[list[list[int]]], sizes: list[int], lengths: list[np.ndarray]) -> list[pa.Array]:
+    """Columns n_a, n_b, groups and links of several texts, laid end to end."""
+    flat = [np.fromiter(chain.from_iterable(side), np.int32) for side in ids]
+    spans = [size[n] for size, n in zip(lengths, flat)]
+    starts, counts = group_sizes([np.cumsum(s) for s in spans], spans)
+    first = pa.array(np.searchsorted(starts, np.concatenate([[0], np.cumsum(sizes)])), pa.int32())
+    listed = [pc.binary_join(pa.ListArray.from_arrays(offsets(n), pa.array(f).cast(pa.string())), ",") for n, f in zip(counts, flat)]
+    groups = pc.binary_join(pa.ListArray.from_arrays(first, pc.binary_join_element_wise(*listed, "|")), ";")
+    a, b = (f[np.cumsum(n) - 1].astype(np.int64) for n, f in zip(counts, flat))
+    return [*(pa.array([len(text) for text in side], pa.int64()) for side in ids), groups, pa.ListArray.from_arrays(first, pa.array((a << 32) + b))]
+
+
 def aligner(files):
     """The task that turns texts into groups, for two broadcast tokenizer files."""
 
-    def aligned(ids: list[list[list[int]]], sizes: list[int], lengths: list[np.ndarray]) -> pa.Array:
-        """Groups of several texts, laid end to end."""
-        flat = [np.fromiter((n for text in side for n in text), np.int32) for side in ids]
-        spans = [size[n] for size, n in zip(lengths, flat)]
-        starts, counts = group_sizes([np.cumsum(s) for s in spans], spans)
-        first = np.searchsorted(starts, np.concatenate([[0], np.cumsum(sizes)]))
-        sides = [pa.ListArray.from_arrays(offsets(n), pa.array(f)) for n, f in zip(counts, flat)]
-        return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.StructArray.from_arrays(sides, ["a", "b"]))
-
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = [kind(file) for kind, file in zip((ByteTokens, PieceTokens), files.value)]
         lengths = [np.array([len(p) for p in t.pieces]) for t in tokenizers]
@@ -106,32 +112,29 @@ def aligner(files):
                     side.append(n if kept else [])
                 if sum(sizes) >= CHUNK_BYTES or k + 1 == batch.num_rows:
                     ready = batch.column("doc_id").slice(done, len(sizes))
-                    yield pa.RecordBatch.from_arrays([ready, aligned(ids, sizes, lengths)], ["doc_id", "groups"])
+                    yield pa.RecordBatch.from_arrays([ready, *aligned(ids, sizes, lengths)], ["doc_id", "n_a", "n_b", "groups", "links"])
                     done, sizes, ids = k + 1, [], [[], []]
 
     return align
 
 
 def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
-    """Groups of tokens over the same bytes: (doc_id, groups), a group being (a, b) with the ids of both.
+    """Groups of tokens over the same bytes: (doc_id, n_a, n_b, groups, links).
 
     `byte_level` is the JSON file of a byte-level BPE (a), `pieces` a
     SentencePiece model (b); the driver reads both and sends them to the tasks.
-    Each text is encoded whole, with a space before it; names of special tokens
-    in it are ordinary text.  NULL and empty texts have no groups, nor have
-    texts that either tokenizer changes.  Repeated rows are each aligned.
+    `groups` is written as `a1,a2|b1;a3|b2,b3`, in order.  `links` holds the ids
+    that end each group together, as a * 2**32 + b.  Each text is encoded whole,
+    with a space before it; names of special tokens in it are ordinary text.
+    NULL and empty texts have no tokens, nor have texts that either tokenizer
+    changes.  Repeated rows are each aligned.
     """
     files = []
     for path in (byte_level, pieces):
         with open(path, "rb") as file:
             files.append(file.read())
     task = aligner(docs.sparkSession.sparkContext.broadcast(files))
-    return docs.select("doc_id", "text").mapInArrow(task, "doc_id long, groups array<struct<a: array<int>, b: array<int>>>")
-
-
-def last_ids(groups: str = "groups") -> Column:
-    """The pair of ids that end each group, as one number."""
-    return F.transform(groups, lambda g: F.shiftleft(F.element_at(g["a"], -1).cast("long"), 32) + F.element_at(g["b"], -1))
+    return docs.select("doc_id", "text").mapInArrow(task, "doc_id long, n_a long, n_b long, groups string, links array<long>")
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -142,7 +145,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
     are never more links than bytes in both vocabularies, however large the
     corpus is.
     """
-    counts = aligned.select(F.explode(last_ids()).alias("link")).groupBy("link").count()
+    counts = aligned.select(F.explode("links").alias("link")).groupBy("link").count()
     counts = counts.withColumn("b", F.col("link").bitwiseAND(0xFFFFFFFF)).checkpoint()
     most = counts.groupBy("b").agg(F.max("count").alias("most"))
     return counts.join(most, "b").select("link", "count", (F.col("count") == F.col("most")).alias("best"))
@@ -158,25 +161,24 @@ def weigher(table):
             at = np.searchsorted(link, links.flatten().to_numpy())
             ends = links.offsets.to_numpy() - links.offsets[0].as_py()
             sums = [np.concatenate([[0], np.cumsum(values[at])]) for values in (best, count)]
-            added = [pa.array(s[ends[1:]] - s[ends[:-1]], pa.int64()) for s in sums]
+            added = [np.diff(ends), *(s[ends[1:]] - s[ends[:-1]] for s in sums)]
             names = [n for n in batch.schema.names if n != "links"]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, names), *added], [*names, "n_best", "count_sum"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), *(pa.array(n, pa.int64()) for n in added)], [*names, *ADDED])
 
     return weigh
 
 
 def link_strength(aligned: DataFrame) -> DataFrame:
-    """Aligned documents with what their links count in all of them.
+    """What the links of aligned documents count in all of them.
 
-    Adds n_links, n_best (links to a most frequent partner) and count_sum to the
-    columns.  `aligned` is read twice and should be a written table.
+    Replaces `links` by n_links, n_best (links to a most frequent partner) and
+    count_sum.  `aligned` is read twice and should be a written table.
     """
     links = count_links(aligned).toPandas().sort_values("link")
     columns = [links[c].to_numpy(dtype=np.int64) for c in ("link", "count", "best")]
     task = weigher(aligned.sparkSession.sparkContext.broadcast(columns))
-    rows = aligned.withColumns({"n_links": F.size("groups").cast("long"), "links": last_ids()})
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("links").schema]
-    return rows.mapInArrow(task, ", ".join([*fields, "n_best long", "count_sum long"]))
+    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in aligned.drop("links").schema]
+    return aligned.mapInArrow(task, ", ".join([*kept, *(f"{name} long" for name in ADDED)]))
 
 
 def document_alignments(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -187,12 +189,9 @@ def document_alignments(spark: SparkSession, folder: str, tokenizers: str | None
     """
     files = tokenizers or os.environ["TOKENIZER_DIR"]
     path = f"{shared_dir(spark)}/aligned-{uuid.uuid4().hex}"
-    align_tokens(read_table(spark, folder, "documents"), f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model").write.parquet(path)
-    listed = lambda ids: F.array_join(ids.cast("array<string>"), ",")
-    written = F.array_join(F.transform("groups", lambda g: F.concat(listed(g["a"]), F.lit("|"), listed(g["b"]))), ";")
-    total = lambda side: F.size(F.flatten(F.col(f"groups.{side}"))).cast("long")
+    groups = align_tokens(read_table(spark, folder, "documents"), f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    groups.select("doc_id", "n_a", "n_b", digest.alias("groups_sha256"), "links").write.parquet(path)
     return link_strength(spark.read.parquet(path)).select(
-        "doc_id", total("a").alias("n_a"), total("b").alias("n_b"), F.size("groups").cast("long").alias("n_groups"),
-        "n_links", "n_best", "count_sum",
-        F.when(F.size("groups") > 0, F.sha2(written, 256)).otherwise("").alias("groups_sha256"),
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256"
     )

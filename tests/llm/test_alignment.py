@@ -47,7 +47,10 @@ def test_groups_equal_a_walk_over_both_sequences(aligned):
     reference.encode_special_tokens = True
     with open(FILES[0], "rb") as a, open(FILES[1], "rb") as b:
         first, second = token_alignment.ByteTokens(a.read()), token_alignment.PieceTokens(b.read())
-    got = {r.doc_id: [(g.a, g.b) for g in r.groups] for r in aligned.collect()}
+    rows = aligned.collect()
+    parse = lambda group: tuple([int(n) for n in side.split(",")] for side in group.split("|"))
+    got = {r.doc_id: [parse(g) for g in r.groups.split(";") if g] for r in rows}
+    assert all((r.n_a, r.n_b) == tuple(sum(len(g[k]) for g in got[r.doc_id]) for k in (0, 1)) for r in rows)
     for k, text in enumerate(texts()):
         ids = [reference.encode(" " + text, add_special_tokens=False).ids, second.model.encode(text)] if text else [[], []]
         pieces = [[t.pieces[n] for n in side] for t, side in zip((first, second), ids)]
@@ -58,7 +61,8 @@ def test_groups_equal_a_walk_over_both_sequences(aligned):
 
 
 def test_links_are_counted_over_all_documents(aligned):
-    links = {r.doc_id: [(g.a[-1], g.b[-1]) for g in r.groups] for r in aligned.collect()}
+    ends = lambda group: tuple(int(side.split(",")[-1]) for side in group.split("|"))
+    links = {r.doc_id: [ends(g) for g in r.groups.split(";") if g] for r in aligned.collect()}
     counts = Counter(pair for pairs in links.values() for pair in pairs)
     most = Counter()
     for (_, b), n in counts.items():
