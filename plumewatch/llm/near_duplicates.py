@@ -12,6 +12,7 @@ the sets can't reach the similarity any more.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -38,8 +39,8 @@ CROWD_BLOCK = 256
 SENT_SETS = 500_000
 #: What a set does in its cell: others look for it, it looks for others, or both.
 FOUND, SEEKS, BOTH = 0, 1, 2
-#: What a cell is named after: the centre of its pairs, or a crowd.  Both can be the same set.
-CENTRE, CROWD = 0, 1
+#: What a cell is named after: the centre of its pairs, a crowd, or a component.  All can be the same number.
+CENTRE, CROWD, COMPONENT = 0, 1, 2
 SIGNED = "doc_id long, n_shingles long, set_id long, bands array<long>"
 PREFIXED = "set_id long, size long, component long, keys array<long>"
 BLOCK = 64
@@ -261,6 +262,27 @@ def around_centres(pairs: DataFrame, centre_role: int, role: int) -> DataFrame:
     return members.unionAll(centres)
 
 
+def beside_components(crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cells in which sets look for the largest component of their keys, and what is left to compare.
+
+    Most sets of a crowded key are copies of each other and connected already.
+    They needn't meet again: each is placed once, with its component, and only
+    the sets beside it look there.  Among those beside it the rows that are left,
+    (key, set_id, size, component), are still to be compared.
+    """
+    members = crowded.select("set_id", "component").distinct()
+    sizes = members.groupBy("component").agg(F.count("*").alias("members"))
+    largest = crowded.join(sizes, "component").groupBy("key").agg(F.max(F.struct("members", "component")).alias("top"))
+    beside = crowded.join(largest, "key").where("component != top.component")
+    sought = beside.select("set_id", "component", F.col("top.component").alias("cell"), F.ceil(F.col("top.members") / CROWD_BLOCK).alias("parts")).distinct()
+    cell = lambda role, part: [F.lit(COMPONENT).alias("kind"), "cell", part.alias("part"), F.lit(role).alias("role"), "set_id", "component"]
+    found = members.join(sought.select("cell", "parts").distinct(), F.col("cell") == F.col("component"))
+    cells = found.select(*cell(FOUND, F.pmod(F.xxhash64("set_id"), F.col("parts")))).unionAll(
+        sought.select(*cell(SEEKS, F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    )
+    return cells, beside.select("key", "set_id", "size", "component")
+
+
 def across_crowds(crowded: DataFrame) -> DataFrame:
     """Cells in which all sets of each crowded key meet: `crowded` is (key, set_id, component).
 
@@ -326,16 +348,18 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     # What shares a key but is still apart.
     placed = meeting.drop("sets").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     apart = split_keys(placed).checkpoint()
-    finer = split_keys(prefix_keys(docs, sets, apart.where(F.col("sets") > LARGE_GROUP)))
-    few = apart.where(F.col("sets") <= LARGE_GROUP).unionByName(finer.where(F.col("sets") <= LARGE_GROUP))
+    finer = split_keys(prefix_keys(docs, sets, apart.where(F.col("sets") > LARGE_GROUP))).checkpoint()
+    beside, left = beside_components(finer.where(F.col("sets") > LARGE_GROUP))
+    left = split_keys(left).checkpoint()
+    few = reduce(DataFrame.unionByName, (rows.where(F.col("sets") <= LARGE_GROUP) for rows in (apart, finer, left)))
     a, b = few.alias("a"), few.alias("b")
     pairs = (
         a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.component") != F.col("b.component")))
         .where(F.least("a.size", "b.size") >= SIMILAR * F.greatest("a.size", "b.size"))
         .select("b.set_id", "b.component", F.col("a.set_id").alias("centre"), F.col("a.component").alias("centre_component")).distinct().checkpoint()
     )
-    crowded = finer.where(F.col("sets") > LARGE_GROUP).select("key", "set_id", "component").checkpoint()
-    cells = around_centres(pairs, FOUND, SEEKS).unionByName(across_crowds(crowded))
+    crowded = left.where(F.col("sets") > LARGE_GROUP).select("key", "set_id", "component")
+    cells = around_centres(pairs, FOUND, SEEKS).unionByName(beside).unionByName(across_crowds(crowded))
     joined = connected_components(joined.toDF("a", "b").unionAll(verified_links(docs, sets, cells)))
 
     members = signed.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component"))
