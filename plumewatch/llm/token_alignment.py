@@ -28,7 +28,7 @@ from plumewatch.session import shared_dir
 
 #: How byte-level vocabularies of this kind cut a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES, CHUNK_ROWS = 1 << 18, 1_000
 ADDED = ["n_links", "n_best", "count_sum"]
 
 
@@ -156,7 +156,7 @@ def weigher(table):
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         link, count, best = table.value
-        for batch in batches:
+        for batch in (whole.slice(k, CHUNK_ROWS) for whole in batches for k in range(0, whole.num_rows, CHUNK_ROWS)):
             links = batch.column("links")
             at = np.searchsorted(link, links.flatten().to_numpy())
             ends = links.offsets.to_numpy() - links.offsets[0].as_py()
