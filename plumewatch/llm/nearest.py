@@ -127,7 +127,7 @@ def search_shard(graph: pd.DataFrame, queries: pd.DataFrame, wanted: int) -> pd.
     asked = unit(np.stack(queries["embedding"].to_numpy()))
     found, _ = beam_search(exact.astype(np.float32), edges, asked.astype(np.float32), shard["start"], min(SEARCH_BEAM, len(ids)))
     score = np.where(found >= 0, np.einsum("qnd,qd->qn", exact[found], asked), -np.inf)
-    top = np.argsort(-score, axis=1, kind="stable")[:, :wanted]
+    top = np.lexsort((ids[found], -score), axis=1)[:, :wanted]
     rows, score = np.take_along_axis(found, top, 1), np.take_along_axis(score, top, 1)
     out = pd.DataFrame({"query_id": np.repeat(queries["query_id"].to_numpy(), top.shape[1]), "vector": ids[rows].ravel(), "score": score.ravel()})
     return out[np.isfinite(out["score"])]
@@ -137,18 +137,20 @@ def nearest(vectors: DataFrame, asking: str, count: int = 5) -> DataFrame:
     """The `count` nearest other vectors of each row for which the SQL `asking` is true.
 
     Takes (vec_id, embedding) and returns (query_id, rank, vec_id, score), nearest
-    by cosine first, ties to the smaller vec_id.  Vectors that are NULL, zero or
+    by cosine first, ties to the smaller vec_id; vectors in one direction tie.  Vectors that are NULL, zero or
     hold a NULL or non-finite component take no part; a repeated row counts once.
     """
     shared_dir(vectors.sparkSession)
     fine = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     vectors = vectors.select("vec_id", "embedding").where("vec_id IS NOT NULL").where(fine & F.exists("embedding", lambda x: x != 0)).distinct()
-    # Of equal vectors only the smallest ids can be among the nearest, so the
-    # graph holds each vector once, however many rows share it.
-    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    # Of vectors in one direction only the smallest ids can be among the nearest,
+    # so the graph holds each direction once, however many rows share it.
+    direction = F.transform("embedding", lambda x: x.cast("double") / F.array_max(F.transform("embedding", lambda y: F.abs(y).cast("double"))))
+    place = F.row_number().over(Window.partitionBy("direction").orderBy("vec_id"))
     unique = (
-        vectors.withColumn("place", place).where(F.col("place") <= count + 1)
-        .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).select(F.col("ids")[0].alias("vector"), "ids", "embedding").checkpoint()
+        vectors.withColumn("direction", direction).withColumn("place", place).where(F.col("place") <= count + 1)
+        .groupBy("direction").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"), F.min_by("embedding", "vec_id").alias("embedding"))
+        .select(F.col("ids")[0].alias("vector"), "ids", "embedding").checkpoint()
     )
     queries = vectors.where(asking).select(F.col("vec_id").alias("query_id"), "embedding").checkpoint()
     shards, blocks = 1 + unique.count() // SHARD_VECTORS, 1 + queries.count() // QUERY_BLOCK
