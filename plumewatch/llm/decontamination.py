@@ -126,6 +126,10 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    leaks = find_contained(docs, read_table(spark, folder, "benchmark")).select(F.col("doc_id").alias("leaking")).distinct()
-    return docs.join(leaks, F.col("doc_id") == F.col("leaking"), "left_anti")
+    """The documents that hold no benchmark item, with all of their columns.
+
+    Of rows that share a doc_id all go if one holds an item.  Rows with a NULL
+    id, a NULL text or an empty one stay, and an empty table stays empty.
+    """
+    leaks = find_contained(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
+    return docs.alias("d").join(leaks.alias("l"), F.col("d.doc_id") == F.col("l.doc_id"), "left_anti")

@@ -375,6 +375,10 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of similar ones, that of the smallest doc_id."""
-    others = similar_documents(docs).where("doc_id != component_id").select(F.col("doc_id").alias("copy")).distinct()
-    return docs.join(others, F.col("doc_id") == F.col("copy"), "left_anti")
+    """One document of each group of similar ones, that of the smallest doc_id, with all of its columns.
+
+    A row that occurs twice is one document and stays as it is.  Documents with
+    a NULL id, a NULL text or an empty one stay, and an empty table stays empty.
+    """
+    others = similar_documents(docs).where("doc_id != component_id").select("doc_id").distinct()
+    return docs.alias("d").join(others.alias("o"), F.col("d.doc_id") == F.col("o.doc_id"), "left_anti")

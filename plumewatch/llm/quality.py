@@ -153,6 +153,11 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that are most likely of the highest grade."""
-    poor = graded(spark, docs, folder).where("NOT keep").select(F.col("doc_id").alias("poor")).distinct()
-    return docs.join(poor, F.col("doc_id") == F.col("poor"), "left_anti")
+    """The documents that are most likely of the highest grade, with all of their columns.
+
+    Of rows that share a doc_id all go if one is poor.  Rows with a NULL id
+    stay, NULL and empty texts get what the thresholds alone say, and an empty
+    table stays empty.
+    """
+    poor = graded(spark, docs, folder).where("NOT keep").select("doc_id").distinct()
+    return docs.alias("d").join(poor.alias("p"), F.col("d.doc_id") == F.col("p.doc_id"), "left_anti")
