@@ -1,22 +1,36 @@
 """Mix sources to target shares by entropy balancing.
 
-Among all document rates that give every source its target number of words, the
-one closest to the corpus as it is (smallest relative entropy) tilts each
-document exponentially: rate = exp(multiplier of its source).  The multipliers
-maximise the concave dual sum(target * m - words * exp(m)), which Newton steps
-solve for every source in parallel.  Rates are then rounded into whole copies.
+Sources are to give their target number of words, and the mix is to keep the
+corpus's mix of short and long texts, which new shares of the sources would
+shift.  Among all document rates that do so, those closest to the corpus as it is
+(smallest relative entropy) tilt each document exponentially:
+
+    rate = min(ceiling, exp(multiplier of the source + slope * length class))
+
+Given the slope, each source's multiplier follows from the words of its length
+classes.  Newton steps on the convex dual find the slope; each is one pass over
+the sources in parallel that hands two sums back.  Rates are then rounded into
+whole copies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plumewatch.llm.ranks import add_rank
+from plumewatch.llm.ranks import add_before
 from plumewatch.llm.text import read_table, word_count
 from plumewatch.session import shared_dir
 
-NEWTON_STEPS = 60
+NEWTON_STEPS = 40
+#: Texts twice as long are taken at most e times as often, or as rarely, to keep the lengths.
+STEEPEST = 1.0
+#: Rates are whole numbers of this part of a copy, so that sums don't depend on their order.
+UNIT = 1_000_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, ceiling: float) -> DataFrame:
@@ -47,11 +61,49 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, c
     )
 
 
-def tilt(size: Column, target: Column) -> Column:
-    """The source's multiplier: Newton steps on its dual, from zero."""
-    step = lambda m, _: m + target / (size * F.exp(m)) - 1
-    start = F.when(target < size, F.lit(0.0)).otherwise(F.lit(1.0))
-    return F.when((size > 0) & (target > 0), F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), start, step))
+def tilted_rates(words: np.ndarray, lengths: np.ndarray, target: float, ceiling: float, slope: float) -> np.ndarray:
+    """Rate of each length class of a source: min(ceiling, exp(m + slope * length)), with m such that they give `target` words."""
+    order = np.argsort(-slope * lengths, kind="stable")
+    sizes, pull = words[order].astype(float), np.exp(slope * lengths[order] - (slope * lengths).max())
+    # The classes with the strongest pull reach the ceiling first; the others share what is left.
+    full = ceiling * (np.cumsum(sizes) - sizes)
+    scale = np.maximum(target - full, 0) / np.cumsum((sizes * pull)[::-1])[::-1]
+    fits = scale * pull <= ceiling
+    first = int(fits.argmax()) if fits.any() else len(sizes)
+    rates = np.full(len(sizes), float(ceiling))
+    rates[order[first:]] = scale[first] * pull[first:] if first < len(sizes) else ceiling
+    return rates
+
+
+def balance_lengths(sources: DataFrame, mean: float, ceiling: float) -> float:
+    """The slope at which the mix has the mean length class `mean`, or comes closest to it."""
+
+    def sums(slope: float) -> tuple[float, float]:
+        def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                excess = change = 0.0
+                for lengths, words, target in zip(batch["lengths"], batch["words"], batch["target"]):
+                    apart = lengths - mean
+                    taken = words * tilted_rates(words, lengths, target, ceiling, slope)
+                    free = np.where(taken < ceiling * words, taken, 0)
+                    excess += (taken * apart).sum()
+                    change += (free * apart**2).sum() - (free * apart).sum() ** 2 / max(free.sum(), 1e-9)
+                yield pd.DataFrame({"excess": [excess], "change": [change]})
+
+        row = sources.mapInPandas(add_up, "excess double, change double").agg(F.sum("excess"), F.sum("change")).first()
+        return row[0] or 0.0, row[1] or 0.0
+
+    low, high, slope = -STEEPEST, STEEPEST, 0.0
+    for _ in range(NEWTON_STEPS):
+        excess, change = sums(slope)
+        low, high = (low, slope) if excess > 0 else (slope, high)
+        step = slope - excess / change if change > 0 else slope
+        # Where a class has just reached the ceiling a step can lead too far.
+        after = step if low <= step <= high else (low + high) / 2
+        if abs(after - slope) < 1e-7:
+            break
+        slope = after
+    return round(slope, 6)
 
 
 def mix_sources(
@@ -61,25 +113,39 @@ def mix_sources(
 
     Takes (doc_id, source, text) and returns (doc_id, size, source_size, target,
     rate, copies).  Within a source, documents in order of size take the whole
-    part of the rate, and the fraction is dealt evenly along that order, so the
-    words taken miss the target by about one document at most.  Documents
-    without words are kept once; a NULL source is a source of its own.  An
-    empty table gives no rows.
+    part of their rate, and the fractions are added up along that order and dealt
+    whenever they make one more copy, so the words taken miss the target by about
+    one document at most.  Documents without words are kept once; a NULL source
+    is a source of its own.  Repeated rows are documents of their own.  An empty
+    table gives no rows.
     """
-    spark = docs.sparkSession
-    shared_dir(spark)
-    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
-    targets = source_targets(sizes, weights, share, ceiling).withColumn(
-        "rate", F.least(F.lit(ceiling), F.coalesce(F.exp(tilt(F.col("source_size"), F.col("target"))), F.lit(0.0)))
-    )
+    shared_dir(docs.sparkSession)
     # Code sources by name behind a flag, so that NULL joins like any other value.
-    named = F.coalesce(F.concat(F.lit("s"), "source"), F.lit(""))
-    ranked = add_rank(sizes.select("doc_id", "size", named.alias("name")), ["size"], "doc_id", sizes.count(), within="name")
-    dealt = lambda k: F.floor(k * (F.col("rate") - F.floor("rate")) + 0.5)
-    copies = F.floor("rate") + dealt(F.col("rank")) - dealt(F.col("rank") - 1)
-    return ranked.join(targets.withColumn("name", named).drop("source"), "name").select(
-        "doc_id", "size", "source_size", "target", "rate",
-        F.when(F.col("size") > 0, copies).otherwise(1).cast("int").alias("copies"),
+    named = F.coalesce(F.concat(F.lit("s"), "source"), F.lit("")).alias("name")
+    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).withColumn(
+        "length", F.when(F.col("size") > 0, F.floor(F.log2("size"))).cast("int")
+    ).checkpoint()
+    targets = source_targets(sizes, weights, share, ceiling).select(named, "source_size", "target").checkpoint()
+    classes = sizes.where("size > 0").groupBy("source", "length").agg(F.sum("size").alias("words")).checkpoint()
+    mean = classes.agg(F.sum(F.col("length") * F.col("words")) / F.sum("words")).first()[0] or 0.0
+    listed = classes.groupBy(named).agg(F.sort_array(F.collect_list(F.struct("length", "words"))).alias("c"))
+    sources = listed.join(targets, "name").select("name", "target", F.col("c.length").alias("lengths"), F.col("c.words").alias("words")).checkpoint()
+    slope = balance_lengths(sources, mean, ceiling)
+
+    def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, target, lengths, words in batch.itertuples(index=False):
+                units = np.rint(UNIT * tilted_rates(words, lengths, target, ceiling, slope)).astype(int)
+                yield pd.DataFrame({"name": name, "length": lengths, "units": units})
+
+    rates = sources.mapInPandas(rate, "name string, length int, units long")
+    rated = sizes.select("doc_id", "size", "length", named).join(rates, ["name", "length"], "left").join(targets, "name")
+    part = F.coalesce(F.col("units") % UNIT, F.lit(0))
+    dealt = lambda units: F.floor((units + UNIT // 2) / UNIT)
+    copies = F.floor(F.col("units") / UNIT) + dealt(F.col("before") + part) - dealt(F.col("before"))
+    return add_before(rated, part, ["size", "doc_id"], within="name").select(
+        "doc_id", "size", "source_size", "target", (F.coalesce("units", F.lit(UNIT)) / UNIT).alias("rate"),
+        F.coalesce(copies, F.lit(1)).cast("int").alias("copies"),
     )
 
 
@@ -90,9 +156,12 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The mix itself: each document as often as it has copies."""
-    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    repeated = docs.alias("d").join(copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")))
-    return repeated.where("c.copies > 0").select("d.*", F.explode(F.array_repeat(F.lit(1), F.col("c.copies"))).alias("copy")).select(
-        *[F.col(f"`{c}`") for c in docs.columns]
-    )
+    """The mix itself: each document as often as it has copies, with all of its columns.
+
+    Rows that share a doc_id are taken equally often.  NULL ids, texts and
+    sources are allowed, and an empty table stays empty.
+    """
+    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("owner")).agg(F.max("copies").alias("copies"))
+    joined = docs.alias("d").join(copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.owner"))).where("c.copies > 0")
+    # Only the documents' own columns are named after this, so none of theirs can clash.
+    return joined.select(F.explode(F.array_repeat(F.struct("d.*"), F.col("c.copies"))).alias("document")).select("document.*")

@@ -1,30 +1,29 @@
-"""Positions in a global order, without sorting everything in one task."""
+"""Running sums in a global order, without a task that sees all rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_PART = 10_000
 
+def add_before(df: DataFrame, amount: Column, order: list[str], within: str | None = None) -> DataFrame:
+    """Add `before`, the sum of `amount` over all earlier rows, restarting for each value of `within`.
 
-def add_rank(df: DataFrame, order: list[str], key: str, rows: int, within: str | None = None) -> DataFrame:
-    """Add `rank` from 1, ascending in `order`, restarting for each value of `within`.
-
-    Rows that tie in `order` are dealt into parts by a hash of `key`, so that a
-    value shared by very many rows is still ranked in many tasks.  Only the
-    counts per value and part are accumulated in order.  `order` and `within`
-    hold no NULL.
+    Rows are dealt into ranges of the order once.  Each range is summed by
+    itself, and only one total for each range (and value of `within`) is summed
+    across them, so the work of a task doesn't follow the number of rows.
+    Rows that tie in all of `order` come in any order; NULL comes first.
+    `within` holds no NULL, and `amount` is a whole number, which makes sums
+    the same in every run.
     """
-    parts = 1 + rows // ROWS_PER_PART
-    group = [*([within] if within else []), *order]
-    df = df.withColumn("part", F.pmod(F.xxhash64(key), F.lit(parts)))
-    before = Window.partitionBy(*([within] if within else [])).orderBy(*order, "part").rowsBetween(Window.unboundedPreceding, -1)
-    counts = df.groupBy(*group, "part").count()
-    offsets = counts.select(*group, "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
-    inner = Window.partitionBy(*group, "part").orderBy(key)
+    group = [within] if within else []
+    dealt = df.withColumn("amount", amount).repartitionByRange(*group, *order).withColumn("range", F.spark_partition_id()).checkpoint()
+    earlier = lambda *by: Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    so_far = lambda column, window: F.coalesce(F.sum(column).over(window), F.lit(0))
+    totals = dealt.groupBy(*group, "range").agg(F.sum("amount").alias("total"))
+    offsets = totals.select(*group, "range", so_far("total", earlier(*group).orderBy("range")).alias("offset"))
     return (
-        df.join(offsets, [*group, "part"])
-        .withColumn("rank", F.col("before") + F.row_number().over(inner))
-        .drop("part", "before")
+        dealt.join(offsets, [*group, "range"])
+        .withColumn("before", F.col("offset") + so_far("amount", earlier(*group, "range").orderBy(*order)))
+        .drop("amount", "range", "offset")
     )

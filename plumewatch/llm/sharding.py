@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plumewatch.llm.ranks import add_rank
+from plumewatch.llm.ranks import add_before
 from plumewatch.llm.text import read_table
 from plumewatch.session import shared_dir
 
@@ -20,9 +20,9 @@ def quantise(df: DataFrame, name: str, rows: int, bits: int = BITS) -> DataFrame
 
     Steps hold about as many rows each; equal values share one, NULL comes first.
     """
-    order = Window.orderBy(F.col("value").asc_nulls_first())
-    middle = F.sum("count").over(order) - F.col("count") / 2
-    codes = df.groupBy(F.col(name).alias("value")).count().select("value", F.floor(middle * (1 << bits) / max(rows, 1)).cast("int").alias(f"{name}_code"))
+    counts = add_before(df.groupBy(F.col(name).alias("value")).count(), F.col("count"), ["value"])
+    middle = F.col("before") + F.col("count") / 2
+    codes = counts.select("value", F.floor(middle * (1 << bits) / max(rows, 1)).cast("int").alias(f"{name}_code"))
     return df.join(codes, df[name].eqNullSafe(codes["value"])).drop("value")
 
 
@@ -82,8 +82,8 @@ def shard_documents(docs: DataFrame, shards: int, bits: int = BITS) -> DataFrame
     for name in ("source", "lang", "size"):
         coded = quantise(coded, name, rows, bits)
     curve = hilbert_index([F.col("source_code"), F.col("lang_code"), F.col("size_code")], bits)
-    ranked = add_rank(coded.withColumn("curve", curve), ["curve"], "doc_id", rows).withColumn("row", F.col("rank") - 1)
-    return ranked.withColumn("shard", F.expr(f"(row * {shards}L) div {max(rows, 1)}L").cast("int")).select(
+    placed = add_before(coded.withColumn("curve", curve), F.lit(1), ["curve", "doc_id", "text_crc32"]).withColumnRenamed("before", "row")
+    return placed.withColumn("shard", F.expr(f"(row * {shards}L) div {max(rows, 1)}L").cast("int")).select(
         "doc_id", "size", "text_crc32", "shard",
         (F.col("row") - F.expr(f"(shard * {rows}L + {shards - 1}L) div {shards}L")).alias("slot"),
     )
@@ -100,14 +100,13 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def apply_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with their shard and their slot in it.
 
-    Rows that share a doc_id, as the copies of a mix do, take its places in turn.
+    Columns of these names that the documents have already are replaced.  Rows
+    that share a doc_id, as the copies of a mix do, take its places in turn.
+    Documents with a NULL id, text or metadata get a place like all others.
     """
+    docs = docs.drop("shard", "slot")
     places = shard_documents(docs, 8).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("shard", "slot"))).alias("places"))
     copies = Window.partitionBy("d.doc_id").orderBy("d.doc_id")
-    place = F.element_at("places", F.row_number().over(copies))
-    return (
-        docs.alias("d")
-        .join(places.alias("p"), F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")))
-        .select("d.*", place.alias("place"))
-        .select(*[F.col(f"`{c}`") for c in docs.columns], "place.shard", "place.slot")
-    )
+    place = F.element_at("p.places", F.row_number().over(copies))
+    joined = docs.alias("d").join(places.alias("p"), F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")))
+    return joined.select("d.*", place["shard"].alias("shard"), place["slot"].alias("slot"))

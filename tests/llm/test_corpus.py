@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumewatch.llm import (
-    decontamination, extraction, language_model, mixing, near_duplicates, nearest, personal_data, quality, repeats, sharding,
+    decontamination, extraction, language_model, mixing, near_duplicates, nearest, personal_data, quality, ranks, repeats, sharding,
 )
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -167,6 +167,37 @@ def test_mix_meets_its_targets(docs):
         assert abs(sum(r.copies * r.size for r in rows) - target) <= 1.5 * max(r.size for r in rows)
 
 
+def test_mix_keeps_lengths_by_one_slope_for_all_sources(spark):
+    # short texts come from a, which is to be taken less often than b and c
+    rng = random.Random(8)
+    rows = [(k, "w " * rng.randrange(*[(2, 60), (20, 500), (100, 900)][k % 3]), "bac"[k % 3]) for k in range(900)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(df, weights=(1.0, 3.0, 2.0), share=1.2, ceiling=3.0).collect()
+    length = lambda r: r.size.bit_length() - 1
+    mean = lambda weight: sum(length(r) * weight(r) for r in mixed) / sum(map(weight, mixed))
+    assert mean(lambda r: r.size * r.rate) == pytest.approx(mean(lambda r: r.size), abs=1e-3)
+    assert abs(mean(lambda r: r.size * r.copies) - mean(lambda r: r.size)) < 0.05
+    slopes, sums = [], {}
+    for r in mixed:
+        sums[r.target] = sums.get(r.target, 0) + r.size * r.rate
+    for target, taken in sums.items():
+        assert taken == pytest.approx(target, rel=1e-4)
+        rates = sorted({(length(r), r.rate) for r in mixed if r.target == target and r.rate < 3})
+        slopes += [(math.log(y) - math.log(x)) / (b - a) for (a, x), (b, y) in zip(rates, rates[1:])]
+    assert len(slopes) > 5 and max(slopes) - min(slopes) < 1e-3 and abs(slopes[0]) > 0.01
+
+
+def test_running_sums_restart_within_groups(spark):
+    rng = random.Random(4)
+    rows = [(k, "ab"[k % 7 == 0], rng.randrange(5), rng.randrange(9)) for k in range(500)]
+    df = spark.createDataFrame(rows, "id long, team string, value int, amount int")
+    seen, want = {}, {}
+    for k, team, value, amount in sorted(rows, key=lambda r: (r[2], r[0])):
+        want[k], seen[team] = seen.get(team, 0), seen.get(team, 0) + amount
+    got = ranks.add_before(df, F.col("amount"), ["value", "id"], within="team")
+    assert {r.id: r.before for r in got.collect()} == want
+
+
 def test_byte_model_is_a_distribution_and_base_score_is_exact(docs):
     scored = {r.doc_id: r for r in language_model.score_documents(docs, "doc_id % 5 = 1").collect()}
     counts: dict = {}
@@ -210,6 +241,12 @@ def test_nearest_vectors_reach_the_recall_of_a_full_scan(spark):
     assert len(found) == 90 and hits >= 0.9 * 90
 
 
+def test_vectors_in_one_direction_tie(spark):
+    rows = [(k, [float(k), 2.0 * k, -3.0 * k]) for k in range(1, 42)] + [(k, [1.0, k / 50, 0.0]) for k in range(50, 90)]
+    found = nearest.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), "vec_id = 3 OR vec_id = 30").collect()
+    assert {q: [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] for q in (3, 30)} == {3: [1, 2, 4, 5, 6], 30: [1, 2, 3, 4, 5]}
+
+
 def test_pages_keep_the_article_only(spark):
     page = (
         "<html><head><title>t</title><style>p{}</style></head><body><nav><a>Home</a></nav><div class='ad'>Buy</div><article><h1>Head &amp; "
