@@ -48,9 +48,10 @@ class FeatureCodes(dict):
         """Distinct features of a text."""
         words = text.lower().split()
         codes = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        # How many tenths of the words repeat the one before.
+        # One feature for each tenth of the words that repeats the one before, so that
+        # all texts with much repetition share some, however far each of them goes.
         repeats = int(10 * (codes[1:] == codes[:-1]).sum() / max(1, len(codes)))
-        return np.unique(np.concatenate([codes & 0xFFFFFFFF, codes >> 32, [FEATURES - 1 - repeats]]))
+        return np.unique(np.concatenate([codes & 0xFFFFFFFF, codes >> 32, FEATURES - 1 - np.arange(repeats)]))
 
 
 @dataclass
@@ -66,10 +67,11 @@ class OrdinalModel:
 def fit(features: list[np.ndarray], grades: np.ndarray, levels: int) -> OrdinalModel:
     """Maximise the penalised likelihood by Adam on all rows at once.
 
-    Only signs of a low grade get a weight: features whose texts' mean grade is
-    LEAST_DEVIATION standard errors below the overall mean, which chance hardly
-    does.  A short text or one in a rare language, which has few features, is so
-    not taken for a poor one.  Without rows all grades get the same probability.
+    Only features that tell of a low or a high grade get a weight: those whose
+    texts' mean grade is LEAST_DEVIATION standard errors off the overall mean,
+    which chance hardly does.  A short text or one in a rare language, which has
+    few features, is so graded by the thresholds and not taken for a poor one.
+    Without rows all grades get the same probability.
     """
     thresholds = np.log(np.arange(1, levels) / np.arange(levels - 1, 0, -1))
     model = OrdinalModel(np.zeros(FEATURES), thresholds)
@@ -78,7 +80,7 @@ def fit(features: list[np.ndarray], grades: np.ndarray, levels: int) -> OrdinalM
     at, lengths = np.concatenate(features), np.array([len(f) for f in features])
     row = np.repeat(np.arange(len(grades)), lengths)
     off = np.bincount(at, (grades - grades.mean())[row], FEATURES)
-    telling = -off > LEAST_DEVIATION * (grades.std() + 1e-9) * np.sqrt(np.bincount(at, minlength=FEATURES))
+    telling = np.abs(off) > LEAST_DEVIATION * (grades.std() + 1e-9) * np.sqrt(np.bincount(at, minlength=FEATURES))
     row, at = row[telling[at]], at[telling[at]]
     # Thresholds stay in order as a first one and the logarithms of the gaps.
     params = np.concatenate([model.weights, thresholds[:1], np.log(np.diff(thresholds))])
