@@ -6,6 +6,10 @@ windows around repeated seeds are extended to twice that length and compared in
 full.  Each window is represented by the seed of smallest hash in it, so equal
 windows always meet at the same seed, and windows in a row with the same seed
 travel as one run.
+
+Tasks settle what they can before anything meets: of equal passages in a batch
+only the earliest goes on, so the copies of a very common one never gather in
+one place.
 """
 
 from __future__ import annotations
@@ -50,10 +54,50 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(low[:-rest], low[rest:]) if rest else low
 
 
+def document_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's doc_id, and the place of its document in the order of OWNER; copies of a row share one."""
+    doc, text = (batch.column(c).fill_null(-(2**63)).to_numpy(zero_copy_only=False) for c in OWNER)
+    order = np.lexsort((text, doc))
+    new = (doc[order][1:] != doc[order][:-1]) | (text[order][1:] != text[order][:-1])
+    place = np.zeros(len(order), int)
+    place[order[1:]] = np.cumsum(new)
+    return doc.astype(np.uint64), place
+
+
+def has_earlier(key: np.ndarray, place: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Which rows have a row of the same key in an earlier document, or further ahead in the same."""
+    order = np.lexsort((first, place, key))
+    starts = np.concatenate([[True], key[order][1:] != key[order][:-1]])
+    head = order[np.maximum.accumulate(np.where(starts, np.arange(len(order)), 0))]
+    out = np.empty(len(order), bool)
+    out[order] = (place[order] != place[head]) | (first[order] != first[head])
+    return out
+
+
+def between_ends(seed: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """Which rows have both a smaller and a larger run at the same seed."""
+    order = np.lexsort((run, seed))
+    change = np.flatnonzero(seed[order][1:] != seed[order][:-1]) + 1
+    starts, stops = np.concatenate([[0], change]), np.concatenate([change, [len(order)]])
+    spread = lambda at: np.repeat(run[order][at], stops - starts)
+    out = np.empty(len(order), bool)
+    out[order] = (run[order] != spread(starts)) & (run[order] != spread(stops - 1))
+    return out
+
+
+def own_keys(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A key for each place in the corpus, to spread rows that need not meet others."""
+    return mix(mix(ids * STEP) + first.astype(np.uint64)).astype(np.int64)
+
+
 def seed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of windows with one seed: (seed, run, doc_id, text_id, first, last, inner).
+    """Runs of windows with one seed: (seed, run, doc_id, text_id, first, last, open, known).
 
-    `inner` tells that the seed occurs again in the document.
+    `known` runs have an earlier copy in their batch.  `open` ones need their
+    windows compared in full: their seed occurs again in the document, or stands
+    in several other runs of the batch.  The smallest and the largest run of each
+    seed still meet those of other batches; the rest is settled and gets a key of
+    its own instead of the seed.
     """
     words, spans = WordHashes(), SpanHashes()
     for batch in batches:
@@ -74,14 +118,21 @@ def seed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 column.append(values)
         if columns[0]:
             seed, run, doc, first, last, inner = map(np.concatenate, columns)
+            ids, place = document_keys(batch)
+            known, middle = has_earlier(run, place[doc], first), between_ends(seed, run)
+            seed = np.where(known | middle, own_keys(ids[doc], first), seed)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(seed), pa.array(run), *(batch.column(c).take(pa.array(doc)) for c in OWNER), pa.array(first, pa.int32()), pa.array(last, pa.int32()), pa.array(inner)],
-                ["seed", "run", *OWNER, "first", "last", "inner"],
+                [pa.array(seed), pa.array(run), *(batch.column(c).take(pa.array(doc)) for c in OWNER), pa.array(first, pa.int32()), pa.array(last, pa.int32()),
+                 pa.array(inner | middle), pa.array(known)],
+                ["seed", "run", *OWNER, "first", "last", "open", "known"],
             )
 
 
 def whole_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All windows of the runs listed in `runs`, in full length: (window, doc_id, text_id, first)."""
+    """All windows of the runs listed in `runs`, in full length: (window, doc_id, text_id, first, known).
+
+    `known` windows have an earlier copy in their batch, and a key of their own.
+    """
     words = WordHashes()
     for batch in batches:
         found, docs, firsts = [], [], []
@@ -92,9 +143,13 @@ def whole_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             docs.append(np.full(len(at), k))
             firsts.append(at)
         if found:
+            window, doc, first = map(np.concatenate, (found, docs, firsts))
+            ids, place = document_keys(batch)
+            known = has_earlier(window, place[doc], first)
+            window = np.where(known, own_keys(ids[doc], first), window)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found)), *(batch.column(c).take(pa.array(np.concatenate(docs))) for c in OWNER), pa.array(np.concatenate(firsts), pa.int32())],
-                ["window", *OWNER, "first"],
+                [pa.array(window), *(batch.column(c).take(pa.array(doc)) for c in OWNER), pa.array(first, pa.int32()), pa.array(known)],
+                ["window", *OWNER, "first", "known"],
             )
 
 
@@ -133,18 +188,17 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 
     Earlier means in a document of smaller doc_id or further ahead in the same.
     """
-    runs = docs.mapInArrow(seed_runs, "seed long, run long, doc_id long, text_id long, first int, last int, inner boolean")
+    runs = docs.mapInArrow(seed_runs, "seed long, run long, doc_id long, text_id long, first int, last int, open boolean, known boolean")
     by_seed = Window.partitionBy("seed")
     copies = Window.partitionBy("seed", "run").orderBy(*OWNER, "first")
     runs = (
-        runs.repartition("seed").withColumn("copy", F.dense_rank().over(copies))
+        runs.repartition("seed").withColumn("known", F.col("known") | (F.dense_rank().over(copies) > 1))
         .withColumn("varied", F.min("run").over(by_seed) != F.max("run").over(by_seed))
-        .where("copy > 1 OR varied OR inner").select(*OWNER, "first", "last", (F.col("copy") > 1).alias("known")).checkpoint()
+        .where("known OR varied OR open").select(*OWNER, "first", "last", "known").checkpoint()
     )
     # A run that is no copy as a whole can still hold windows that are.
-    windows = with_runs(docs, runs.where("NOT known"), "inner").mapInArrow(whole_windows, "window long, doc_id long, text_id long, first int")
-    origins = windows.groupBy("window").agg(F.min(F.struct(*OWNER, "first")).alias("origin"), F.count("*").alias("times")).where("times > 1")
-    later = windows.join(origins, "window").where("struct(doc_id, text_id, first) != origin")
+    windows = with_runs(docs, runs.where("NOT known"), "inner").mapInArrow(whole_windows, "window long, doc_id long, text_id long, first int, known boolean")
+    later = windows.withColumn("copy", F.dense_rank().over(Window.partitionBy("window").orderBy(*OWNER, "first"))).where("known OR copy > 1")
     return runs.where("known").select(*OWNER, "first", "last").unionAll(later.select(*OWNER, "first", F.col("first").alias("last")))
 
 

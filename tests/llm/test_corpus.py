@@ -8,6 +8,8 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,6 +125,43 @@ def test_repeats_equal_a_set_of_seen_windows(docs):
     assert {r[0]: tuple(r[1:]) for r in repeats.remove_repeats(docs).collect()} == want
 
 
+def seen_windows(rows):
+    """Words each (doc_id, text) loses, by going through all windows in order."""
+    seen, lost = set(), {}
+    for doc_id, text in sorted(rows):
+        words, gone = text.split(), set()
+        for k in range(len(words) - 19):
+            window = tuple(words[k : k + 20])
+            gone.update(range(k, k + 20) if window in seen else ())
+            seen.add(window)
+        lost[doc_id] = len(gone)
+    return lost
+
+
+@pytest.mark.parametrize("parts", [1, 4, 30])
+def test_a_very_common_passage_is_kept_once(spark, parts):
+    rng = random.Random(parts)
+    words = lambda n: ["w%d" % rng.randrange(10**6) for _ in range(n)]
+    line, passage = words(12), words(35)
+    rows = []
+    for k in range(120):
+        around = words(30)
+        middle = [line, passage, line + passage, passage + line + passage][k % 4]
+        rows.append((997 * k % 120, " ".join([*around[: k % 30], *middle, *around[k % 30 :]])))
+    rows += [(k, rows[0][1]) for k in range(200, 220)]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(parts))
+    assert {r.doc_id: r.n_removed for r in got.collect()} == seen_windows(rows)
+
+
+def test_of_equal_passages_in_a_batch_one_goes_on():
+    line, passage = [[f"{kind}{k}" for k in range(n)] for kind, n in (("l", 12), ("p", 60))]
+    texts = [" ".join([f"a{k}", *passage]) for k in range(50)] + [" ".join([*(f"{k}b{n}" for n in range(20)), *line, *(f"{k}c{n}" for n in range(20))]) for k in range(50)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(100)), "text_id": list(range(100)), "text": texts})
+    rows = pd.concat([b.to_pandas() for b in repeats.seed_runs(iter([batch]))])
+    assert rows["seed"].value_counts().max() <= 2
+    assert rows["known"].sum() > 49 and rows["open"].sum() > 40
+
+
 def test_repeated_rows_and_ids_keep_their_words(spark):
     words = lambda start: " ".join(f"w{n}" for n in range(start, start + 40))
     rows = [(1, words(0)), (1, words(0)), (2, words(100)), (2, words(200) + " " + words(100)), (3, words(0)), (None, words(300))]
