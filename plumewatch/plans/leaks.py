@@ -16,7 +16,7 @@ from plumewatch.operators.asof import asof_next
 from plumewatch.operators.intervals import split_by_period
 from plumewatch.operators.sequence import islands, next_values
 from plumewatch.operators.versions import latest_per_key
-from plumewatch.plans.current import current_readings
+from plumewatch.plans.current import current_assets, current_readings
 from plumewatch.session import shared_dir, use_utc
 from plumewatch.sources.feeds import load_table
 
@@ -111,6 +111,37 @@ def leak_response_trace(spark: SparkSession, base: str) -> DataFrame:
     return leak_responses(*[_load(spark, base, name) for name in ("emission_readings", "alert_history", "maintenance_record")])
 
 
+# -------------------------------------------------------- repair durability
+
+def durability(readings: DataFrame, maintenance: DataFrame, asset: DataFrame, threshold: float = HIGH_METHANE) -> DataFrame:
+    """Share of repairs per asset type that stay free of leaks, by full days since the repair.
+
+    A repair counts as long as its asset is observed: until the first reading
+    above ``threshold``, else until the last reading (Kaplan and Meier, 1958).
+    """
+    shared_dir(readings.sparkSession)
+    seen = _timed(readings).select("asset_id", *SERIES, "methane_level").checkpoint()
+    high = seen.where((F.col("methane_level") > threshold) & ~F.isnan("methane_level"))
+    followed = asof_next(closed_repairs(maintenance), high, "asset_id", "end_ts", "timestamp", "emission_id", ["timestamp"], "leak")
+    last = seen.groupBy("asset_id").agg(F.max("timestamp").alias("last"))
+    types = current_assets(asset).select("asset_id", norm_text("asset_type").alias("asset_type"))
+    until = F.coalesce("leak.timestamp", "last")
+    days = F.floor((F.unix_micros(until) - F.unix_micros("end_ts")) / F.lit(86_400_000_000))
+    ended = (
+        followed.join(last, "asset_id").where(until >= F.col("end_ts")).join(types, "asset_id", "left")
+        .groupBy("asset_type", days.alias("days")).agg(F.count("*").alias("ended"), F.count("leak").alias("leaks"))
+    )
+    by_type = Window.partitionBy("asset_type")
+    table = ended.withColumn("at_risk", F.sum("ended").over(by_type.orderBy(F.desc("days")))).where("leaks > 0")
+    free = F.product(1 - F.col("leaks") / F.col("at_risk")).over(by_type.orderBy("days"))
+    return table.select("asset_type", "days", "at_risk", "leaks", free.alias("leak_free_share"))
+
+
+def repair_durability(spark: SparkSession, base: str) -> DataFrame:
+    """How long assets of each type stay free of leaks after a repair."""
+    return durability(*[_load(spark, base, name) for name in ("emission_readings", "maintenance_record", "asset")])
+
+
 # ---------------------------------------------------------------- leak risk
 
 def leak_history(readings: DataFrame, origin: datetime, weeks: int, threshold: float) -> DataFrame:

@@ -331,6 +331,18 @@ def site_month_emissions_production(spark: SparkSession, base: str) -> DataFrame
     return emissions_beside_production(_current(spark, base), _load(spark, base, "gas_production"))
 
 
+def emission_intensity(current: DataFrame, production: DataFrame) -> DataFrame:
+    """Monthly mean methane of each site per unit of gas it produced; NULL without production."""
+    both = emissions_beside_production(current, production)
+    intensity = F.when(F.col("gas_volume_mcf") != 0, F.col("avg_methane_level") / F.col("gas_volume_mcf"))
+    return both.select("site_id", "month", "avg_methane_level", "gas_volume_mcf", intensity.alias("methane_per_mcf"))
+
+
+def site_emission_intensity(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly methane per unit of gas produced per site."""
+    return emission_intensity(_current(spark, base), _load(spark, base, "gas_production"))
+
+
 # ------------------------------------------------------------- regulations
 
 GAS_COLUMNS = {"METHANE": "methane_level", "CO2": "co2_level", "NOX": "nox_level"}

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from plumewatch.plans import bronze, checks, current, emissions, incremental, leaks, operations, readings, restatements
+from plumewatch.plans import bronze, checks, current, emissions, filing, fills, incremental, leaks, operations, readings, restatements
 from tests.oracle import assert_same, duck
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "plumewatch" / "plans"
@@ -80,6 +80,11 @@ CASES = {
     "methane_release_monthly": (leaks.methane_release_monthly, ()),
     "leak_response_trace": (leaks.leak_response_trace, ()),
     "uncertified_work": (operations.uncertified_work, ()),
+    "site_emission_intensity": (operations.site_emission_intensity, ()),
+    "repair_durability": (leaks.repair_durability, ()),
+    "validated_hourly_methane": (filing.validated_hourly_methane, ()),
+    "gas_allocation_daily": (filing.gas_allocation_daily, ()),
+    "gap_fill_accuracy": (fills.gap_fill_accuracy, ()),
     "report_restatements": (restatements.report_restatements, ()),
 }
 
