@@ -77,6 +77,22 @@ def test_a_batch_writes_only_the_days_it_changes(spark, tmp_path):
     assert spark.table(name).count() == want.count()
 
 
+def test_batches_write_each_reading_once(spark, tmp_path):
+    base = str(tmp_path / "feeds")
+    _write_base(spark, base)
+    path = f"{base}/emission_readings.parquet"
+    # made-up re-sends of the first readings, the later one with another value
+    resent = spark.read.parquet(path).where("emission_id <= 3")
+    resent.withColumns({"received_ts": F.expr("received_ts + INTERVAL 9 DAYS"), "methane_level": F.lit(77.0)}).unionByName(resent).write.mode("append").parquet(path)
+    got = incremental.readings_upsert_merge(spark, base)
+    want = spark.read.parquet(path).groupBy("emission_id").agg(F.max("received_ts").alias("received_ts"))
+    assert got.select("emission_id", "received_ts").exceptAll(want).count() == 0 and got.count() == want.count() == 64
+    name = "current_emission_readings"
+    assert got.where("methane_level = 77").count() == spark.table(name).where("methane_level = 77").count() == 3
+    written = spark.read.parquet(f"{incremental._root(spark, base, 'upsert')}/{name}/v*/published_part=*")
+    assert written.count() == 64 + 3
+
+
 def test_a_stop_leaves_the_published_parts(spark, tmp_path):
     root = str(tmp_path)
     rows = spark.range(6).withColumn("half", F.expr("string(id div 3)"))
