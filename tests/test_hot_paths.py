@@ -69,6 +69,25 @@ def test_spike_scores_by_day_equal_single_window(spark, sf_dirs):
         assert abs(got[r.emission_id] - r.z_score) <= 1e-9 * max(1.0, abs(r.z_score))
 
 
+def test_baseline_from_hourly_moments_on_edges_and_flat_series(spark):
+    from plumewatch.plans.readings import _baseline_by_hour
+
+    # made-up readings: a sensor stuck at 0.1, a tie, and one exactly a day after the first
+    minutes = [*range(0, 1200, 7), 1193, 1440, 1441, 2900]
+    rows = [(i, 1, T0 + dt.timedelta(minutes=m), 0.1 if m < 1440 else 5.0) for i, m in enumerate(minutes)]
+    df = spark.createDataFrame(rows, "emission_id long, asset_id long, timestamp timestamp, methane_level double").withColumn("_t", F.unix_micros("timestamp"))
+    got = {r.emission_id: r for r in _baseline_by_hour(df).collect()}
+    assert len(got) == len(rows)
+    for i, _, t, _ in rows:
+        before = [v for _, _, u, v in rows if dt.timedelta(0) < t - u < dt.timedelta(days=1)]
+        assert got[i]._n == len(before)
+        if len(set(before)) == 1 and len(before) > 1:
+            assert got[i].baseline_sd == 0
+        elif before:
+            assert abs(got[i].baseline_mean - sum(before) / len(before)) < 1e-12
+    assert got[len(rows) - 2].baseline_sd > 0
+
+
 def test_next_values_bucketed_equals_plain(spark):
     from plumewatch.operators.sequence import next_values
 
