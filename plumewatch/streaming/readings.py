@@ -172,26 +172,26 @@ def _committed(spark: SparkSession, work: str, schema: str, before: int | None =
 def dedup_stream(spark: SparkSession, source: str, work: str, retention_days: int = 14) -> DataFrame:
     """Keep the first arrival of every emission_id; later deliveries are dropped.
 
-    Each micro-batch keeps its earliest row per id and drops ids already
-    emitted within the retention horizon (the bounded state), then lands as
-    its own batch folder.
+    Each micro-batch takes the files that are present, keeps its earliest row
+    per id and drops ids already emitted within the retention horizon (the
+    bounded state), then lands as its own batch folder.  So the state is read
+    once for each run and not once for each file.
     """
     schema = feed_schema(FEED)
     ddl = schema.simpleString()[len("struct<"):-1].replace(":", " ")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        first = latest_per_key(batch.where(F.col("emission_id").isNotNull())
-                               .withColumn("_neg", -F.unix_micros("received_ts")), ["emission_id"], ["_neg"]) \
-            .drop("_neg")
-        horizon = first.agg(F.min("received_ts")).collect()[0][0]
+        named = batch.where(F.col("emission_id").isNotNull())
+        horizon = named.agg(F.min("received_ts")).collect()[0][0]
         if horizon is None:
             return
+        first = latest_per_key(named.withColumn("_neg", -F.unix_micros("received_ts")), ["emission_id"], ["_neg"]).drop("_neg")
         # A replayed batch must not take its own earlier output for seen rows.
         seen = _committed(batch.sparkSession, work, ddl, before=batch_id).where(
             F.col("received_ts") >= F.lit(horizon) - F.expr(f"INTERVAL {retention_days} DAYS")).select("emission_id")
         _write_batch(first.join(seen, on="emission_id", how="left_anti"), work, batch_id)
 
-    _run(feed_stream(spark, source).writeStream.foreachBatch(process)
+    _run(feed_stream(spark, source, max_files=None).writeStream.foreachBatch(process)
          .option("checkpointLocation", f"{work}/checkpoint"))
     return _committed(spark, work, ddl)
 

@@ -56,6 +56,8 @@ def test_file_order_and_replays_change_no_result(spark, sf_dirs, tmp_path):
     one, mixed = (result(streams.hourly_window_stream, name).drop("avg_methane_level") for name in ("one", "mixed"))
     assert one.exceptAll(mixed).count() == 0 and mixed.exceptAll(one).count() == 0
     ids = result(streams.dedup_stream, "mixed").count()
+    # All files that are present make one batch, so what was kept before is read once.
+    assert len(streams._completed_batches(spark, str(tmp_path / "dedup_stream-mixed"))) == 1
     # A stop after the last batch landed and before it was committed makes Spark repeat it.
     commits = sorted((tmp_path / "dedup_stream-mixed" / "checkpoint" / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
     commits[-1].unlink()
