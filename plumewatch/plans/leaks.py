@@ -7,7 +7,6 @@ from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ SERIES = ["timestamp", "emission_id"]
 REPAIR_TYPES = ["CORRECTIVE", "LDAR_REPAIR"]
 HIGH_METHANE = 25.0
 WEEK = timedelta(days=7)
+FEATURES = ["record", "activity", "latest"]
 
 
 def _load(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -180,14 +180,16 @@ def leak_risk(readings: DataFrame, origin: datetime, weeks_ahead: int = 4, weeks
     shared_dir(readings.sparkSession)
     assets = _timed(readings).where(F.col("timestamp") < F.lit(origin)).select("asset_id").distinct()
     history = leak_history(readings, origin, weeks_back, threshold).checkpoint()
-    rows = VectorAssembler(inputCols=["record", "activity", "latest"], outputCol="features").transform(history)
-    known = rows.where((F.col("week") < 0) & (F.col("week") >= -(weeks_back // 2)))
+    known = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
+        history.where((F.col("week") < 0) & (F.col("week") >= -(weeks_back // 2))))
     weeks = F.array(*[F.lit(origin + k * WEEK).cast("timestamp") for k in range(weeks_ahead)])
     if known.isEmpty():
         return assets.select("asset_id", F.explode(weeks).alias("week_start"), F.lit(0.0).alias("risk"))
     model = LogisticRegression(labelCol="leaked", regParam=1e-3).fit(known)
-    scored = model.transform(rows.where("week = 0").drop("leaked").join(assets, "asset_id", "left_semi"))
-    return scored.select("asset_id", F.explode(weeks).alias("week_start"), vector_to_array("probability")[1].alias("risk"))
+    # The model is one sum of columns, so scoring needs none of its functions in the plan.
+    log_odds = sum((F.col(c) * float(w) for c, w in zip(FEATURES, model.coefficients)), F.lit(float(model.intercept)))
+    scored = history.where("week = 0").join(assets, "asset_id", "left_semi")
+    return scored.select("asset_id", F.explode(weeks).alias("week_start"), (1 / (1 + F.exp(-log_odds))).alias("risk"))
 
 
 def leak_week_risk(spark: SparkSession, base: str) -> DataFrame:
