@@ -1,16 +1,19 @@
 """Main text of web pages, with the help of one style tree for each host.
 
-The pages of a host are merged into a tree of element paths.  A branch whose
-text hardly differs between pages is part of the site and not of the article:
-the entropy of the texts at a path, over the host's different pages, is the
-path's importance, and branches of low importance are removed from every page.
+The pages of a host are merged into a tree of elements.  A branch whose text and
+layout hardly differ between pages is part of the site and not of the article:
+their entropy over the host's different pages is the branch's importance, and
+branches of low importance are removed from every page.  A heading that all
+articles share stays, for it is judged with the branch that it stands in.
 Elements that name themselves as page furniture are removed in any case.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from html import unescape
 
 import pyarrow as pa
@@ -43,21 +46,43 @@ LEAST_PAGES = 5
 BROADCAST_ROWS = 100_000
 
 
-def text_blocks(html: str) -> list[tuple[str, str]]:
-    """(element path, text) of the blocks of a page that are no furniture, in page order.
+@dataclass
+class Element:
+    """An open element: its path, and what is seen of its branch so far."""
 
-    With an article or main element, only what stands in one counts.  It is the
-    page's own text, headings that all articles share included, so its blocks
-    have no path by which the host's tree could judge them.
+    path: str
+    tag: str = ""
+    hidden: bool = False
+    article: bool = False
+    text: int = 0
+    layout: int = 0
+    children: Counter = field(default_factory=Counter)
+
+
+def digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
+
+
+def text_blocks(html: str) -> tuple[list[tuple[tuple[str, ...], str]], list[Element]]:
+    """The blocks of a page that may be main text, each with the paths of the
+    elements around it, in page order; and all elements, for the host's tree.
+
+    Named furniture is no main text, and with an article or main element, only
+    what stands in one is.  The tree judges every branch all the same.
     """
-    blocks: list[tuple[str, str, bool]] = []
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
-    line, block, end = [], "", 0
+    blocks: list[tuple[tuple[str, ...], str, bool]] = []
+    stack = [Element("")]
+    elements: list[Element] = []
+    line, end = [], 0
 
     def close() -> None:
         text = " ".join(unescape("".join(line)).split())
-        if text and not stack[-1][1]:
-            blocks.append(("/".join(x[0] for x in stack[1:]) + "/" + block, text, stack[-1][2]))
+        if text:
+            value = digest(text)
+            for x in stack[1:]:
+                x.text = hash((x.text, value))
+            if not stack[-1].hidden:
+                blocks.append((tuple(x.path for x in stack[1:]), text, stack[-1].article))
         line.clear()
 
     for found in MARKUP.finditer(html):
@@ -67,53 +92,58 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
         if not tag or tag in INLINE:
             continue
         close()
+        if not found[2]:
+            stack[-1].layout = hash((stack[-1].layout, digest(tag)))
         if tag not in CONTAINERS:
-            block = "" if found[2] else tag
-        elif found[2]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0].partition(".")[0] == tag), None)
+            continue
+        if found[2]:
+            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), None)
             if depth:
                 del stack[depth:]
-            block = ""
-        else:
-            names = " ".join("".join(x) for x in NAMES.findall(found[4])).lower()
-            _, hidden, article = stack[-1]
-            # An article's own header holds its title.
-            hidden = hidden or tag in FURNITURE and not (tag == "header" and article)
-            hidden = hidden or not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
-            stack.append((f"{tag}.{names}" if names else tag, hidden, article or tag in ("article", "main")))
-            block = ""
+            continue
+        names = " ".join("".join(x) for x in NAMES.findall(found[4])).lower()
+        parent, name = stack[-1], f"{tag}.{names}"
+        parent.children[name] += 1
+        # An article's own header holds its title.
+        hidden = parent.hidden or tag in FURNITURE and not (tag == "header" and parent.article)
+        hidden = hidden or not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+        path = f"{digest(f'{parent.path}/{name}/{parent.children[name]}'):x}"
+        stack.append(Element(path, tag, hidden, parent.article or tag in ("article", "main")))
+        elements.append(stack[-1])
     line.append(html[end:])
     close()
     inside = any(article for *_, article in blocks)
-    return [("" if article else path, text) for path, text, article in blocks if article or not inside]
+    return [(paths, text) for paths, text, article in blocks if article or not inside], elements
 
 
 def tree_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What a page adds to its host's tree: (host, page, path, text), texts as hashes."""
-    digest = lambda text: xxhash.xxh3_64_intdigest(text) - (1 << 63)
+    """What a page adds to its host's tree: (host, page, path, kind, value), the text
+    and the layout (the tags in order) of every branch as hashes."""
     for batch in batches:
         rows = []
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            blocks = text_blocks(html or "")
+            blocks, elements = text_blocks(html or "")
             page = digest("\n".join(text for _, text in blocks))
-            rows += {(host, page, path, digest(text)) for path, text in blocks if path}
+            rows += [(host, page, x.path, kind, value) for x in elements if x.text for kind, value in (("text", x.text), ("layout", x.layout))]
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], ["host", "page", "path", "text"])
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], ["host", "page", "path", "kind", "value"])
 
 
 def low_branches(pages: DataFrame) -> DataFrame:
     """Paths of low importance of each host: (host, paths).
 
-    Importance is the entropy of the texts at the path as a share of the largest
-    possible.  Pages with the same text count once, so that copies of an article
-    don't look like furniture, and paths on few pages are not judged.
+    Importance is the entropy of the texts or of the layouts at the path, the
+    larger one, as a share of the largest possible.  Pages with the same text
+    count once, so that copies of an article don't look like furniture, and
+    paths on few pages are not judged.
     """
-    parts = pages.mapInArrow(tree_parts, "host string, page long, path string, text long")
-    texts = parts.distinct().groupBy("host", "path", "text").count()
+    parts = pages.mapInArrow(tree_parts, "host string, page long, path string, kind string, value long")
+    values = parts.distinct().groupBy("host", "path", "kind", "value").count()
     total, entropy = F.sum("count"), F.log(F.sum("count")) - F.sum(F.col("count") * F.log("count")) / F.sum("count")
     return (
-        texts.groupBy("host", "path").agg(total.alias("total"), entropy.alias("entropy"))
-        .where((F.col("total") >= LEAST_PAGES) & (F.col("entropy") < LEAST_IMPORTANCE * F.log("total")))
+        values.groupBy("host", "path", "kind").agg(total.alias("total"), entropy.alias("entropy"))
+        .groupBy("host", "path").agg(F.min("total").alias("total"), F.max(F.try_divide("entropy", F.log("total"))).alias("importance"))
+        .where((F.col("total") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
         .groupBy("host").agg(F.collect_list("path").alias("paths"))
     )
 
@@ -123,7 +153,7 @@ def clean_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for html, paths in zip(batch.column("html").to_pylist(), batch.column("paths").to_pylist()):
             low = frozenset(paths or ())
-            texts.append(" ".join(text for path, text in text_blocks(html or "") if path not in low))
+            texts.append(" ".join(text for around, text in text_blocks(html or "")[0] if low.isdisjoint(around)))
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
             ["page_id", "url", "text", "n_chars"],

@@ -299,6 +299,13 @@ def test_pages_keep_the_article_only(spark):
     assert got[12] == "Text 12" and got[22] == "Summary Text 22"
 
 
+def test_repeated_branches_go_from_articles_too(spark):
+    page = "<article><div><p>Our motto</p></div><h2>Summary</h2><div><p>Text {}</p></div></article>"
+    rows = [(k, "http://g.h/", page.format(k)) for k in range(12)]
+    got = {r.page_id: r.text for r in extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: f"Summary Text {k}" for k in range(12)}
+
+
 def test_personal_data_is_carried_to_similar_mentions(spark):
     # invented numbers and addresses
     text = "call +1 (714) 555-9345 or 714 555-9345 and 888 123-4567, a.b@c.example or 10.0.0.256 or 4111 1111 1111 1111"
