@@ -68,7 +68,7 @@ def test_no_readings_no_risk(spark):
 
 
 def test_scoring_needs_no_functions_outside_sql(spark):
-    weekly = [(k, k % 3, -24.0 * k, 50.0 if k % 2 else 1.0, 1.0) for k in range(60)]
-    risk = leaks.leak_risk(readings(spark, weekly), dt.datetime(2025, 2, 1))
+    daily = [(k, k % 3, -24.0 * k, 50.0 if k % 3 == 1 else 1.0, 1.0) for k in range(60)]
+    risk = leaks.leak_risk(readings(spark, daily), dt.datetime(2025, 2, 1))
     assert "UDF" not in risk._jdf.queryExecution().toString()
     assert all(0 < r.risk < 1 for r in risk.collect())
