@@ -1,13 +1,14 @@
 """Batch-by-batch jobs equal their one-pass results, late rows included."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from plumewatch.plans import emissions, incremental
 from plumewatch.sources.feeds import FEED_SCHEMAS
-from plumewatch.sources.publish import current_version, publish, read_published, version_parts
+from plumewatch.sources.publish import current_version, publish, published_versions, read_published, version_parts
 
 D0 = dt.datetime(2025, 1, 1)
 
@@ -77,6 +78,59 @@ def test_a_batch_writes_only_the_days_it_changes(spark, tmp_path):
     assert spark.table(name).count() == want.count()
 
 
+def _reading(eid, asset, ts, methane, received):
+    return (eid, asset, 1, ts, methane, 400.0, 1.0, 20.0, 100.0, 5.0, "NORMAL", received, "made_up.csv")
+
+
+def test_many_waiting_batches_take_as_few_jobs_as_one(spark, tmp_path):
+    base = str(tmp_path / "feeds")
+    _write_base(spark, base)
+    # made-up readings: one a day for forty days, each received on its day
+    days = [D0 + dt.timedelta(days=k) for k in range(40)]
+    rows = [_reading(1000 + k, 1, day, float(k), day) for k, day in enumerate(days)]
+    spark.createDataFrame(rows, FEED_SCHEMAS["emission_readings"]).write.mode("append").parquet(f"{base}/emission_readings.parquet")
+    spark.sparkContext.setJobGroup("forty batches", "")
+    try:
+        got = incremental.incremental_daily_report(spark, base)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("forty batches")) < 40
+    name, root = "gold_daily_asset_emissions_incremental", incremental._root(spark, base, "daily")
+    assert len(list(published_versions(spark, root, name))) == 40
+    assert got.count() == 40 + 4
+
+
+def test_every_version_is_the_report_of_the_rows_received_by_then(spark, tmp_path):
+    base = str(tmp_path / "feeds")
+    _write_base(spark, base)
+    path = f"{base}/emission_readings.parquet"
+    # made-up readings of dense, sparse and unnamed series, some without a time, received on eight days;
+    # those of days 8 to 20 of asset 4 come last, so that batches before find nothing near its late rows
+    rng, rows = random.Random(5), []
+    for eid in range(2000, 2260):
+        asset = rng.choice([3, 3, 3, 4, 5, None])
+        day = rng.randrange(24)
+        ts = None if rng.random() < 0.03 else D0 + dt.timedelta(days=day, hours=rng.randrange(24))
+        arrival = 30 if asset == 4 and 8 <= day <= 20 else rng.choice([d for d in (3, 9, 15, 21, 24, 26, 28) if d >= day])
+        rows.append(_reading(eid, asset, ts, None if rng.random() < 0.4 else float(rng.randrange(50)), D0 + dt.timedelta(days=arrival, hours=rng.randrange(24))))
+    first = D0 + dt.timedelta(days=21, hours=12)
+    for part in ([r for r in rows if r[11] < first], [r for r in rows if r[11] >= first]):
+        spark.createDataFrame(part, FEED_SCHEMAS["emission_readings"]).write.mode("append").parquet(path)
+        incremental.incremental_daily_report(spark, base)
+    name, root = "gold_daily_asset_emissions_incremental", incremental._root(spark, base, "daily")
+    feed, view = spark.read.parquet(path), lambda table: spark.read.parquet(f"{base}/{table}.parquet")
+    rounded = lambda df: sorted(map(repr, df.select(*[F.round(c, 9).alias(c) if t == "double" else c for c, t in df.dtypes]).collect()))
+    versions = list(published_versions(spark, root, name))
+    # the version of the first half of day 21 can't be told from the feed any more
+    whole = {v.rsplit("-", 2)[1]: v for v in reversed(versions)}
+    assert len(versions) == len(whole) + 1
+    for day, version in whole.items():
+        held = spark.read.parquet(*[folder for folders in version_parts(spark, version).values() for folder in folders])
+        received = feed.where(F.date_format("received_ts", "yyyyMMdd") <= day)
+        want = emissions.daily_asset_report(emissions.enriched_readings(emissions.clean_readings(received), view("asset"), view("site_info")))
+        assert rounded(incremental.newest_asset_days(held)) == rounded(want), day
+
+
 def test_batches_write_each_reading_once(spark, tmp_path):
     base = str(tmp_path / "feeds")
     _write_base(spark, base)
